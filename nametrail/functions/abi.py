@@ -73,13 +73,13 @@ def topic_address(topics: Column, i: int) -> Column:
     return as_address(topic_word(topics, i))
 
 
-def _fits_long(w: Column) -> Column:
-    return (F.substring(w, 1, 48) == "0" * 48) & (F.substring(w, 49, 1) < "8")
-
-
 def uint_long(w: Column) -> Column:
-    """Unsigned word as bigint; null when it does not fit in 63 bits."""
-    return F.when(_fits_long(w), F.conv(F.substring(w, 49, 16), 16, 10).cast("bigint"))
+    """Unsigned word as bigint; null when it does not fit in 63 bits.
+
+    The word is referenced once, so nesting this helper keeps expressions small.
+    """
+    digits = F.regexp_extract(w, r"^0{48}([0-7][0-9a-f]{15})$", 1)
+    return F.conv(digits, 16, 10).cast("bigint")
 
 
 def uint_decimal(w: Column) -> Column:
@@ -138,20 +138,21 @@ def with_dynamic(df: DataFrame, slot: int, prefix: str, data_col: str = "data")
     Adds ``{prefix}_pos`` (1-based position of its first content digit in
     data) and ``{prefix}_len`` (its length word: bytes for ``bytes`` and
     ``string``, elements for arrays), both null when the offset or the
-    length word lies outside the data.  Each step is its own projection so
-    the offset and length are computed once per row.
+    length word lies outside the data.  Every intermediate value is its own
+    column, so each is computed once and the generated code stays small.
     """
     data = F.col(data_col)
     n = F.length(data)
-    off = uint_long(word(data, slot))
-    len_pos = F.when(off <= n, (off * 2 + 3).cast("int"))
-    df = df.withColumn(f"{prefix}_lp", len_pos)
-    lp = F.col(f"{prefix}_lp")
-    len_word = F.when(lp + (WORD - 1) <= n, data.substr(lp, F.lit(WORD)))
-    length = uint_long(len_word)
-    df = df.withColumn(f"{prefix}_len", F.when(length <= n, length.cast("int")))
-    return df.withColumn(f"{prefix}_pos", F.when(F.col(f"{prefix}_len").isNotNull(), lp + WORD)).drop(
-        f"{prefix}_lp"
+    off, lp, lw, ln = (f"{prefix}_{s}" for s in ("off", "lp", "lw", "ln"))
+    return (
+        df.withColumn(off, word(data, slot))
+        .withColumn(off, uint_long(F.col(off)))
+        .withColumn(lp, F.when(F.col(off) <= n, (F.col(off) * 2 + 3).cast("int")))
+        .withColumn(lw, F.when(F.col(lp) + (WORD - 1) <= n, data.substr(F.col(lp), F.lit(WORD))))
+        .withColumn(ln, uint_long(F.col(lw)))
+        .withColumn(f"{prefix}_len", F.when(F.col(ln) <= n, F.col(ln).cast("int")))
+        .withColumn(f"{prefix}_pos", F.when(F.col(f"{prefix}_len").isNotNull(), F.col(lp) + WORD))
+        .drop(off, lp, lw, ln)
     )
 
 

@@ -48,7 +48,7 @@ def _events(
     ``_d{slot}_len`` locate the dynamic value whose offset is in that word.
     """
     topic0s = [catalog.signature(family, s).topic0 for s in signatures]
-    rows = distinct_logs(tracked.where(F.col("family") == family).where(F.get(_topics(), 0).isin(topic0s)))
+    rows = tracked.where(F.col("family") == family).where(F.get(_topics(), 0).isin(topic0s))
     for slot in dynamic_slots:
         rows = abi.with_dynamic(rows, slot, f"_d{slot}")
     return rows
@@ -63,7 +63,13 @@ def _hex(slot: int) -> Column:
 
 
 def _project(rows: DataFrame, *fields: Column) -> DataFrame:
-    return rows.select(*POSITION, F.col("address").alias("contract_address"), *fields)
+    """Decoded fields, one row per log identity.
+
+    Copies are removed after decoding: the aggregation also keeps later
+    filters on decoded fields from being pushed into the decoding steps.
+    """
+    decoded = rows.select(*POSITION, F.col("address").alias("contract_address"), *fields)
+    return distinct_logs(decoded)
 
 
 # registry ---------------------------------------------------------------------
@@ -446,7 +452,7 @@ def all_events(tracked: DataFrame, catalog: Catalog) -> DataFrame:
                                    F.lit(i).alias("idx")) for n, t, it, i in params]).cast(_PARAM_SPEC),
             ]
             slots |= {i for n, t, it, i in params if not it and (t in ("string", "bytes") or t.endswith("[]"))}
-    rows = distinct_logs(tracked.where(topic0.isin([s.topic0 for s in sigs])).where(known))
+    rows = tracked.where(topic0.isin([s.topic0 for s in sigs])).where(known)
     slots = sorted(slots)
     for slot in slots:
         rows = abi.with_dynamic(rows, slot, f"_d{slot}")
@@ -466,11 +472,11 @@ def all_events(tracked: DataFrame, catalog: Catalog) -> DataFrame:
         dyn_words = F.get(words_by_slot, at)
         return F.struct(p["name"].alias("key"), _render(p["type"], raw, p["in_topic"], dyn_hex, dyn_words).alias("value"))
 
-    return rows.select(
+    return distinct_logs(rows.select(
         *POSITION,
         F.col("address").alias("contract_address"),
         "family",
         F.try_element_at(F.create_map(*name_pairs), topic0).alias("event_name"),
         F.try_element_at(F.create_map(*text_pairs), topic0).alias("signature"),
         F.map_from_entries(F.transform(spec, entry)).alias("params"),
-    )
+    ))

@@ -62,10 +62,7 @@ def set_name_calls(traces: DataFrame, catalog: Catalog) -> DataFrame:
     """
     selector = catalog.call("resolver", "setName").topic0
     addresses = sorted(c.address for c in catalog.contracts_of("resolver") if c.read_traces)
-    args = F.concat(F.lit("0x"), F.substring(F.col("action.input"), len(selector) + 1, 1 << 30))
-    node = abi.word(args, 0)
-    name = abi.dyn_string(args, 1)
-    return (
+    calls = (
         traces.where(F.col("trace_type") == "call")
         .where(F.col("error").isNull())
         .where(F.col("action.to_address").isin(addresses))
@@ -75,12 +72,24 @@ def set_name_calls(traces: DataFrame, catalog: Catalog) -> DataFrame:
             "block_timestamp",
             "transaction_hash",
             F.col("action.to_address").alias("resolver_address"),
-            abi.as_hash(node).alias("node"),
-            name.alias("domain_name"),
-            F.lit("historical_trace").alias("source"),
+            F.concat(F.lit("0x"), F.substring(F.col("action.input"), len(selector) + 1, 1 << 30)).alias("_args"),
         )
-        .where(F.col("node").isNotNull() & F.col("domain_name").isNotNull() & (F.col("domain_name") != ""))
     )
+    located = abi.with_dynamic(calls, 1, "_name", data_col="_args")
+    # The decoded fields come out of a generator, so the filter below stays
+    # above it instead of being inlined into every decoding step.
+    decoded = F.struct(
+        abi.as_hash(abi.word(F.col("_args"), 0)).alias("node"),
+        abi.utf8_text(abi.dynamic_hex("_name", data_col="_args")).alias("domain_name"),
+    )
+    return located.select(
+        "block_number",
+        "block_timestamp",
+        "transaction_hash",
+        "resolver_address",
+        F.inline(F.array(decoded)),
+        F.lit("historical_trace").alias("source"),
+    ).where(F.col("node").isNotNull() & F.col("domain_name").isNotNull() & (F.col("domain_name") != ""))
 
 
 def _decimal_integer(text: Column) -> Column:
