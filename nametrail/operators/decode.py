@@ -162,7 +162,7 @@ def controller_registered(tracked: DataFrame, catalog: Catalog) -> DataFrame:
         F.when(split, _to_eth(base_wei)).alias("base_cost"),
         F.when(split, _to_eth(premium_wei)).alias("premium"),
         F.when(split, abi.uint_long(w(3))).otherwise(abi.uint_long(w(2))).alias("expires"),
-        catalog.lookup(F.col("address"), "version", "controller").alias("controller_version"),
+        catalog.lookup(F.col("address"), "version", "controller").cast("bigint").alias("controller_version"),
     )
 
 

@@ -19,6 +19,7 @@ from nametrail.functions import keccak
 from nametrail.operators import decode, names, registrations, state, tables, views
 from nametrail.plans.records import Decoded
 from nametrail.sources import dictionary
+from nametrail.sources.extract import contract_interactions as interactions
 from nametrail.sources.extract import eth_usd_ticks
 from nametrail.sources.storage import Warehouse
 
@@ -242,3 +243,8 @@ def periods_with_transactions(spark, base_dir):
     p = Production(spark, base_dir)
     return registrations.with_transactions(p.periods, p.src.transactions)
 
+
+
+def contract_interactions(spark, base_dir):
+    src = Decoded(spark, base_dir).src
+    return interactions(src.transactions, src.catalog)

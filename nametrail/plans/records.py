@@ -147,3 +147,7 @@ def records_with_text_value(spark, base_dir, key: str = "url", value: str = ""):
 
 def text_value_column(spark, base_dir, key: str = "avatar"):
     return aggregates.text_value_column(text_records_per_record(spark, base_dir), key)
+
+
+def extract_set_name_calls(spark, base_dir):
+    return Decoded(spark, base_dir).set_name_calls

@@ -90,6 +90,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A glob naming the table's file or folder, as the file stream source needs."""
+    return f"{base_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A raw table by name; tables with a declared schema are read with it."""
     reader = spark.read
