@@ -96,40 +96,13 @@ def wei_to_eth(w: Column) -> Column:
 
 
 def uint_text(w: Column) -> Column:
-    """Unsigned 256-bit word as exact decimal digits.
+    """Unsigned 256-bit word as exact decimal digits; null unless 64 hex digits.
 
-    Values up to 38 digits go through decimal(38,0); wider ones are converted
-    by long multiplication in base 10^9 over the eight 32-bit limbs of the
-    word, all in Spark's higher-order functions.
+    Values wider than any Spark number are parsed by the JVM's
+    arbitrary-precision integer through the ``reflect`` SQL function.
     """
-    small = uint_decimal(w).cast("string")
-    base = 1_000_000_000
-    limbs = F.transform(
-        F.sequence(F.lit(0), F.lit(7)),
-        lambda k: F.conv(w.substr(k * 8 + 1, F.lit(8)), 16, 10).cast("bigint"),
-    )
-    zero_digits = F.array_repeat(F.lit(0).cast("bigint"), 9)
-
-    def times_2_32_plus(acc: Column, limb: Column) -> Column:
-        def carry_step(state: Column, i: Column) -> Column:
-            total = F.get(acc, i) * F.lit(4294967296) + state["carry"]
-            return F.struct(
-                F.array_append(state["digits"], total % base).alias("digits"),
-                F.floor(total.cast("decimal(20,0)") / F.lit(base).cast("decimal(10,0)"))
-                .cast("bigint")
-                .alias("carry"),
-            )
-
-        start = F.struct(
-            F.array().cast("array<bigint>").alias("digits"), limb.alias("carry")
-        )
-        return F.aggregate(F.sequence(F.lit(0), F.lit(8)), start, carry_step)["digits"]
-
-    digits = F.aggregate(limbs, zero_digits, times_2_32_plus)
-    padded = F.array_join(F.transform(F.reverse(digits), lambda d: F.lpad(d.cast("string"), 9, "0")), "")
-    big = F.regexp_replace(padded, "^0+(?=.)", "")
-    valid = w.rlike("^[0-9a-f]{64}$")
-    return F.when(small.isNotNull(), small).when(valid, big)
+    parsed = F.reflect(F.lit("scala.math.BigInt"), F.lit("apply"), w, F.lit(16))
+    return F.when(w.rlike("^[0-9a-f]{64}$"), parsed)
 
 
 def with_dynamic(df: DataFrame, slot: int, prefix: str, data_col: str = "data") -> DataFrame:

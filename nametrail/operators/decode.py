@@ -380,9 +380,6 @@ def approval_for_all(tracked: DataFrame, catalog: Catalog) -> DataFrame:
 
 # catalog-driven decoding of everything --------------------------------------------
 
-_PARAM_SPEC = "array<struct<name:string,type:string,in_topic:boolean,idx:int>>"
-
-
 def _layouts(sig: Signature) -> list[tuple[str, list[tuple[str, str, bool, int]]]]:
     """Ways to read a signature's parameters, keyed by a layout suffix.
 
@@ -408,75 +405,81 @@ def _layouts(sig: Signature) -> list[tuple[str, list[tuple[str, str, bool, int]]
     return layouts
 
 
-def _render(ptype: Column, raw: Column, in_topic: Column, dyn_hex: Column, dyn_words: Column) -> Column:
-    """A parameter value as text, chosen by its ABI type name."""
-    def from_word(t: Column, wd: Column) -> Column:
-        return (
-            F.when(t == "address", abi.as_address(wd))
-            .when(t == "bool", F.when(wd.isNotNull(), F.when(wd == "0" * 63 + "1", "true").otherwise("false")))
-            .when(t.startswith("uint"), abi.uint_text(wd))
-            .when(t.startswith("bytes"), F.concat(F.lit("0x"), wd.substr(F.lit(1), F.substring(t, 6, 3).cast("int") * 2)))
-        )
-
-    is_dynamic = (ptype == "string") | (ptype == "bytes") | ptype.endswith("[]")
-    return (
-        F.when(in_topic & is_dynamic, abi.as_hash(raw))
-        .when(ptype == "string", abi.utf8_text(dyn_hex))
-        .when(ptype == "bytes", F.concat(F.lit("0x"), dyn_hex))
-        .when(ptype.endswith("[]"), F.to_json(F.transform(dyn_words, lambda e: abi.uint_text(e))))
-        .otherwise(from_word(ptype, raw))
-    )
+def _render(ptype: str, in_topic: bool, idx: int) -> Column:
+    """A parameter's value as text, by its ABI type and where it is stored."""
+    if in_topic:
+        wd = abi.topic_word(_topics(), idx)
+        if ptype in ("string", "bytes") or ptype.endswith("[]"):
+            return abi.as_hash(wd)  # indexed dynamic values are stored as their hash
+    else:
+        wd = w(idx)
+        if ptype == "string":
+            return abi.utf8_text(abi.dynamic_hex(f"_d{idx}"))
+        if ptype == "bytes":
+            return F.concat(F.lit("0x"), abi.dynamic_hex(f"_d{idx}"))
+        if ptype.endswith("[]"):
+            return F.to_json(F.transform(abi.dynamic_words(f"_d{idx}"), abi.uint_text))
+    if ptype == "address":
+        return abi.as_address(wd)
+    if ptype == "bool":
+        return F.when(wd.isNotNull(), F.when(wd == "0" * 63 + "1", "true").otherwise("false"))
+    if ptype.startswith("uint"):
+        return abi.uint_text(wd)
+    if ptype.startswith("bytes"):
+        return F.concat(F.lit("0x"), F.substring(wd, 1, 2 * int(ptype[5:])))
+    raise ValueError(f"unsupported ABI type {ptype}")
 
 
 def all_events(tracked: DataFrame, catalog: Catalog) -> DataFrame:
     """Every tracked log of a known event of its family, with named parameters.
 
     ``params`` maps each parameter name to its value rendered as text by its
-    ABI type.  The parameter layout of each signature is a literal lookup
-    keyed by topic0, so one generic expression renders every parameter of
-    every event.  Unknown topics and foreign contracts are dropped.
+    ABI type.  Each (position, type) rendering that the catalog uses is one
+    column, computed only for rows whose signature needs it; the map of a
+    signature then just names those columns.  Unknown topics and foreign
+    contracts are dropped.
     """
     sigs = [s for s in catalog.signatures if s.kind == "event" and s.family != "price_pool"]
     topic0 = F.get(_topics(), 0)
     known = F.lit(False)
-    spec_pairs, name_pairs, text_pairs = [], [], []
-    slots = set()
+    name_pairs, text_pairs = [], []
+    usages: dict[tuple[bool, int, str], list[str]] = {}
+    layouts: list[tuple[str, list[tuple[str, str, bool, int]]]] = []
     for s in sigs:
         known = known | ((topic0 == s.topic0) & (F.col("family") == s.family))
         name_pairs += [F.lit(s.topic0), F.lit(s.event_name)]
         text_pairs += [F.lit(s.topic0), F.lit(s.signature)]
         for suffix, params in _layouts(s):
-            spec_pairs += [
-                F.lit(s.topic0 + suffix),
-                F.array(*[F.struct(F.lit(n).alias("name"), F.lit(t).alias("type"), F.lit(it).alias("in_topic"),
-                                   F.lit(i).alias("idx")) for n, t, it, i in params]).cast(_PARAM_SPEC),
-            ]
-            slots |= {i for n, t, it, i in params if not it and (t in ("string", "bytes") or t.endswith("[]"))}
-    rows = tracked.where(topic0.isin([s.topic0 for s in sigs])).where(known)
-    slots = sorted(slots)
-    for slot in slots:
+            layouts.append((s.topic0 + suffix, params))
+            for _, ptype, in_topic, idx in params:
+                usages.setdefault((in_topic, idx, ptype), []).append(s.topic0 + suffix)
+    # copies are removed before decoding: the shuffle then spreads the decoding
+    # over all tasks, and nothing downstream filters on decoded values
+    rows = distinct_logs(tracked.where(topic0.isin([s.topic0 for s in sigs])).where(known))
+    dynamic = sorted({i for (t, i, p) in usages if not t and (p in ("string", "bytes") or p.endswith("[]"))})
+    for slot in dynamic:
         rows = abi.with_dynamic(rows, slot, f"_d{slot}")
     wrapped = [s.topic0 for s in sigs if s.event_name == "NameWrapped"]
-    layout_key = F.concat(topic0, F.when(topic0.isin(wrapped) & (F.size(_topics()) == 2), "/2").otherwise(""))
-    spec = F.try_element_at(F.create_map(*spec_pairs), layout_key)
-    hex_by_slot = F.array(*[abi.dynamic_hex(f"_d{k}") for k in slots]) if slots else F.array().cast("array<string>")
-    words_by_slot = (
-        F.array(*[abi.dynamic_words(f"_d{k}") for k in slots]) if slots else F.array().cast("array<array<string>>")
+    rows = rows.withColumn(
+        "_layout", F.concat(topic0, F.when(topic0.isin(wrapped) & (F.size(_topics()) == 2), "/2").otherwise(""))
     )
-    slot_index = F.create_map(*[x for k, pos in zip(slots, range(len(slots))) for x in (F.lit(k), F.lit(pos))])
-
-    def entry(p: Column) -> Column:
-        raw = F.when(p["in_topic"], abi.topic_word(_topics(), p["idx"])).otherwise(abi.word_at(_data(), p["idx"]))
-        at = F.try_element_at(slot_index, p["idx"])
-        dyn_hex = F.get(hex_by_slot, at)
-        dyn_words = F.get(words_by_slot, at)
-        return F.struct(p["name"].alias("key"), _render(p["type"], raw, p["in_topic"], dyn_hex, dyn_words).alias("value"))
-
-    return distinct_logs(rows.select(
+    column_of = {}
+    for n, (usage, keys) in enumerate(sorted(usages.items())):
+        column_of[usage] = f"_v{n}"
+        rows = rows.withColumn(f"_v{n}", F.when(F.col("_layout").isin(keys), _render(usage[2], usage[0], usage[1])))
+    params = None
+    for key, plist in layouts:
+        entries = []
+        for pname, ptype, in_topic, idx in plist:
+            entries += [F.lit(pname), F.col(column_of[(in_topic, idx, ptype)]).cast("string")]
+        value = F.create_map(*entries)
+        cond = F.col("_layout") == key
+        params = F.when(cond, value) if params is None else params.when(cond, value)
+    return rows.select(
         *POSITION,
         F.col("address").alias("contract_address"),
         "family",
         F.try_element_at(F.create_map(*name_pairs), topic0).alias("event_name"),
         F.try_element_at(F.create_map(*text_pairs), topic0).alias("signature"),
-        F.map_from_entries(F.transform(spec, entry)).alias("params"),
-    ))
+        params.alias("params"),
+    )

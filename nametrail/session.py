@@ -32,7 +32,9 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, checkpoint_dir: str | None = None
+) -> SparkSession:
     builder = SparkSession.builder.master(master).appName("nametrail")
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
@@ -41,6 +43,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return configure(spark)
@@ -53,18 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     jobs keep their tables and stream checkpoints).  A local session without
     it gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="nametrail-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
