@@ -129,3 +129,53 @@ def decode_approval_for_all(spark, base_dir):
 def decode_all_events(spark, base_dir):
     src = Sources(spark, base_dir)
     return decode.all_events(tracked_logs(src.logs, src.catalog), src.catalog)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for decoders whose
+# fields are plain hex slices and small integers.
+
+DECODE_NEW_OWNER_SQL = """
+WITH logs AS (
+    SELECT DISTINCT l.*
+    FROM chain_logs l JOIN contract_catalog c ON l.address = c.contract_address
+    WHERE c.family = 'registry' AND l.block_timestamp >= c.start_time
+      AND l.topics[1] = (SELECT topic0 FROM event_signatures
+                         WHERE family = 'registry' AND signature = 'NewOwner(bytes32,bytes32,address)')
+)
+SELECT block_number, block_timestamp, transaction_hash, log_index, address AS contract_address,
+       CASE WHEN regexp_matches(topics[2], '^0x[0-9a-f]{64}$') THEN topics[2] END AS parent_node,
+       CASE WHEN regexp_matches(topics[3], '^0x[0-9a-f]{64}$') THEN topics[3] END AS label_hash,
+       CASE WHEN length(data) % 2 = 0 AND length(data) >= 66 THEN '0x' || substr(data, 27, 40) END AS owner
+FROM logs
+"""
+
+DECODE_ADDR_CHANGED_SQL = """
+WITH logs AS (
+    SELECT DISTINCT l.*
+    FROM chain_logs l JOIN contract_catalog c ON l.address = c.contract_address
+    WHERE c.family = 'resolver' AND l.block_timestamp >= c.start_time
+      AND l.topics[1] = (SELECT topic0 FROM event_signatures
+                         WHERE family = 'resolver' AND signature = 'AddrChanged(bytes32,address)')
+)
+SELECT block_number, block_timestamp, transaction_hash, log_index, address AS contract_address,
+       CASE WHEN regexp_matches(topics[2], '^0x[0-9a-f]{64}$') THEN topics[2] END AS node,
+       CASE WHEN length(data) % 2 = 0 AND length(data) >= 66 THEN '0x' || substr(data, 27, 40) END AS addr
+FROM logs
+"""
+
+DECODE_BASE_RENEWED_SQL = """
+WITH logs AS (
+    SELECT DISTINCT l.*
+    FROM chain_logs l JOIN contract_catalog c ON l.address = c.contract_address
+    WHERE c.family = 'base_registrar' AND l.block_timestamp >= c.start_time
+      AND l.topics[1] = (SELECT topic0 FROM event_signatures
+                         WHERE family = 'base_registrar' AND signature = 'NameRenewed(uint256,uint256)')
+), words AS (
+    SELECT *, CASE WHEN length(data) % 2 = 0 AND length(data) >= 66 THEN substr(data, 3, 64) END AS w0
+    FROM logs
+)
+SELECT block_number, block_timestamp, transaction_hash, log_index, address AS contract_address,
+       CASE WHEN regexp_matches(topics[2], '^0x[0-9a-f]{64}$') THEN topics[2] END AS label_hash,
+       CASE WHEN regexp_matches(w0, '^0{48}[0-7]') THEN ('0x' || substr(w0, 49, 16))::BIGINT END AS expires
+FROM words
+"""

@@ -248,3 +248,69 @@ def periods_with_transactions(spark, base_dir):
 def contract_interactions(spark, base_dir):
     src = Decoded(spark, base_dir).src
     return interactions(src.transactions, src.catalog)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+CONTRACT_INTERACTIONS_SQL = """
+SELECT t.transaction_hash, t.block_number, t.block_timestamp, t.from_address, t.to_address,
+       c.family, t.value, t.gas_price
+FROM chain_transactions t JOIN contract_catalog c ON t.to_address = c.contract_address
+WHERE c.family <> 'price_pool'
+"""
+
+ETH_USD_TICKS_SQL = """
+SELECT DISTINCT block_number, block_timestamp, log_index,
+       CASE WHEN regexp_matches(reserve0, '^[0-9]+$') AND regexp_matches(reserve1, '^[0-9]+$')
+                 AND reserve1::DOUBLE <> 0
+            THEN 1e12 * reserve0::DOUBLE / reserve1::DOUBLE END AS eth_usd
+FROM pool_syncs
+WHERE contract_address IN (SELECT contract_address FROM contract_catalog WHERE family = 'price_pool')
+"""
+
+LOAD_LABEL_DICTIONARY_SQL = """
+WITH cleaned AS (
+    SELECT regexp_replace(hashed, '^0[xX]', '') AS digits, text FROM hash_preimages
+    WHERE hashed IS NOT NULL AND text IS NOT NULL AND text <> ''
+)
+SELECT unhex(digits) AS label_hash, min(text) AS label
+FROM cleaned WHERE regexp_matches(digits, '^[0-9a-fA-F]{64}$')
+GROUP BY unhex(digits)
+"""
+
+# registration events (controller registrations and renewals, base registrar
+# migrations) priced by the latest tick at or before them, via an ASOF join
+PRICE_AT_REGISTRATION_SQL = """
+WITH events AS (
+    SELECT DISTINCT l.transaction_hash, l.log_index, l.block_timestamp AS event_timestamp
+    FROM chain_logs l
+    JOIN contract_catalog c ON l.address = c.contract_address
+    JOIN event_signatures s ON s.family = c.family AND s.topic0 = l.topics[1]
+    WHERE l.block_timestamp >= c.start_time
+      AND ((c.family = 'controller' AND s.event_name IN ('NameRegistered', 'NameRenewed'))
+           OR (c.family = 'base_registrar' AND s.event_name = 'NameMigrated'))
+), ticks AS (
+    SELECT block_timestamp, arg_max(eth_usd, (block_number, log_index)) AS eth_usd
+    FROM (""" + ETH_USD_TICKS_SQL + """) t
+    WHERE eth_usd IS NOT NULL
+    GROUP BY block_timestamp
+)
+SELECT e.transaction_hash, e.log_index, e.event_timestamp, t.eth_usd AS eth_usd_rate,
+       t.block_timestamp AS tick_timestamp
+FROM events e ASOF LEFT JOIN ticks t ON e.event_timestamp >= t.block_timestamp
+"""
+
+REGISTRATIONS_WITH_DAILY_PRICE_SQL = """
+WITH events AS (
+    SELECT DISTINCT l.transaction_hash, l.log_index, l.block_timestamp AS event_timestamp
+    FROM chain_logs l
+    JOIN contract_catalog c ON l.address = c.contract_address
+    JOIN event_signatures s ON s.family = c.family AND s.topic0 = l.topics[1]
+    WHERE l.block_timestamp >= c.start_time
+      AND ((c.family = 'controller' AND s.event_name IN ('NameRegistered', 'NameRenewed'))
+           OR (c.family = 'base_registrar' AND s.event_name = 'NameMigrated'))
+)
+SELECT e.transaction_hash, e.log_index, CAST(timezone('UTC', e.event_timestamp) AS DATE) AS event_date,
+       p.price AS daily_price
+FROM events e LEFT JOIN daily_prices p ON p.date = CAST(timezone('UTC', e.event_timestamp) AS DATE)
+"""

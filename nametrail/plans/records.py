@@ -151,3 +151,56 @@ def text_value_column(spark, base_dir, key: str = "avatar"):
 
 def extract_set_name_calls(spark, base_dir):
     return Decoded(spark, base_dir).set_name_calls
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+CURRENT_ETH_ADDRESSES_SQL = """
+WITH logs AS (
+    SELECT DISTINCT l.*
+    FROM chain_logs l JOIN contract_catalog c ON l.address = c.contract_address
+    WHERE c.family = 'resolver' AND l.block_timestamp >= c.start_time
+      AND l.topics[1] = (SELECT topic0 FROM event_signatures
+                         WHERE family = 'resolver' AND signature = 'AddrChanged(bytes32,address)')
+), decoded AS (
+    SELECT address, block_timestamp, block_number, log_index, transaction_hash,
+           CASE WHEN regexp_matches(topics[2], '^0x[0-9a-f]{64}$') THEN topics[2] END AS node,
+           CASE WHEN length(data) % 2 = 0 AND length(data) >= 66 THEN '0x' || substr(data, 27, 40) END AS addr
+    FROM logs
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY address, node
+                                 ORDER BY block_timestamp DESC, block_number DESC, log_index DESC) AS rn
+    FROM decoded
+)
+SELECT address, node, addr, block_timestamp AS last_updated_timestamp,
+       block_number AS last_updated_block, transaction_hash AS last_updated_tx
+FROM ranked WHERE rn = 1
+"""
+
+RESOLVED_ADDRESSES_SQL = """
+SELECT address, node, addr FROM (""" + CURRENT_ETH_ADDRESSES_SQL + """) current
+WHERE addr <> '0x0000000000000000000000000000000000000000'
+"""
+
+RESOLVER_ACTIVITY_SQL = """
+WITH logs AS (
+    SELECT DISTINCT l.*, s.event_name
+    FROM chain_logs l
+    JOIN contract_catalog c ON l.address = c.contract_address
+    JOIN event_signatures s ON s.family = 'resolver' AND s.topic0 = l.topics[1]
+    WHERE c.family = 'resolver' AND l.block_timestamp >= c.start_time AND s.kind = 'event'
+      AND s.event_name <> 'VersionChanged'
+), grouped AS (
+    SELECT address, topics[2] AS node, count(*) AS total_events,
+           count(DISTINCT event_name) AS event_type_count,
+           list_sort(list(DISTINCT event_name)) AS event_types,
+           min(block_timestamp) AS first_event, max(block_timestamp) AS last_event
+    FROM logs GROUP BY address, topics[2]
+)
+SELECT address, node, total_events, event_type_count::INTEGER AS event_type_count, event_types,
+       first_event, last_event,
+       floor(epoch(last_event - first_event) / 86400)::BIGINT AS active_days,
+       CASE WHEN floor(epoch(last_event - first_event) / 86400) = 0 THEN total_events::DOUBLE
+            ELSE total_events / floor(epoch(last_event - first_event) / 86400) END AS events_per_day
+FROM grouped
+"""

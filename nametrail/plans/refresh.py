@@ -220,3 +220,13 @@ def refresh_incremental(
 
 def load_dictionary_once(warehouse: Warehouse, preimages: DataFrame) -> DataFrame:
     return ensure_label_dictionary(warehouse, dictionary.load_label_dictionary(preimages))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+EXTRACT_TRACKED_LOGS_SQL = """
+SELECT DISTINCT c.family, l.block_hash, l.block_number, l.block_timestamp, l.transaction_hash,
+       l.transaction_index, l.log_index, l.address, l.data, l.topics
+FROM chain_logs l JOIN contract_catalog c ON l.address = c.contract_address
+WHERE c.family <> 'price_pool' AND l.block_timestamp >= c.start_time
+"""
