@@ -85,24 +85,27 @@ def registration_events_timeline(
     )
 
 
-def price_at_events(timeline: DataFrame, ticks: DataFrame) -> DataFrame:
-    """The last ETH/USD tick at or before each event (null before the first)."""
+def with_price(timeline: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Timeline rows with ``eth_usd_rate`` and ``tick_timestamp``: the last
+    ETH/USD tick at or before each event (nulls before the first tick)."""
     priced = asof_join(
-        timeline.select("transaction_hash", "log_index", "event_timestamp"),
-        ticks.where(F.col("eth_usd").isNotNull()),
+        timeline,
+        ticks.where(F.col("eth_usd").isNotNull()).select(
+            "block_number", "log_index", F.col("block_timestamp").alias("tick_timestamp"),
+            F.col("eth_usd").alias("eth_usd_rate"),
+        ),
         event_time="event_timestamp",
         event_keys=["transaction_hash", "log_index"],
-        tick_time="block_timestamp",
+        tick_time="tick_timestamp",
         tick_order=["block_number", "log_index"],
-        tick_values=["eth_usd", "block_timestamp"],
-    )
-    return priced.select(
-        "transaction_hash",
-        "log_index",
-        "event_timestamp",
-        F.col("eth_usd").alias("eth_usd_rate"),
-        F.col("block_timestamp").alias("tick_timestamp"),
+        tick_values=["eth_usd_rate", "tick_timestamp"],
     )
+    return priced
+
+
+def price_at_events(priced: DataFrame) -> DataFrame:
+    """The price columns of a priced timeline, keyed by event."""
+    return priced.select("transaction_hash", "log_index", "event_timestamp", "eth_usd_rate", "tick_timestamp")
 
 
 def _per_year_usd(label: Column) -> Column:
@@ -113,13 +116,14 @@ def _per_year_usd(label: Column) -> Column:
     return tier
 
 
-def registration_periods(timeline: DataFrame, prices: DataFrame) -> DataFrame:
-    """Timeline rows priced: years, USD tier cost, premium in ETH and USD.
+def registration_periods(priced: DataFrame) -> DataFrame:
+    """Priced timeline rows (see :func:`with_price`) with years, USD tier cost
+    and premium in ETH and USD.
 
     Without a known price a premium that has to be derived stays null.
     """
     rate = F.col("eth_usd_rate")
-    rows = timeline.join(prices.select("transaction_hash", "log_index", "eth_usd_rate"), ["transaction_hash", "log_index"], "left")
+    rows = priced
     days = F.floor(
         (F.unix_micros(F.col("end_time")) - F.unix_micros(F.col("start_time"))) / F.lit(86_400_000_000)
     )

@@ -103,13 +103,17 @@ class Production:
     def ticks(self) -> DataFrame:
         return eth_usd_ticks(self.src.pool_syncs, self.d.catalog)
 
+    @cached_property
+    def priced(self) -> DataFrame:
+        return registrations.with_price(self.timeline, self.ticks)
+
     @cached_property
     def prices(self) -> DataFrame:
-        return registrations.price_at_events(self.timeline, self.ticks)
+        return registrations.price_at_events(self.priced)
 
     @cached_property
     def periods(self) -> DataFrame:
-        return registrations.registration_periods(self.timeline, self.prices)
+        return registrations.registration_periods(self.priced)
 
     def active_names(self, as_of: dt.datetime = AS_OF) -> DataFrame:
         return registrations.active_names(self.periods, as_of)

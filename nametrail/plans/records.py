@@ -16,6 +16,7 @@ from nametrail.functions.abi import ZERO_ADDRESS
 from nametrail.operators import aggregates, decode, names, state
 from nametrail.sources import dictionary
 from nametrail.sources.extract import set_name_calls, tracked_logs
+from nametrail.session import checkpoint_root
 from nametrail.sources.tables import Sources
 
 
@@ -38,7 +39,14 @@ class Decoded:
 
     @cached_property
     def new_owner_children(self) -> DataFrame:
-        return names.with_child_node(self.event(decode.new_owner))
+        """NewOwner events with the child node they create, hashed once.
+
+        Owners, creation, the name tree and activity all read this layer, so
+        it is materialized in the checkpoint folder instead of being hashed
+        again for each of them.
+        """
+        checkpoint_root(self.src.spark)
+        return names.with_child_node(self.event(decode.new_owner)).checkpoint(eager=True)
 
     @cached_property
     def label_dict(self) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from nametrail.functions import contenthash
 from nametrail.functions.keccak import keccak256, namehash_many
 from nametrail.operators import decode, names, registrations, state, tables
@@ -231,9 +233,10 @@ def test_pricing_examples(spark):
     schema = ("labelhash string, label string, event string, event_timestamp timestamp, start_time timestamp, "
               "end_time timestamp, cost double, base_cost double, premium double, transaction_hash string, log_index bigint")
     timeline = spark.createDataFrame(rows, schema)
-    prices = spark.createDataFrame([("t1", 1, 2000.0), ("t2", 1, None), ("t3", 1, 2000.0), ("t4", 1, 2000.0)],
-                                   "transaction_hash string, log_index bigint, eth_usd_rate double")
-    got = {r.transaction_hash: r for r in registrations.registration_periods(timeline, prices).collect()}
+    rates = {"t1": 2000.0, "t2": None, "t3": 2000.0, "t4": 2000.0}
+    priced = timeline.withColumn("eth_usd_rate", F.try_element_at(F.create_map(
+        *[x for k, v in rates.items() for x in (F.lit(k), F.lit(v).cast("double"))]), F.col("transaction_hash")))
+    got = {r.transaction_hash: r for r in registrations.registration_periods(priced).collect()}
     t1 = got["t1"]
     assert t1.duration_years == 4.0 and t1.base_cost_usd == 640.0
     assert abs(t1.premium - 0.18) < 1e-12 and abs(t1.premium_usd - 360.0) < 1e-9
