@@ -62,77 +62,86 @@ def _hex(slot: int) -> Column:
     return abi.dynamic_hex(f"_d{slot}")
 
 
-def _project(rows: DataFrame, *fields: Column) -> DataFrame:
-    """Decoded fields, one row per log identity.
+def _project(rows: DataFrame, *fields: Column, distinct: bool = True) -> DataFrame:
+    """Decoded fields, one row per log identity unless ``distinct`` is off.
 
-    Copies are removed after decoding: the aggregation also keeps later
+    Copies are removed after decoding; the aggregation also keeps later
     filters on decoded fields from being pushed into the decoding steps.
+    Callers that pick the latest event per key can switch it off, since
+    identical copies cannot change their result: that saves a shuffle, and
+    the fields then come out of a one-row generator, which stops filter
+    pushdown just as well.
     """
-    decoded = rows.select(*POSITION, F.col("address").alias("contract_address"), *fields)
-    return distinct_logs(decoded)
+    if distinct:
+        return distinct_logs(rows.select(*POSITION, F.col("address").alias("contract_address"), *fields))
+    record = F.struct(*[F.col(c) for c in POSITION], F.col("address").alias("contract_address"), *fields)
+    return rows.select(F.inline(F.array(record)))
 
 
 # registry ---------------------------------------------------------------------
 
 
-def new_owner(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def new_owner(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "registry", ["NewOwner(bytes32,bytes32,address)"])
     return _project(
         rows,
         t_hash(1).alias("parent_node"),
         t_hash(2).alias("label_hash"),
         abi.as_address(w(0)).alias("owner"),
+        distinct=distinct,
     )
 
 
-def registry_transfer(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def registry_transfer(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "registry", ["Transfer(bytes32,address)"])
-    return _project(rows, t_hash(1).alias("node"), abi.as_address(w(0)).alias("owner"))
+    return _project(rows, t_hash(1).alias("node"), abi.as_address(w(0)).alias("owner"), distinct=distinct)
 
 
-def new_resolver(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def new_resolver(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "registry", ["NewResolver(bytes32,address)"])
-    return _project(rows, t_hash(1).alias("node"), abi.as_address(w(0)).alias("resolver"))
+    return _project(rows, t_hash(1).alias("node"), abi.as_address(w(0)).alias("resolver"), distinct=distinct)
 
 
-def new_ttl(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def new_ttl(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "registry", ["NewTTL(bytes32,uint64)"])
-    return _project(rows, t_hash(1).alias("node"), abi.uint_long(w(0)).alias("ttl"))
+    return _project(rows, t_hash(1).alias("node"), abi.uint_long(w(0)).alias("ttl"), distinct=distinct)
 
 
 # base registrar -----------------------------------------------------------------
 
 
-def _base_registration(tracked: DataFrame, catalog: Catalog, signature: str) -> DataFrame:
+def _base_registration(tracked: DataFrame, catalog: Catalog, signature: str, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "base_registrar", [signature])
     return _project(
         rows,
         t_hash(1).alias("label_hash"),
         t_addr(2).alias("owner"),
         abi.uint_long(w(0)).alias("expires"),
+        distinct=distinct,
     )
 
 
-def name_migrated(tracked: DataFrame, catalog: Catalog) -> DataFrame:
-    return _base_registration(tracked, catalog, "NameMigrated(uint256,address,uint256)")
+def name_migrated(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
+    return _base_registration(tracked, catalog, "NameMigrated(uint256,address,uint256)", distinct)
 
 
-def base_registered(tracked: DataFrame, catalog: Catalog) -> DataFrame:
-    return _base_registration(tracked, catalog, "NameRegistered(uint256,address,uint256)")
+def base_registered(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
+    return _base_registration(tracked, catalog, "NameRegistered(uint256,address,uint256)", distinct)
 
 
-def base_renewed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def base_renewed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "base_registrar", ["NameRenewed(uint256,uint256)"])
-    return _project(rows, t_hash(1).alias("label_hash"), abi.uint_long(w(0)).alias("expires"))
+    return _project(rows, t_hash(1).alias("label_hash"), abi.uint_long(w(0)).alias("expires"), distinct=distinct)
 
 
-def base_transfer(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def base_transfer(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "base_registrar", ["Transfer(address,address,uint256)"])
     return _project(
         rows,
         t_addr(1).alias("from_address"),
         t_addr(2).alias("to_address"),
         t_hash(3).alias("token_id"),
+        distinct=distinct,
     )
 
 
@@ -146,7 +155,7 @@ def _to_eth(wei: Column) -> Column:
     return wei.cast("double") / F.lit(1e18)
 
 
-def controller_registered(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def controller_registered(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     """Both NameRegistered layouts: one cost, or base cost plus premium."""
     rows = _events(tracked, catalog, "controller", [REGISTERED_V1, REGISTERED_V2], [0])
     split = F.get(_topics(), 0) == catalog.signature("controller", REGISTERED_V2).topic0
@@ -163,10 +172,11 @@ def controller_registered(tracked: DataFrame, catalog: Catalog) -> DataFrame:
         F.when(split, _to_eth(premium_wei)).alias("premium"),
         F.when(split, abi.uint_long(w(3))).otherwise(abi.uint_long(w(2))).alias("expires"),
         catalog.lookup(F.col("address"), "version", "controller").cast("bigint").alias("controller_version"),
+        distinct=distinct,
     )
 
 
-def controller_renewed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def controller_renewed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "controller", ["NameRenewed(string,bytes32,uint256,uint256)"], [0])
     return _project(
         rows,
@@ -174,23 +184,24 @@ def controller_renewed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
         _string(0).alias("name"),
         abi.wei_to_eth(w(1)).alias("cost"),
         abi.uint_long(w(2)).alias("expires"),
+        distinct=distinct,
     )
 
 
 # resolvers -----------------------------------------------------------------------
 
 
-def abi_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def abi_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "resolver", ["ABIChanged(bytes32,uint256)"])
-    return _project(rows, t_hash(1).alias("node"), t_hash(2).alias("content_type"))
+    return _project(rows, t_hash(1).alias("node"), t_hash(2).alias("content_type"), distinct=distinct)
 
 
-def addr_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def addr_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "resolver", ["AddrChanged(bytes32,address)"])
-    return _project(rows, t_hash(1).alias("node"), abi.as_address(w(0)).alias("addr"))
+    return _project(rows, t_hash(1).alias("node"), abi.as_address(w(0)).alias("addr"), distinct=distinct)
 
 
-def address_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def address_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "resolver", ["AddressChanged(bytes32,uint256,bytes)"], [1])
     return _project(
         rows,
@@ -198,10 +209,11 @@ def address_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
         abi.uint_long(w(0)).alias("coin_type"),
         F.concat(F.lit("0x"), _hex(1)).alias("new_address"),
         _data().alias("raw_data"),
+        distinct=distinct,
     )
 
 
-def authorisation_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def authorisation_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "resolver", ["AuthorisationChanged(bytes32,address,address,bool)"])
     return _project(
         rows,
@@ -209,44 +221,47 @@ def authorisation_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
         t_addr(2).alias("owner"),
         t_addr(3).alias("target"),
         abi.last_byte_is_one(_data()).alias("is_authorised"),
+        distinct=distinct,
     )
 
 
-def contenthash_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def contenthash_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "resolver", ["ContenthashChanged(bytes32,bytes)"], [0])
     return _project(
         rows,
         t_hash(1).alias("node"),
         _data().alias("content_hash"),
         F.nullif(_hex(0), F.lit("")).alias("raw_contenthash"),
+        distinct=distinct,
     )
 
 
-def interface_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def interface_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "resolver", ["InterfaceChanged(bytes32,bytes4,address)"])
     return _project(
         rows,
         t_hash(1).alias("node"),
         t_hash(2).alias("interface_id"),
         abi.as_address(w(0)).alias("implementer"),
+        distinct=distinct,
     )
 
 
-def name_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def name_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "resolver", ["NameChanged(bytes32,string)"], [0])
-    return _project(rows, t_hash(1).alias("node"), _string(0).alias("name"))
+    return _project(rows, t_hash(1).alias("node"), _string(0).alias("name"), distinct=distinct)
 
 
-def pubkey_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def pubkey_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "resolver", ["PubkeyChanged(bytes32,bytes32,bytes32)"])
-    return _project(rows, t_hash(1).alias("node"), w(0).alias("x"), w(1).alias("y"))
+    return _project(rows, t_hash(1).alias("node"), w(0).alias("x"), w(1).alias("y"), distinct=distinct)
 
 
 TEXT_V3 = "TextChanged(bytes32,string,string)"
 TEXT_V4 = "TextChanged(bytes32,string,string,string)"
 
 
-def text_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def text_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     """Both TextChanged versions; only v4 carries the value."""
     rows = _events(tracked, catalog, "resolver", [TEXT_V3, TEXT_V4], [0, 1])
     is_v4 = F.get(_topics(), 0) == catalog.signature("resolver", TEXT_V4).topic0
@@ -257,12 +272,13 @@ def text_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
         t_hash(2).alias("indexed_key"),
         _string(0).alias("text_key"),
         F.when(is_v4, _string(1)).alias("text_value"),
+        distinct=distinct,
     )
 
 
-def version_changed(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def version_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "resolver", ["VersionChanged(bytes32,uint64)"])
-    return _project(rows, t_hash(1).alias("node"), abi.uint_long(w(0)).alias("new_version"))
+    return _project(rows, t_hash(1).alias("node"), abi.uint_long(w(0)).alias("new_version"), distinct=distinct)
 
 
 # name wrapper --------------------------------------------------------------------
@@ -307,7 +323,7 @@ def dns_name(hex_digits: Column) -> Column:
     )
 
 
-def name_wrapped(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def name_wrapped(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     """NameWrapped in both deployed layouts, chosen by the number of topics.
 
     Three topics: owner indexed, data holds name offset, fuses, expiry.  Two
@@ -322,25 +338,26 @@ def name_wrapped(tracked: DataFrame, catalog: Catalog) -> DataFrame:
         dns_name(_hex(0)).alias("name"),
         F.when(owner_in_data, abi.uint_long(w(2))).otherwise(abi.uint_long(w(1))).alias("fuses"),
         F.when(owner_in_data, abi.uint_long(w(3))).otherwise(abi.uint_long(w(2))).alias("expiry"),
+        distinct=distinct,
     )
 
 
-def name_unwrapped(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def name_unwrapped(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "name_wrapper", ["NameUnwrapped(bytes32,address)"])
-    return _project(rows, t_hash(1).alias("node"), t_addr(2).alias("owner"))
+    return _project(rows, t_hash(1).alias("node"), t_addr(2).alias("owner"), distinct=distinct)
 
 
-def fuses_set(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def fuses_set(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "name_wrapper", ["FusesSet(bytes32,uint32)"])
-    return _project(rows, t_hash(1).alias("node"), abi.uint_long(w(0)).alias("fuses"))
+    return _project(rows, t_hash(1).alias("node"), abi.uint_long(w(0)).alias("fuses"), distinct=distinct)
 
 
-def expiry_extended(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def expiry_extended(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "name_wrapper", ["ExpiryExtended(bytes32,uint64)"])
-    return _project(rows, t_hash(1).alias("node"), abi.uint_long(w(0)).alias("expiry"))
+    return _project(rows, t_hash(1).alias("node"), abi.uint_long(w(0)).alias("expiry"), distinct=distinct)
 
 
-def transfer_single(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def transfer_single(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(
         tracked, catalog, "name_wrapper", ["TransferSingle(address,address,address,uint256,uint256)"]
     )
@@ -351,10 +368,11 @@ def transfer_single(tracked: DataFrame, catalog: Catalog) -> DataFrame:
         t_addr(3).alias("to_address"),
         abi.as_hash(w(0)).alias("token_id"),
         abi.uint_decimal(w(1)).alias("amount"),
+        distinct=distinct,
     )
 
 
-def transfer_batch(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def transfer_batch(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(
         tracked, catalog, "name_wrapper", ["TransferBatch(address,address,address,uint256[],uint256[])"], [0, 1]
     )
@@ -365,16 +383,18 @@ def transfer_batch(tracked: DataFrame, catalog: Catalog) -> DataFrame:
         t_addr(3).alias("to_address"),
         F.transform(abi.dynamic_words("_d0"), abi.as_hash).alias("token_ids"),
         F.transform(abi.dynamic_words("_d1"), abi.uint_decimal).alias("amounts"),
+        distinct=distinct,
     )
 
 
-def approval_for_all(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def approval_for_all(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
     rows = _events(tracked, catalog, "name_wrapper", ["ApprovalForAll(address,address,bool)"])
     return _project(
         rows,
         t_addr(1).alias("owner"),
         t_addr(2).alias("operator"),
         abi.word_equals_one(w(0)).alias("approved"),
+        distinct=distinct,
     )
 
 

@@ -39,11 +39,11 @@ class Production:
 
     @cached_property
     def owners(self) -> DataFrame:
-        return state.current_owners(self.d.new_owner_children, self.d.event(decode.registry_transfer))
+        return state.current_owners(self.d.new_owner_children, self.d.latest_input(decode.registry_transfer))
 
     @cached_property
     def node_resolvers(self) -> DataFrame:
-        return state.current_node_resolvers(self.d.event(decode.new_resolver))
+        return state.current_node_resolvers(self.d.latest_input(decode.new_resolver))
 
     @cached_property
     def full_names(self) -> DataFrame:
@@ -55,19 +55,19 @@ class Production:
 
     @cached_property
     def eth_addresses(self) -> DataFrame:
-        return state.current_eth_addresses(self.d.event(decode.addr_changed))
+        return state.current_eth_addresses(self.d.latest_input(decode.addr_changed))
 
     @cached_property
     def text_records(self) -> DataFrame:
-        return state.text_records_per_record(self.d.event(decode.text_changed))
+        return state.text_records_per_record(self.d.latest_input(decode.text_changed))
 
     @cached_property
     def coin_addresses(self) -> DataFrame:
-        return state.coin_addresses_per_record(self.d.event(decode.address_changed))
+        return state.coin_addresses_per_record(self.d.latest_input(decode.address_changed))
 
     @cached_property
     def reverse_names(self) -> DataFrame:
-        return state.current_reverse_names(self.d.event(decode.name_changed), self.d.set_name_calls)
+        return state.current_reverse_names(self.d.latest_input(decode.name_changed), self.d.set_name_calls)
 
     @cached_property
     def resolvers(self) -> DataFrame:
@@ -75,11 +75,11 @@ class Production:
             self.eth_addresses,
             self.text_records,
             self.coin_addresses,
-            state.current_contenthashes(self.d.event(decode.contenthash_changed)),
+            state.current_contenthashes(self.d.latest_input(decode.contenthash_changed)),
             self.reverse_names,
-            state.current_pubkeys(self.d.event(decode.pubkey_changed)),
-            state.current_abis(self.d.event(decode.abi_changed)),
-            state.current_interfaces(self.d.event(decode.interface_changed)),
+            state.current_pubkeys(self.d.latest_input(decode.pubkey_changed)),
+            state.current_abis(self.d.latest_input(decode.abi_changed)),
+            state.current_interfaces(self.d.latest_input(decode.interface_changed)),
         )
 
     @cached_property

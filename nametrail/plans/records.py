@@ -35,8 +35,17 @@ class Decoded:
         return tracked_logs(self.src.logs, self.catalog)
 
     def event(self, decoder) -> DataFrame:
+        """A decoded event table, one row per log identity."""
         return decoder(self.tracked, self.catalog)
 
+    def latest_input(self, decoder) -> DataFrame:
+        """A decoded event table that may keep repeated deliveries.
+
+        For latest-per-key state, identical copies cannot change the result,
+        so the shuffle that removes them is skipped.
+        """
+        return decoder(self.tracked, self.catalog, distinct=False)
+
     @cached_property
     def new_owner_children(self) -> DataFrame:
         """NewOwner events with the child node they create, hashed once.
@@ -67,11 +76,11 @@ class Decoded:
 
 def current_owners(spark, base_dir):
     d = Decoded(spark, base_dir)
-    return state.current_owners(d.new_owner_children, d.event(decode.registry_transfer))
+    return state.current_owners(d.new_owner_children, d.latest_input(decode.registry_transfer))
 
 
 def current_node_resolvers(spark, base_dir):
-    return state.current_node_resolvers(Decoded(spark, base_dir).event(decode.new_resolver))
+    return state.current_node_resolvers(Decoded(spark, base_dir).latest_input(decode.new_resolver))
 
 
 def node_creation(spark, base_dir):
@@ -79,11 +88,11 @@ def node_creation(spark, base_dir):
 
 
 def dedupe_new_owner_events(spark, base_dir):
-    return state.dedupe_new_owner_events(Decoded(spark, base_dir).event(decode.new_owner))
+    return state.dedupe_new_owner_events(Decoded(spark, base_dir).latest_input(decode.new_owner))
 
 
 def current_eth_addresses(spark, base_dir):
-    return state.current_eth_addresses(Decoded(spark, base_dir).event(decode.addr_changed))
+    return state.current_eth_addresses(Decoded(spark, base_dir).latest_input(decode.addr_changed))
 
 
 def resolved_addresses(spark, base_dir):
@@ -92,40 +101,40 @@ def resolved_addresses(spark, base_dir):
 
 
 def current_contenthashes(spark, base_dir):
-    return state.current_contenthashes(Decoded(spark, base_dir).event(decode.contenthash_changed))
+    return state.current_contenthashes(Decoded(spark, base_dir).latest_input(decode.contenthash_changed))
 
 
 def current_pubkeys(spark, base_dir):
-    return state.current_pubkeys(Decoded(spark, base_dir).event(decode.pubkey_changed))
+    return state.current_pubkeys(Decoded(spark, base_dir).latest_input(decode.pubkey_changed))
 
 
 def current_reverse_names(spark, base_dir):
     d = Decoded(spark, base_dir)
-    return state.current_reverse_names(d.event(decode.name_changed), d.set_name_calls)
+    return state.current_reverse_names(d.latest_input(decode.name_changed), d.set_name_calls)
 
 
 def current_abis(spark, base_dir):
-    return state.current_abis(Decoded(spark, base_dir).event(decode.abi_changed))
+    return state.current_abis(Decoded(spark, base_dir).latest_input(decode.abi_changed))
 
 
 def current_interfaces(spark, base_dir):
-    return state.current_interfaces(Decoded(spark, base_dir).event(decode.interface_changed))
+    return state.current_interfaces(Decoded(spark, base_dir).latest_input(decode.interface_changed))
 
 
 def current_authorisations(spark, base_dir):
-    return state.current_authorisations(Decoded(spark, base_dir).event(decode.authorisation_changed))
+    return state.current_authorisations(Decoded(spark, base_dir).latest_input(decode.authorisation_changed))
 
 
 def text_keys_per_record(spark, base_dir):
-    return state.text_keys_per_record(Decoded(spark, base_dir).event(decode.text_changed))
+    return state.text_keys_per_record(Decoded(spark, base_dir).latest_input(decode.text_changed))
 
 
 def text_records_per_record(spark, base_dir):
-    return state.text_records_per_record(Decoded(spark, base_dir).event(decode.text_changed))
+    return state.text_records_per_record(Decoded(spark, base_dir).latest_input(decode.text_changed))
 
 
 def coin_addresses_per_record(spark, base_dir):
-    return state.coin_addresses_per_record(Decoded(spark, base_dir).event(decode.address_changed))
+    return state.coin_addresses_per_record(Decoded(spark, base_dir).latest_input(decode.address_changed))
 
 
 def current_names_by_node(spark, base_dir):
