@@ -52,7 +52,7 @@ def topic(topics: Column, i: int) -> Column:
 
 def topic_word(topics: Column, i) -> Column:
     """topics[i] as 64 hex digits without 0x, null unless it is a full word."""
-    t = F.get(topics, i)
+    t = F.lower(F.get(topics, i))
     return F.when(t.rlike("^0x[0-9a-f]{64}$"), F.substring(t, 3, WORD))
 
 

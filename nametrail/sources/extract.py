@@ -72,7 +72,7 @@ def set_name_calls(traces: DataFrame, catalog: Catalog) -> DataFrame:
             "block_timestamp",
             "transaction_hash",
             F.col("action.to_address").alias("resolver_address"),
-            F.concat(F.lit("0x"), F.substring(F.col("action.input"), len(selector) + 1, 1 << 30)).alias("_args"),
+            F.concat(F.lit("0x"), F.lower(F.substring(F.col("action.input"), len(selector) + 1, 1 << 30))).alias("_args"),
         )
     )
     located = abi.with_dynamic(calls, 1, "_name", data_col="_args")
