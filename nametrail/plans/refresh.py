@@ -158,9 +158,20 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_production(production: Production, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Write every production table into ``warehouse``; the dictionary only if absent."""
+    """Write every production table into ``warehouse``; the dictionary only if absent.
+
+    Each layer is computed once: the dictionary and the registry are read
+    back from their published versions, and the per-record state tables
+    shared by several outputs are materialized in the checkpoint folder
+    before use.
+    """
+    checkpoint_root(warehouse.spark)
     out = {"labels": ensure_label_dictionary(warehouse, production.d.label_dict)}
+    production.d.label_dict = out["labels"]
+    for shared in ("eth_addresses", "text_records", "coin_addresses", "reverse_names"):
+        setattr(production, shared, getattr(production, shared).checkpoint(eager=True))
     out["registry"] = warehouse.publish(production.registry, "registry")
+    production.registry = out["registry"]
     out["resolvers"] = warehouse.publish(production.resolvers, "resolvers")
     out["resolutions"] = warehouse.publish(production.resolutions, "resolutions")
     out["reverse_records"] = warehouse.publish(production.reverse_records, "reverse_records")
@@ -170,11 +181,23 @@ def publish_production(production: Production, warehouse: Warehouse) -> dict[str
     return out
 
 
+def production_from_raw(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> Production:
+    """Production tables that decode from the published raw layer.
+
+    The raw layer is partitioned by family, so each decoder's family filter
+    prunes the files it reads.
+    """
+    production = Production(spark, base_dir)
+    raw = warehouse.read(RAW_TABLE)
+    production.d.tracked = raw.select(*RAW_COLUMNS)
+    return production
+
+
 def rebuild_all(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Raw layer and every production table from the raw inputs of ``base_dir``."""
     src = Sources(spark, base_dir)
     publish_raw(warehouse, extract_full(src.logs, src.catalog))
-    return publish_production(Production(spark, base_dir), warehouse)
+    return publish_production(production_from_raw(spark, base_dir, warehouse), warehouse)
 
 
 def extract_tracked_logs(spark, base_dir):
@@ -209,10 +232,7 @@ def refresh_incremental(
     """
     src = Sources(spark, base_dir)
     extract_incremental(warehouse, src.logs if logs is None else logs, src.catalog, lookback_blocks)
-    raw = warehouse.read(RAW_TABLE).select(*LOG_COLUMNS)
-    production = Production(spark, base_dir)
-    production.d.tracked = tracked_logs(raw, src.catalog)
-    tables = publish_production(production, warehouse)
+    tables = publish_production(production_from_raw(spark, base_dir, warehouse), warehouse)
     resolver_logs = warehouse.read(RAW_TABLE).where(F.col("family") == "resolver")
     record_checkpoint(warehouse, resolver_logs)
     return tables
