@@ -201,13 +201,23 @@ def addr_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) ->
     return _project(rows, t_hash(1).alias("node"), abi.as_address(w(0)).alias("addr"), distinct=distinct)
 
 
-def address_changed(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
+def address_changed(
+    tracked: DataFrame, catalog: Catalog, distinct: bool = True, compat: bool = False
+) -> DataFrame:
+    """Per-coin addresses as the exact stored bytes.
+
+    ``compat`` keeps the length word and padding in ``new_address``, as the
+    historical tables did (so a cleared address never matched the cleared
+    filter there).
+    """
     rows = _events(tracked, catalog, "resolver", ["AddressChanged(bytes32,uint256,bytes)"], [1])
+    exact = F.concat(F.lit("0x"), _hex(1))
+    padded = F.concat(F.lit("0x"), _data().substr(F.col("_d1_pos") - abi.WORD, F.length(_data())))
     return _project(
         rows,
         t_hash(1).alias("node"),
         abi.uint_long(w(0)).alias("coin_type"),
-        F.concat(F.lit("0x"), _hex(1)).alias("new_address"),
+        (padded if compat else exact).alias("new_address"),
         _data().alias("raw_data"),
         distinct=distinct,
     )
@@ -450,16 +460,20 @@ def _render(ptype: str, in_topic: bool, idx: int) -> Column:
     raise ValueError(f"unsupported ABI type {ptype}")
 
 
-def all_events(tracked: DataFrame, catalog: Catalog) -> DataFrame:
+def all_events(tracked: DataFrame, catalog: Catalog, families=None) -> DataFrame:
     """Every tracked log of a known event of its family, with named parameters.
 
     ``params`` maps each parameter name to its value rendered as text by its
-    ABI type.  Each (position, type) rendering that the catalog uses is one
+    ABI type; ``families`` optionally restricts the decoding to some
+    contract families.  Each (position, type) rendering that the catalog uses is one
     column, computed only for rows whose signature needs it; the map of a
     signature then just names those columns.  Unknown topics and foreign
     contracts are dropped.
     """
     sigs = [s for s in catalog.signatures if s.kind == "event" and s.family != "price_pool"]
+    if families is not None:
+        wanted = (families,) if isinstance(families, str) else tuple(families)
+        sigs = [s for s in sigs if s.family in wanted]
     topic0 = F.get(_topics(), 0)
     known = F.lit(False)
     name_pairs, text_pairs = [], []

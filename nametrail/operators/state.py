@@ -52,10 +52,22 @@ def _updated(prefix: str = "last_updated") -> list[Column]:
 # registry state ------------------------------------------------------------------
 
 
-def current_owners(new_owner_children: DataFrame, transfers: DataFrame) -> DataFrame:
+def _owner_key(new_owner_children: DataFrame, compat: bool) -> DataFrame:
+    """NewOwner rows keyed by the child they create, or by the parent with ``compat``.
+
+    Keying by the parent reproduces the historical reporting tables, where a
+    child's owner overwrote its parent's and childless subnodes were missing.
+    """
+    if compat:
+        return new_owner_children.withColumn("node", F.col("parent_node"))
+    return new_owner_children
+
+
+def current_owners(new_owner_children: DataFrame, transfers: DataFrame, compat: bool = False) -> DataFrame:
     """Latest owner per node over NewOwner (keyed by the child) and Transfer."""
     cols = ["node", "owner", "block_timestamp", "block_number", "log_index", "transaction_hash"]
-    events = new_owner_children.select(*cols).unionByName(transfers.select(*cols)).where(F.col("node").isNotNull())
+    owners = _owner_key(new_owner_children, compat)
+    events = owners.select(*cols).unionByName(transfers.select(*cols)).where(F.col("node").isNotNull())
     return latest_per_key(events, ["node"]).select("node", "owner", *_updated())
 
 
@@ -64,9 +76,9 @@ def current_node_resolvers(new_resolver: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["node"]).select("node", "resolver", *_updated())
 
 
-def node_creation(new_owner_children: DataFrame) -> DataFrame:
+def node_creation(new_owner_children: DataFrame, compat: bool = False) -> DataFrame:
     """First NewOwner per child node: its parent, label hash and creator."""
-    rows = new_owner_children.where(F.col("node").isNotNull())
+    rows = _owner_key(new_owner_children, compat).where(F.col("node").isNotNull())
     return top_per_key(rows, ["node"], first_order()).select(
         "node",
         "parent_node",

@@ -54,17 +54,26 @@ def publish_raw(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def extract_incremental(
-    warehouse: Warehouse, logs: DataFrame, catalog: Catalog, lookback_blocks: int = 100
+    warehouse: Warehouse,
+    logs: DataFrame,
+    catalog: Catalog,
+    lookback_blocks: int = 100,
+    topic0s: list[str] | None = None,
+    table: str = RAW_TABLE,
 ) -> DataFrame:
-    """Append to the raw layer the tracked logs it lacks; returns the appended rows.
+    """Append to a raw table the tracked logs it lacks; returns the appended rows.
 
     The target's high-water mark is its greatest block number.  Source logs
     from ``lookback_blocks`` below it are re-read (the filter reaches the
     Parquet scan), and only identities missing from the same window of the
     target are appended.  With an empty target the whole history is loaded.
+    ``topic0s`` restricts the load to some event kinds, for a table that
+    holds only those (such as one contract's registrations).
     """
-    if warehouse.exists(RAW_TABLE):
-        target = warehouse.read(RAW_TABLE)
+    if topic0s is not None:
+        logs = logs.where(F.get(F.col("topics"), 0).isin(list(topic0s)))
+    if warehouse.exists(table):
+        target = warehouse.read(table)
         high = target.agg(F.max("block_number").alias("m")).first()["m"]
     else:
         target, high = None, None
@@ -78,7 +87,7 @@ def extract_incremental(
         fresh = extract_full(source, catalog)
     checkpoint_root(warehouse.spark)
     fresh = fresh.checkpoint(eager=True)
-    warehouse.append(fresh, RAW_TABLE, partition_by=["family"])
+    warehouse.append(fresh, table, partition_by=["family"])
     return fresh
 
 
@@ -172,7 +181,7 @@ def publish_production(production: Production, warehouse: Warehouse) -> dict[str
         setattr(production, shared, getattr(production, shared).checkpoint(eager=True))
     out["registry"] = warehouse.publish(production.registry, "registry")
     production.registry = out["registry"]
-    out["resolvers"] = warehouse.publish(production.resolvers, "resolvers")
+    out["resolvers"] = warehouse.publish(production.resolvers, "resolvers", cluster_by=["address", "node"])
     out["resolutions"] = warehouse.publish(production.resolutions, "resolutions")
     out["reverse_records"] = warehouse.publish(production.reverse_records, "reverse_records")
     out["registration_periods"] = warehouse.publish(

@@ -52,6 +52,24 @@ def with_topic0(logs: DataFrame, topic0s) -> DataFrame:
     return logs.where(F.get(F.col("topics"), 0).isin(list(topic0s)))
 
 
+def extract_calls(traces: DataFrame, addresses: list[str], selector: str) -> DataFrame:
+    """Successful ``call`` traces to ``addresses`` whose input starts with ``selector``.
+
+    Adds ``_args``: the 0x-prefixed ABI arguments after the 4-byte selector,
+    in lower case.
+    """
+    return (
+        traces.where(F.col("trace_type") == "call")
+        .where(F.col("error").isNull())
+        .where(F.col("action.to_address").isin(list(addresses)))
+        .where(F.col("action.input").startswith(selector))
+        .withColumn(
+            "_args",
+            F.concat(F.lit("0x"), F.lower(F.substring(F.col("action.input"), len(selector) + 1, 1 << 30))),
+        )
+    )
+
+
 def set_name_calls(traces: DataFrame, catalog: Catalog) -> DataFrame:
     """Historical reverse-name claims recovered from setName call traces.
 
@@ -62,18 +80,12 @@ def set_name_calls(traces: DataFrame, catalog: Catalog) -> DataFrame:
     """
     selector = catalog.call("resolver", "setName").topic0
     addresses = sorted(c.address for c in catalog.contracts_of("resolver") if c.read_traces)
-    calls = (
-        traces.where(F.col("trace_type") == "call")
-        .where(F.col("error").isNull())
-        .where(F.col("action.to_address").isin(addresses))
-        .where(F.col("action.input").startswith(selector))
-        .select(
-            "block_number",
-            "block_timestamp",
-            "transaction_hash",
-            F.col("action.to_address").alias("resolver_address"),
-            F.concat(F.lit("0x"), F.lower(F.substring(F.col("action.input"), len(selector) + 1, 1 << 30))).alias("_args"),
-        )
+    calls = extract_calls(traces, addresses, selector).select(
+        "block_number",
+        "block_timestamp",
+        "transaction_hash",
+        F.col("action.to_address").alias("resolver_address"),
+        "_args",
     )
     located = abi.with_dynamic(calls, 1, "_name", data_col="_args")
     # The decoded fields come out of a generator, so the filter below stays
@@ -118,6 +130,14 @@ def eth_usd_ticks(pool_syncs: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def trace_interactions(traces: DataFrame, catalog: Catalog) -> DataFrame:
+    """Call traces whose target is a tracked contract, tagged by family."""
+    families = LOG_FAMILIES
+    return traces.where(F.col("action.to_address").isin(catalog.addresses(families))).select(
+        "*", catalog.lookup(F.col("action.to_address"), "family", families).alias("family")
+    )
+
+
 def contract_interactions(transactions: DataFrame, catalog: Catalog) -> DataFrame:
     """Transactions sent straight to a tracked contract, tagged by family."""
     families = LOG_FAMILIES

@@ -81,11 +81,18 @@ class Warehouse:
         name: str,
         partition_by: list[str] | None = None,
         sort_by: list[str] | None = None,
+        cluster_by: list[str] | None = None,
     ) -> DataFrame:
-        """Write ``df`` as a new version of ``name``, then switch readers to it."""
+        """Write ``df`` as a new version of ``name``, then switch readers to it.
+
+        ``cluster_by`` range-partitions and sorts the files by those columns,
+        so Parquet statistics let readers skip files on them.
+        """
         version = _version_id()
         path = self.version_path(name, version)
         out = df
+        if cluster_by:
+            out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         writer = out.write.mode("errorifexists")

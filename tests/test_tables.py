@@ -262,3 +262,11 @@ def test_pool_price(spark):
     )
     got = sorted((r.log_index, r.eth_usd) for r in eth_usd_ticks(syncs, b.catalog()).collect())
     assert got == [(300, 2000.0), (301, None)]
+
+
+def test_compat_keys_new_owner_by_parent(spark):
+    book, (z, a, bb) = _name_book()
+    new_owner = names.with_child_node(_events(spark, book, decode.new_owner))
+    transfers = _events(spark, book, decode.registry_transfer)
+    owners = {r.node: r.owner for r in state.current_owners(new_owner, transfers, compat=True).collect()}
+    assert owners == {ROOT: z, b.node_of("eth"): a, b.node_of("alice.eth"): bb}
