@@ -499,16 +499,19 @@ def all_events(tracked: DataFrame, catalog: Catalog, families=None) -> DataFrame
     )
     column_of = {}
     for n, (usage, keys) in enumerate(sorted(usages.items())):
-        column_of[usage] = f"_v{n}"
+        column_of[usage] = n
         rows = rows.withColumn(f"_v{n}", F.when(F.col("_layout").isin(keys), _render(usage[2], usage[0], usage[1])))
-    params = None
+    # per layout: parameter names and the positions of their rendered values
+    name_lists, index_lists = [], []
     for key, plist in layouts:
-        entries = []
-        for pname, ptype, in_topic, idx in plist:
-            entries += [F.lit(pname), F.col(column_of[(in_topic, idx, ptype)]).cast("string")]
-        value = F.create_map(*entries)
-        cond = F.col("_layout") == key
-        params = F.when(cond, value) if params is None else params.when(cond, value)
+        name_lists += [F.lit(key), F.array(*[F.lit(p[0]) for p in plist])]
+        index_lists += [F.lit(key), F.array(*[F.lit(column_of[(p[2], p[3], p[1])] + 1) for p in plist])]
+    values = F.array(*[F.col(f"_v{n}").cast("string") for n in range(len(column_of))])
+    positions = F.try_element_at(F.create_map(*index_lists), F.col("_layout"))
+    params = F.map_from_arrays(
+        F.try_element_at(F.create_map(*name_lists), F.col("_layout")),
+        F.transform(positions, lambda i: F.element_at(values, i)),
+    )
     return rows.select(
         *POSITION,
         F.col("address").alias("contract_address"),

@@ -31,7 +31,7 @@ class Production:
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
-        self.d = Decoded(spark, base_dir)
+        self.d = Decoded(spark, base_dir, materialize=True)
 
     @property
     def src(self):

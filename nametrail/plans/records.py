@@ -23,8 +23,9 @@ from nametrail.sources.tables import Sources
 class Decoded:
     """Decoded event tables of one input folder, built on first use."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = False):
         self.src = Sources(spark, base_dir)
+        self.materialize = materialize
 
     @property
     def catalog(self):
@@ -48,14 +49,17 @@ class Decoded:
 
     @cached_property
     def new_owner_children(self) -> DataFrame:
-        """NewOwner events with the child node they create, hashed once.
+        """NewOwner events with the child node they create.
 
-        Owners, creation, the name tree and activity all read this layer, so
-        it is materialized in the checkpoint folder instead of being hashed
-        again for each of them.
+        When several tables read this layer (owners, creation, the name tree),
+        ``materialize`` writes it to the checkpoint folder once instead of
+        hashing again for each of them.
         """
+        children = names.with_child_node(self.event(decode.new_owner))
+        if not self.materialize:
+            return children
         checkpoint_root(self.src.spark)
-        return names.with_child_node(self.event(decode.new_owner)).checkpoint(eager=True)
+        return children.checkpoint(eager=True)
 
     @cached_property
     def label_dict(self) -> DataFrame:
