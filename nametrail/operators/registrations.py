@@ -198,3 +198,26 @@ def with_transactions(periods: DataFrame, transactions: DataFrame) -> DataFrame:
     return periods.join(txs, "transaction_hash", "left").select(
         "transaction_hash", "log_index", "labelhash", "event", "from_address", "to_address", "value_eth", "gas_price"
     )
+
+
+def revenue_by_month(periods: DataFrame) -> DataFrame:
+    """Registration revenue per calendar month (UTC) and event kind.
+
+    Costs are summed in ETH, and in USD at each event's own price; events
+    without a price count in ETH only.  Few keys, so the grouping combines
+    map-side into a handful of rows per task.
+    """
+    month = F.trunc(F.to_date("event_timestamp"), "month")
+    rate = F.col("eth_usd_rate")
+    return (
+        periods.groupBy(month.alias("month"), "event")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("labelhash").alias("names"),
+            F.sum("cost").alias("cost_eth"),
+            F.sum(F.col("cost") * rate).alias("cost_usd"),
+            F.sum("premium").alias("premium_eth"),
+            F.sum("premium_usd").alias("premium_usd"),
+            F.count(rate).alias("priced_events"),
+        )
+    )

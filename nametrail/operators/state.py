@@ -287,3 +287,50 @@ def current_names_by_node(new_owner_children: DataFrame, label_dict: DataFrame)
         "owner",
         "block_timestamp",
     ).distinct()
+
+
+def wrapped_name_state(
+    wrapped: DataFrame, unwrapped: DataFrame, fuses: DataFrame, expiry: DataFrame, transfers: DataFrame
+) -> DataFrame:
+    """Current state of every node the name wrapper has seen.
+
+    Each field takes its latest non-null value over the events that set it:
+    ``is_wrapped`` and ``owner`` from wrap and unwrap events (single-token
+    transfers move the owner of a wrapped node), ``fuses`` from wrap and
+    fuse events, ``expiry`` from wrap and extension events, ``name`` from
+    wrap events.  One grouped aggregation over the union: each field is the
+    greatest (time, block, log index, value) struct among the rows that
+    carry it, combined map-side.
+    """
+    order = ["block_timestamp", "block_number", "log_index"]
+
+    def rows(df: DataFrame, **fields) -> DataFrame:
+        cols = {k: F.lit(None).cast(t) for k, t in
+                {"is_wrapped": "boolean", "owner": "string", "fuses": "bigint", "expiry": "bigint", "name": "string"}.items()}
+        cols.update(fields)
+        return df.select(*order, *[c.alias(k) for k, c in cols.items()], F.col("node"))
+
+    events = (
+        rows(wrapped, is_wrapped=F.lit(True), owner=F.col("owner"), fuses=F.col("fuses"),
+             expiry=F.col("expiry"), name=F.col("name"))
+        .unionByName(rows(unwrapped, is_wrapped=F.lit(False), owner=F.col("owner")))
+        .unionByName(rows(fuses, fuses=F.col("fuses")))
+        .unionByName(rows(expiry, expiry=F.col("expiry")))
+        .unionByName(
+            rows(transfers.withColumnRenamed("token_id", "node"), owner=F.col("to_address"))
+        )
+        .where(F.col("node").isNotNull())
+    )
+
+    def latest(field: str):
+        carried = F.when(F.col(field).isNotNull(), F.struct(*order, F.col(field).alias("v")))
+        return F.max(carried)["v"].alias(field)
+
+    return events.groupBy("node").agg(
+        latest("name"),
+        latest("is_wrapped"),
+        latest("owner"),
+        latest("fuses"),
+        latest("expiry"),
+        F.max("block_timestamp").alias("last_updated_timestamp"),
+    )

@@ -318,3 +318,20 @@ SELECT e.transaction_hash, e.log_index, CAST(timezone('UTC', e.event_timestamp)
        p.price AS daily_price
 FROM events e LEFT JOIN daily_prices p ON p.date = CAST(timezone('UTC', e.event_timestamp) AS DATE)
 """
+
+
+def registration_revenue_by_month(spark, base_dir):
+    """Monthly registration revenue in ETH and USD, split by event kind."""
+    return registrations.revenue_by_month(Production(spark, base_dir).periods)
+
+
+def wrapped_name_state(spark, base_dir):
+    """Current owner, fuses, expiry and wrap status of every wrapped node."""
+    d = Decoded(spark, base_dir)
+    return state.wrapped_name_state(
+        d.latest_input(decode.name_wrapped),
+        d.latest_input(decode.name_unwrapped),
+        d.latest_input(decode.fuses_set),
+        d.latest_input(decode.expiry_extended),
+        d.latest_input(decode.transfer_single),
+    )
