@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nametrail.sources.catalog import Catalog
-from nametrail.sources.extract import distinct_logs
+from nametrail.sources.extract import distinct_logs, with_topic0
 
 # resolver events counted as activity of a record (VersionChanged is not)
 ACTIVITY_EVENTS = (
@@ -60,7 +60,7 @@ def resolver_activity(tracked: DataFrame, catalog: Catalog) -> DataFrame:
     for s in sigs:
         pairs += [F.lit(s.topic0), F.lit(s.event_name)]
     topic0 = F.get(F.col("topics"), 0)
-    rows = tracked.where(F.col("family") == "resolver").where(topic0.isin([s.topic0 for s in sigs]))
+    rows = with_topic0(tracked.where(F.col("family") == "resolver"), [s.topic0 for s in sigs])
     events = distinct_logs(rows).select(
         F.col("address"),
         F.get(F.col("topics"), 1).alias("node"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nametrail.functions import abi
 from nametrail.sources.catalog import Catalog, Signature
-from nametrail.sources.extract import distinct_logs
+from nametrail.sources.extract import distinct_logs, with_topic0
 
 POSITION = ["block_number", "block_timestamp", "transaction_hash", "log_index"]
 
@@ -48,7 +48,7 @@ def _events(
     ``_d{slot}_len`` locate the dynamic value whose offset is in that word.
     """
     topic0s = [catalog.signature(family, s).topic0 for s in signatures]
-    rows = tracked.where(F.col("family") == family).where(F.get(_topics(), 0).isin(topic0s))
+    rows = with_topic0(tracked.where(F.col("family") == family), topic0s)
     for slot in dynamic_slots:
         rows = abi.with_dynamic(rows, slot, f"_d{slot}")
     return rows
@@ -489,7 +489,7 @@ def all_events(tracked: DataFrame, catalog: Catalog, families=None) -> DataFrame
                 usages.setdefault((in_topic, idx, ptype), []).append(s.topic0 + suffix)
     # copies are removed before decoding: the shuffle then spreads the decoding
     # over all tasks, and nothing downstream filters on decoded values
-    rows = distinct_logs(tracked.where(topic0.isin([s.topic0 for s in sigs])).where(known))
+    rows = distinct_logs(with_topic0(tracked, [s.topic0 for s in sigs]).where(known))
     dynamic = sorted({i for (t, i, p) in usages if not t and (p in ("string", "bytes") or p.endswith("[]"))})
     for slot in dynamic:
         rows = abi.with_dynamic(rows, slot, f"_d{slot}")

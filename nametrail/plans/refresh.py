@@ -21,13 +21,12 @@ from nametrail.plans.production import Production, ensure_label_dictionary
 from nametrail.session import checkpoint_root
 from nametrail.sources import dictionary
 from nametrail.sources.catalog import Catalog
-from nametrail.sources.extract import LOG_KEY, distinct_logs, tracked_logs
+from nametrail.sources.extract import LOG_KEY, RAW_COLUMNS, RAW_PARTITIONS, distinct_logs, raw_layout, tracked_logs
 from nametrail.sources.storage import Warehouse
-from nametrail.sources.tables import LOG_COLUMNS, Sources
+from nametrail.sources.tables import Sources
 
 RAW_TABLE = "raw_logs"
 CHECKPOINT_TABLE = "checkpoint"
-RAW_COLUMNS = ["family", *LOG_COLUMNS]
 PRODUCTION_TABLES = ("labels", "registry", "resolvers", "resolutions", "reverse_records", "registration_periods")
 
 CHECKPOINT_SCHEMA = T.StructType(
@@ -47,9 +46,9 @@ def extract_full(logs: DataFrame, catalog: Catalog) -> DataFrame:
     return distinct_logs(tracked_logs(logs, catalog)).select(*RAW_COLUMNS)
 
 
-def publish_raw(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Replace the raw layer atomically; files are partitioned by family."""
-    written = warehouse.publish(raw, RAW_TABLE, partition_by=["family"])
+def publish_raw(warehouse: Warehouse, raw: DataFrame, catalog: Catalog) -> DataFrame:
+    """Replace the raw layer atomically; folders by family and event kind."""
+    written = warehouse.publish(raw_layout(raw, catalog), RAW_TABLE, partition_by=RAW_PARTITIONS)
     return written.select(*RAW_COLUMNS)
 
 
@@ -87,7 +86,7 @@ def extract_incremental(
         fresh = extract_full(source, catalog)
     checkpoint_root(warehouse.spark)
     fresh = fresh.checkpoint(eager=True)
-    warehouse.append(fresh, table, partition_by=["family"])
+    warehouse.append(raw_layout(fresh, catalog), table, partition_by=RAW_PARTITIONS)
     return fresh
 
 
@@ -197,22 +196,21 @@ def production_from_raw(spark: SparkSession, base_dir: str, warehouse: Warehouse
     prunes the files it reads.
     """
     production = Production(spark, base_dir)
-    raw = warehouse.read(RAW_TABLE)
-    production.d.tracked = raw.select(*RAW_COLUMNS)
+    production.d.tracked = warehouse.read(RAW_TABLE).select(*RAW_COLUMNS, "event_kind")
     return production
 
 
 def rebuild_all(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Raw layer and every production table from the raw inputs of ``base_dir``."""
     src = Sources(spark, base_dir)
-    publish_raw(warehouse, extract_full(src.logs, src.catalog))
+    publish_raw(warehouse, extract_full(src.logs, src.catalog), src.catalog)
     return publish_production(production_from_raw(spark, base_dir, warehouse), warehouse)
 
 
 def extract_tracked_logs(spark, base_dir):
     """Full load of the raw layer into a fresh warehouse; returns what was written."""
     src = Sources(spark, base_dir)
-    return publish_raw(Warehouse.fresh(spark), extract_full(src.logs, src.catalog))
+    return publish_raw(Warehouse.fresh(spark), extract_full(src.logs, src.catalog), src.catalog)
 
 
 def full_rebuild(spark, base_dir):

@@ -18,6 +18,10 @@ from nametrail.sources.catalog import LOG_FAMILIES, Catalog
 from nametrail.sources.tables import LOG_COLUMNS
 
 LOG_KEY = ["transaction_hash", "log_index"]
+RAW_COLUMNS = ["family", *LOG_COLUMNS]
+# the raw layer is stored in folders by family and event kind
+RAW_PARTITIONS = ["family", "event_kind"]
+OTHER_EVENTS = "other"
 
 
 def tracked_logs(logs: DataFrame, catalog: Catalog, families=LOG_FAMILIES) -> DataFrame:
@@ -49,7 +53,30 @@ def distinct_logs(logs: DataFrame) -> DataFrame:
 
 
 def with_topic0(logs: DataFrame, topic0s) -> DataFrame:
-    return logs.where(F.get(F.col("topics"), 0).isin(list(topic0s)))
+    """Logs whose topics[0] is one of ``topic0s``.
+
+    On the stored raw layer the same test is also made on its ``event_kind``
+    folder column, so Spark reads only the folders of those events.
+    """
+    topic0s = list(topic0s)
+    rows = logs.where(F.get(F.col("topics"), 0).isin(topic0s))
+    if "event_kind" in logs.columns:
+        rows = rows.where(F.col("event_kind").isin(topic0s))
+    return rows
+
+
+def raw_layout(raw: DataFrame, catalog: Catalog) -> DataFrame:
+    """Raw logs ready to store: ``event_kind`` is topics[0] for catalog events,
+    'other' for anything else (so unknown topics cannot multiply folders),
+    and rows are range-partitioned by (family, event kind, block) so each
+    task writes into few folders and a hot event kind is spread over many
+    tasks."""
+    known = sorted({s.topic0 for s in catalog.signatures if s.kind == "event"})
+    topic0 = F.get(F.col("topics"), 0)
+    kind = F.when(topic0.isin(known), topic0).otherwise(F.lit(OTHER_EVENTS))
+    return raw.select(*RAW_COLUMNS, kind.alias("event_kind")).repartitionByRange(
+        "family", "event_kind", "block_number"
+    )
 
 
 def extract_calls(traces: DataFrame, addresses: list[str], selector: str) -> DataFrame:

@@ -23,11 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nametrail.operators import decode
 from nametrail.sources.catalog import Catalog
-from nametrail.sources.extract import LOG_KEY, distinct_logs, tracked_logs
+from nametrail.sources.extract import LOG_KEY, RAW_COLUMNS, RAW_PARTITIONS, distinct_logs, raw_layout, tracked_logs
 from nametrail.sources.storage import Warehouse
-from nametrail.sources.tables import LOG_COLUMNS, LOG_SCHEMA
+from nametrail.sources.tables import LOG_SCHEMA
 
-RAW_COLUMNS = ["family", *LOG_COLUMNS]
 ADDRESS_COLUMNS = ["address", "node", "addr", "last_updated_timestamp", "last_updated_block", "last_updated_tx"]
 
 
@@ -38,7 +37,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _append_new(warehouse: Warehouse, table: str):
+def _append_new(warehouse: Warehouse, table: str, catalog: Catalog):
     def write(batch: DataFrame, _epoch: int) -> None:
         rows = distinct_logs(batch).select(*RAW_COLUMNS)
         span = rows.agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).first()
@@ -51,7 +50,7 @@ def _append_new(warehouse: Warehouse, table: str):
                 .select(*LOG_KEY)
             )
             rows = rows.join(known, LOG_KEY, "left_anti")
-        warehouse.append(rows, table, partition_by=["family"])
+        warehouse.append(raw_layout(rows, catalog), table, partition_by=RAW_PARTITIONS)
 
     return write
 
@@ -68,7 +67,7 @@ def start_extract(
     """Start appending tracked logs from the stream to ``table``; runs until caught up."""
     stream = tracked_logs(read_log_stream(spark, source_path, max_files_per_trigger), catalog)
     return (
-        stream.writeStream.foreachBatch(_append_new(warehouse, table))
+        stream.writeStream.foreachBatch(_append_new(warehouse, table, catalog))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
