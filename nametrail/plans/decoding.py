@@ -179,3 +179,100 @@ SELECT block_number, block_timestamp, transaction_hash, log_index, address AS co
        CASE WHEN regexp_matches(w0, '^0{48}[0-7]') THEN ('0x' || substr(w0, 49, 16))::BIGINT END AS expires
 FROM words
 """
+
+# Logs of one event signature of one family, one row per identity.
+_EVENT_LOGS_SQL = """
+    SELECT DISTINCT l.*
+    FROM chain_logs l JOIN contract_catalog c ON l.address = c.contract_address
+    WHERE c.family = '{family}' AND l.block_timestamp >= c.start_time
+      AND l.topics[1] = (SELECT topic0 FROM event_signatures
+                         WHERE family = '{family}' AND signature = '{signature}')
+"""
+
+# Field extraction used by the decoders below: topic k as a hash or an
+# address, data word i as hex digits, an address or a bigint.
+_WORDS_SQL = """
+    SELECT *,
+      CASE WHEN starts_with(data, '0x') AND length(data) % 2 = 0 AND length(data) >= 66 THEN substr(data, 3, 64) END AS w0,
+      CASE WHEN starts_with(data, '0x') AND length(data) % 2 = 0 AND length(data) >= 130 THEN substr(data, 67, 64) END AS w1,
+      CASE WHEN regexp_matches(lower(topics[2]), '^0x[0-9a-f]{{64}}$') THEN lower(topics[2]) END AS t1,
+      CASE WHEN regexp_matches(lower(topics[3]), '^0x[0-9a-f]{{64}}$') THEN lower(topics[3]) END AS t2,
+      CASE WHEN regexp_matches(lower(topics[4]), '^0x[0-9a-f]{{64}}$') THEN lower(topics[4]) END AS t3
+    FROM ({logs}) logs
+"""
+
+_POSITION_SQL = "block_number, block_timestamp, transaction_hash, log_index, address AS contract_address"
+
+
+def _long_sql(word: str) -> str:
+    return f"CASE WHEN regexp_matches({word}, '^0{{48}}[0-7][0-9a-f]{{15}}$') THEN ('0x' || substr({word}, 49, 16))::BIGINT END"
+
+
+def _event_sql(family: str, signature: str, fields: str) -> str:
+    logs = _EVENT_LOGS_SQL.format(family=family, signature=signature)
+    return f"SELECT {_POSITION_SQL}, {fields} FROM ({_WORDS_SQL.format(logs=logs)}) w"
+
+
+DECODE_REGISTRY_TRANSFER_SQL = _event_sql(
+    "registry", "Transfer(bytes32,address)", "t1 AS node, '0x' || substr(w0, 25, 40) AS owner"
+)
+DECODE_NEW_RESOLVER_SQL = _event_sql(
+    "registry", "NewResolver(bytes32,address)", "t1 AS node, '0x' || substr(w0, 25, 40) AS resolver"
+)
+DECODE_NEW_TTL_SQL = _event_sql("registry", "NewTTL(bytes32,uint64)", f"t1 AS node, {_long_sql('w0')} AS ttl")
+DECODE_NAME_MIGRATED_SQL = _event_sql(
+    "base_registrar",
+    "NameMigrated(uint256,address,uint256)",
+    f"t1 AS label_hash, '0x' || substr(t2, 27, 40) AS owner, {_long_sql('w0')} AS expires",
+)
+DECODE_BASE_REGISTERED_SQL = _event_sql(
+    "base_registrar",
+    "NameRegistered(uint256,address,uint256)",
+    f"t1 AS label_hash, '0x' || substr(t2, 27, 40) AS owner, {_long_sql('w0')} AS expires",
+)
+DECODE_BASE_TRANSFER_SQL = _event_sql(
+    "base_registrar",
+    "Transfer(address,address,uint256)",
+    "'0x' || substr(t1, 27, 40) AS from_address, '0x' || substr(t2, 27, 40) AS to_address, t3 AS token_id",
+)
+DECODE_ABI_CHANGED_SQL = _event_sql("resolver", "ABIChanged(bytes32,uint256)", "t1 AS node, t2 AS content_type")
+DECODE_AUTHORISATION_CHANGED_SQL = _event_sql(
+    "resolver",
+    "AuthorisationChanged(bytes32,address,address,bool)",
+    "t1 AS node, '0x' || substr(t2, 27, 40) AS owner, '0x' || substr(t3, 27, 40) AS target, "
+    "CASE WHEN starts_with(data, '0x') AND length(data) % 2 = 0 AND length(data) >= 66 "
+    "THEN right(data, 2) = '01' END AS is_authorised",
+)
+DECODE_INTERFACE_CHANGED_SQL = _event_sql(
+    "resolver",
+    "InterfaceChanged(bytes32,bytes4,address)",
+    "t1 AS node, t2 AS interface_id, '0x' || substr(w0, 25, 40) AS implementer",
+)
+DECODE_PUBKEY_CHANGED_SQL = _event_sql(
+    "resolver", "PubkeyChanged(bytes32,bytes32,bytes32)", "t1 AS node, w0 AS x, w1 AS y"
+)
+DECODE_VERSION_CHANGED_SQL = _event_sql(
+    "resolver", "VersionChanged(bytes32,uint64)", f"t1 AS node, {_long_sql('w0')} AS new_version"
+)
+DECODE_NAME_UNWRAPPED_SQL = _event_sql(
+    "name_wrapper", "NameUnwrapped(bytes32,address)", "t1 AS node, '0x' || substr(t2, 27, 40) AS owner"
+)
+DECODE_FUSES_SET_SQL = _event_sql("name_wrapper", "FusesSet(bytes32,uint32)", f"t1 AS node, {_long_sql('w0')} AS fuses")
+DECODE_EXPIRY_EXTENDED_SQL = _event_sql(
+    "name_wrapper", "ExpiryExtended(bytes32,uint64)", f"t1 AS node, {_long_sql('w0')} AS expiry"
+)
+DECODE_TRANSFER_SINGLE_SQL = _event_sql(
+    "name_wrapper",
+    "TransferSingle(address,address,address,uint256,uint256)",
+    "'0x' || substr(t1, 27, 40) AS operator, '0x' || substr(t2, 27, 40) AS from_address, "
+    "'0x' || substr(t3, 27, 40) AS to_address, '0x' || w0 AS token_id, "
+    "CASE WHEN substr(w1, 1, 32) = repeat('0', 32) "
+    "AND ('0x' || substr(w1, 33, 32))::UHUGEINT < 100000000000000000000000000000000000000::UHUGEINT "
+    "THEN ('0x' || substr(w1, 33, 32))::UHUGEINT::DECIMAL(38,0) END AS amount",
+)
+DECODE_APPROVAL_FOR_ALL_SQL = _event_sql(
+    "name_wrapper",
+    "ApprovalForAll(address,address,bool)",
+    "'0x' || substr(t1, 27, 40) AS owner, '0x' || substr(t2, 27, 40) AS operator, "
+    "CASE WHEN w0 IS NOT NULL THEN w0 = repeat('0', 63) || '1' END AS approved",
+)

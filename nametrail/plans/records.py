@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nametrail.functions.abi import ZERO_ADDRESS
 from nametrail.operators import aggregates, decode, names, state
+from nametrail.plans import decoding
 from nametrail.sources import dictionary
 from nametrail.sources.extract import set_name_calls, tracked_logs
 from nametrail.session import checkpoint_root
@@ -225,3 +226,64 @@ SELECT address, node, total_events, event_type_count::INTEGER AS event_type_coun
             ELSE total_events / floor(epoch(last_event - first_event) / 86400) END AS events_per_day
 FROM grouped
 """
+
+
+def _latest_sql(decoded_sql: str, keys: str, columns: str) -> str:
+    """Latest row per key of a decoded event table."""
+    return f"""
+SELECT {columns} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys}
+                                 ORDER BY block_timestamp DESC, block_number DESC, log_index DESC) AS rn
+    FROM ({decoded_sql}) decoded
+) ranked WHERE rn = 1
+"""
+
+
+_UPDATED_SQL = ("block_timestamp AS last_updated_timestamp, block_number AS last_updated_block, "
+                "transaction_hash AS last_updated_tx")
+
+CURRENT_NODE_RESOLVERS_SQL = _latest_sql(decoding.DECODE_NEW_RESOLVER_SQL, "node", f"node, resolver, {_UPDATED_SQL}")
+
+CURRENT_PUBKEYS_SQL = _latest_sql(
+    decoding.DECODE_PUBKEY_CHANGED_SQL,
+    "contract_address, node",
+    f"contract_address AS address, node, x AS pubkey_x, y AS pubkey_y, {_UPDATED_SQL}",
+)
+
+CURRENT_ABIS_SQL = f"""
+SELECT address, node,
+       list_sort(list({{'content_type': content_type, 'block_timestamp': block_timestamp,
+                        'block_number': block_number, 'transaction_hash': transaction_hash}})) AS abi_types,
+       max(block_timestamp) AS last_updated_timestamp, max(block_number) AS last_updated_block
+FROM ({_latest_sql(decoding.DECODE_ABI_CHANGED_SQL, "contract_address, node, content_type",
+                   "contract_address AS address, node, content_type, block_timestamp, block_number, transaction_hash")}) t
+GROUP BY address, node
+"""
+
+CURRENT_INTERFACES_SQL = f"""
+SELECT address, node,
+       list_sort(list({{'interface_id': interface_id, 'implementer': implementer}})) AS interfaces,
+       max(block_timestamp) AS last_updated_timestamp, max(block_number) AS last_updated_block
+FROM ({_latest_sql(decoding.DECODE_INTERFACE_CHANGED_SQL, "contract_address, node, interface_id",
+                   "contract_address AS address, node, interface_id, implementer, block_timestamp, block_number")}) t
+WHERE implementer IS NULL OR implementer <> '0x0000000000000000000000000000000000000000'
+GROUP BY address, node
+"""
+
+CURRENT_AUTHORISATIONS_SQL = f"""
+SELECT address, node, owner, list_sort(list(DISTINCT target)) AS targets,
+       max(block_timestamp) AS last_updated_timestamp, max(block_number) AS last_updated_block
+FROM ({_latest_sql(decoding.DECODE_AUTHORISATION_CHANGED_SQL, "contract_address, node, owner, target",
+                   "contract_address AS address, node, owner, target, is_authorised, block_timestamp, block_number")}) t
+WHERE is_authorised
+GROUP BY address, node, owner
+"""
+
+DEDUPE_NEW_OWNER_EVENTS_SQL = f"""
+SELECT parent_node, label_hash, block_number, transaction_hash, block_timestamp, log_index, contract_address, owner
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY parent_node, label_hash, block_number, transaction_hash
+                                 ORDER BY log_index) AS rn
+    FROM ({decoding.DECODE_NEW_OWNER_SQL}) d
+) ranked WHERE rn = 1
+"""
