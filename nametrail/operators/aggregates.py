@@ -86,11 +86,12 @@ def registry_activity(
     """Per node over NewOwner (by child), Transfer and NewResolver.
 
     ``unique_owners`` pools owner addresses with resolver addresses, as the
-    reporting table has always counted them.  ``compat`` keys NewOwner by
-    its parent node, as the historical tables did.
+    reports count them.  ``compat`` keys NewOwner by its parent node, for
+    reports that expect that layout.
     """
     if compat:
         new_owner_children = new_owner_children.withColumn("node", F.col("parent_node"))
+
     def cols(kind: str, party: str) -> list:
         return ["node", F.lit(kind).alias("event_type"), F.col(party).alias("party"), "block_timestamp"]
 

@@ -206,9 +206,8 @@ def address_changed(
 ) -> DataFrame:
     """Per-coin addresses as the exact stored bytes.
 
-    ``compat`` keeps the length word and padding in ``new_address``, as the
-    historical tables did (so a cleared address never matched the cleared
-    filter there).
+    ``compat`` keeps the length word and padding in ``new_address``, the
+    layout some reports expect (there a cleared address is not recognised).
     """
     rows = _events(tracked, catalog, "resolver", ["AddressChanged(bytes32,uint256,bytes)"], [1])
     exact = F.concat(F.lit("0x"), _hex(1))

@@ -55,8 +55,8 @@ def _updated(prefix: str = "last_updated") -> list[Column]:
 def _owner_key(new_owner_children: DataFrame, compat: bool) -> DataFrame:
     """NewOwner rows keyed by the child they create, or by the parent with ``compat``.
 
-    Keying by the parent reproduces the historical reporting tables, where a
-    child's owner overwrote its parent's and childless subnodes were missing.
+    Keying by the parent gives the layout some reports expect, where a
+    child's owner overwrites its parent's and childless subnodes are missing.
     """
     if compat:
         return new_owner_children.withColumn("node", F.col("parent_node"))

@@ -219,8 +219,9 @@ def build_reverse_records(eth_addresses: DataFrame, reverse_names: DataFrame) ->
 def unvalidated_reverse_records(reverse_names: DataFrame) -> DataFrame:
     """Claimed reverse names without the forward check.
 
-    ``address`` is the first 40 hex digits of the reverse node, which is how
-    the report has always shown these rows; it is not a real address.
+    ``address`` is the first 40 hex digits of the reverse node, a stable
+    short key for the claim; it is not the claimant's real address (the
+    validated table resolves that).
     """
     return (
         reverse_names.where(F.col("name").isNotNull() & (F.col("name") != ""))

@@ -131,7 +131,7 @@ def decode_all_events(spark, base_dir):
     return decode.all_events(tracked_logs(src.logs, src.catalog), src.catalog)
 
 
-# Reference SQL (DuckDB, tables as views under their names) for decoders whose
+# Expected-result SQL (DuckDB, tables as views under their names) for decoders whose
 # fields are plain hex slices and small integers.
 
 DECODE_NEW_OWNER_SQL = """

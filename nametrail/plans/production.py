@@ -254,7 +254,7 @@ def contract_interactions(spark, base_dir):
     return interactions(src.transactions, src.catalog)
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 
 CONTRACT_INTERACTIONS_SQL = """
 SELECT t.transaction_hash, t.block_number, t.block_timestamp, t.from_address, t.to_address,

@@ -175,7 +175,7 @@ def extract_set_name_calls(spark, base_dir):
     return Decoded(spark, base_dir).set_name_calls
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 
 CURRENT_ETH_ADDRESSES_SQL = """
 WITH logs AS (

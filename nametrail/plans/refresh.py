@@ -249,7 +249,7 @@ def load_dictionary_once(warehouse: Warehouse, preimages: DataFrame) -> DataFram
     return ensure_label_dictionary(warehouse, dictionary.load_label_dictionary(preimages))
 
 
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 
 EXTRACT_TRACKED_LOGS_SQL = """
 SELECT DISTINCT c.family, l.block_hash, l.block_number, l.block_timestamp, l.transaction_hash,

@@ -1,4 +1,4 @@
-"""Queries compared with reference SQL run by DuckDB over the same tables."""
+"""Queries compared with expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def duck(sf001):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, duck, query, sql):
+def test_matches_expected_sql(spark, sf001, duck, query, sql):
     got = query(spark, sf001)
     expected = duck.execute(sql).fetchall()
     columns = [d[0] for d in duck.description]
