@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 WORD = 64  # hex digits per 32-byte word
 ZERO_ADDRESS = "0x" + "0" * 40
-ZERO_WORD = "0x" + "0" * 64
 # 10**38 as 32 hex digits: the smallest value that no longer fits decimal(38,0)
 _DECIMAL38_LIMIT_HEX = "4b3b4ca85a86c47a098a224000000000"
 TWO_POW_64 = 18446744073709551616
@@ -37,14 +36,6 @@ def word(data: Column, i: int) -> Column:
     )
 
 
-def word_at(data: Column, i: Column) -> Column:
-    """Like :func:`word`, for a word index given as a column."""
-    return F.when(
-        data_ok(data) & (F.length(data) >= i * WORD + 2 + WORD),
-        data.substr(i * WORD + 3, F.lit(WORD)),
-    )
-
-
 def topic(topics: Column, i: int) -> Column:
     """topics[i] as stored, null when absent."""
     return F.get(topics, i)

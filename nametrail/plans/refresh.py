@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from nametrail.plans.production import Production, ensure_label_dictionary
 from nametrail.session import checkpoint_root
-from nametrail.sources import dictionary
 from nametrail.sources.catalog import Catalog
 from nametrail.sources.extract import LOG_KEY, RAW_COLUMNS, RAW_PARTITIONS, distinct_logs, raw_layout, tracked_logs
 from nametrail.sources.storage import Warehouse
@@ -27,7 +26,6 @@ from nametrail.sources.tables import Sources
 
 RAW_TABLE = "raw_logs"
 CHECKPOINT_TABLE = "checkpoint"
-PRODUCTION_TABLES = ("labels", "registry", "resolvers", "resolutions", "reverse_records", "registration_periods")
 
 CHECKPOINT_SCHEMA = T.StructType(
     [
@@ -245,10 +243,6 @@ def refresh_incremental(
     return tables
 
 
-def load_dictionary_once(warehouse: Warehouse, preimages: DataFrame) -> DataFrame:
-    return ensure_label_dictionary(warehouse, dictionary.load_label_dictionary(preimages))
-
-
 # Expected-result SQL (DuckDB, tables as views under their names).
 
 EXTRACT_TRACKED_LOGS_SQL = """

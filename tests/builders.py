@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
 from nametrail.functions.keccak import keccak256, namehash_many
 from nametrail.sources.catalog import Catalog, Contract, Param, Signature
@@ -162,5 +161,3 @@ class LogBook:
 def traces_frame(spark: SparkSession, rows):
     return spark.createDataFrame(rows, TRACE_SCHEMA)
 
-
-TIMESTAMP = T.TimestampType()

@@ -270,3 +270,16 @@ def test_compat_keys_new_owner_by_parent(spark):
     transfers = _events(spark, book, decode.registry_transfer)
     owners = {r.node: r.owner for r in state.current_owners(new_owner, transfers, compat=True).collect()}
     assert owners == {ROOT: z, b.node_of("eth"): a, b.node_of("alice.eth"): bb}
+
+
+def test_trace_interactions_tag_families(spark):
+    ts = dt.datetime(2021, 1, 1)
+    traces = b.traces_frame(spark, [
+        (1, ts, "0x" + "01" * 32, "call", None, (b.RESOLVER, "0x")),
+        (2, ts, "0x" + "02" * 32, "call", None, (b.FOREIGN, "0x")),
+        (3, ts, "0x" + "03" * 32, "create", None, (None, "0x6080")),
+    ])
+    from nametrail.sources.extract import trace_interactions
+
+    rows = trace_interactions(traces, b.catalog()).collect()
+    assert [(r.block_number, r.family) for r in rows] == [(1, "resolver")]
