@@ -188,6 +188,31 @@ def controller_renewed(tracked: DataFrame, catalog: Catalog, distinct: bool = Tr
     )
 
 
+def controller_versions(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -> DataFrame:
+    """Controller registrations and renewals tagged by payload layout, data kept raw.
+
+    ``version`` is 'v3' for the five-parameter registration, 'v4' for the
+    six-parameter one and 'both' for renewals, which all controllers emit
+    alike; ``owner`` is set for registrations only.
+    """
+    renewed = "NameRenewed(string,bytes32,uint256,uint256)"
+    rows = _events(tracked, catalog, "controller", [REGISTERED_V1, REGISTERED_V2, renewed])
+    topic0 = F.get(_topics(), 0)
+    version = (
+        F.when(topic0 == catalog.signature("controller", REGISTERED_V1).topic0, "v3")
+        .when(topic0 == catalog.signature("controller", REGISTERED_V2).topic0, "v4")
+        .otherwise("both")
+    )
+    return _project(
+        rows,
+        t_hash(1).alias("label_hash"),
+        F.when(version != "both", t_addr(2)).alias("owner"),
+        _data().alias("data"),
+        version.alias("version"),
+        distinct=distinct,
+    )
+
+
 # resolvers -----------------------------------------------------------------------
 
 

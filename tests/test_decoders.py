@@ -145,3 +145,16 @@ def test_all_events_renders_every_type(spark):
     assert batch.params["operator"] == a
     assert migrated.params["id"] == str(int(b.label_hash("x"), 16))
     assert migrated.params["expires"] == str(2**256 - 1)
+
+
+def test_controller_versions_tags_layouts(spark):
+    label = b.label_hash("abc")
+    owner = "0x" + "ab" * 20
+    book = b.LogBook()
+    book.add(b.CONTROLLER_V1, b.SIGNATURES[12][2], [label, b.topic_address(owner)],
+             b.encode(("string", "abc"), ("uint", 1), ("uint", 2)))
+    book.add(b.CONTROLLER_V4, b.SIGNATURES[13][2], [label, b.topic_address(owner)],
+             b.encode(("string", "abc"), ("uint", 1), ("uint", 2), ("uint", 3)))
+    book.add(b.CONTROLLER_V4, b.SIGNATURES[14][2], [label], b.encode(("string", "abc"), ("uint", 1), ("uint", 2)))
+    rows = _decode(spark, book, decode.controller_versions)
+    assert [(r.version, r.owner) for r in rows] == [("v3", owner), ("v4", owner), ("both", None)]
