@@ -24,6 +24,11 @@ PRICE_TIERS = {3: 640.0, 4: 160.0}
 BASE_TIER_USD = 5.0
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def _seconds_to_timestamp(seconds: Column) -> Column:
     return F.when((seconds >= 0) & (seconds <= MAX_EPOCH_SECOND), F.timestamp_seconds(seconds))
 
@@ -180,7 +185,7 @@ def with_daily_price(timeline: DataFrame, daily_prices: DataFrame) -> DataFrame:
     """Each event with the daily ETH/USD price of its UTC calendar date."""
     days = daily_prices.select(F.col("date").alias("event_date"), F.col("price").alias("daily_price"))
     return (
-        timeline.select("transaction_hash", "log_index", F.to_date("event_timestamp").alias("event_date"))
+        timeline.select("transaction_hash", "log_index", utc_date(F.col("event_timestamp")).alias("event_date"))
         .join(days, "event_date", "left")
         .select("transaction_hash", "log_index", "event_date", "daily_price")
     )
@@ -207,7 +212,7 @@ def revenue_by_month(periods: DataFrame) -> DataFrame:
     without a price count in ETH only.  Few keys, so the grouping combines
     map-side into a handful of rows per task.
     """
-    month = F.trunc(F.to_date("event_timestamp"), "month")
+    month = F.trunc(utc_date(F.col("event_timestamp")), "month")
     rate = F.col("eth_usd_rate")
     return (
         periods.groupBy(month.alias("month"), "event")

@@ -6,12 +6,17 @@ import datetime as dt
 import math
 import os
 import tempfile
+import time
 from decimal import Decimal
 
 import pytest
 
 from nametrail.session import build_session
 
+# collected timestamps are rendered in the process's local time; pin it to UTC
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
