@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from nametrail.functions import keccak
 from nametrail.operators import decode, names, registrations, state, tables, views
 from nametrail.plans.records import Decoded
+from nametrail.session import checkpoint_root
 from nametrail.sources import dictionary
 from nametrail.sources.extract import contract_interactions as interactions
 from nametrail.sources.extract import eth_usd_ticks
@@ -105,7 +106,11 @@ class Production:
 
     @cached_property
     def priced(self) -> DataFrame:
-        return registrations.with_price(self.timeline, self.ticks)
+        """The timeline with prices.  The as-of join reads the timeline twice
+        (bucket sizes, then the events themselves), so it is materialized
+        in the checkpoint folder first."""
+        checkpoint_root(self.spark)
+        return registrations.with_price(self.timeline.checkpoint(eager=True), self.ticks)
 
     @cached_property
     def prices(self) -> DataFrame:
