@@ -226,3 +226,31 @@ def revenue_by_month(periods: DataFrame) -> DataFrame:
             F.count(rate).alias("priced_events"),
         )
     )
+
+
+def name_lifecycle(periods: DataFrame, as_of: dt.datetime, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """One row per .eth label hash: its registration history and status at ``as_of``.
+
+    ``status`` is 'active' before the latest expiry, 'grace' in the grace
+    period after it, 'expired' afterwards (and null without any expiry).
+    A single grouped aggregation, combined map-side, so a much-renewed
+    name costs one partial row per task.
+    """
+    grace = F.expr(f"INTERVAL {int(grace_days)} DAYS")
+    summary = periods.groupBy("labelhash").agg(
+        F.max_by("label", F.struct("event_timestamp", "log_index")).alias("label"),
+        F.min(F.when(F.col("event") == "registered", F.col("event_timestamp"))).alias("first_registered"),
+        F.count_if(F.col("event") == "registered").alias("registrations"),
+        F.count_if(F.col("event") == "renewed").alias("renewals"),
+        F.count_if(F.col("event") == "migrated").alias("migrations"),
+        F.max("event_timestamp").alias("last_event"),
+        F.max("end_time").alias("expiry"),
+    )
+    now = F.lit(as_of)
+    status = (
+        F.when(F.col("expiry").isNull(), F.lit(None).cast("string"))
+        .when(F.col("expiry") > now, "active")
+        .when(F.col("expiry") + grace > now, "grace")
+        .otherwise("expired")
+    )
+    return summary.withColumn("grace_ends", F.col("expiry") + grace).withColumn("status", status)

@@ -340,3 +340,8 @@ def wrapped_name_state(spark, base_dir):
         d.latest_input(decode.expiry_extended),
         d.latest_input(decode.transfer_single),
     )
+
+
+def name_lifecycle(spark, base_dir):
+    """Registration history and status of every .eth label hash at the reporting time."""
+    return registrations.name_lifecycle(Production(spark, base_dir).periods, AS_OF)

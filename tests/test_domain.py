@@ -57,3 +57,22 @@ def test_wrapped_name_state(spark):
         assert (row.is_wrapped, row.owner) == (False, owner)
     finally:
         del b.SIGNATURES[-len(extra):]
+
+
+def test_name_lifecycle_status(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1)
+    rows = [
+        ("0xa", "abc", "registered", t, t + dt.timedelta(days=365), 1),
+        ("0xa", "abc", "renewed", t + dt.timedelta(days=300), t + dt.timedelta(days=730), 2),
+        ("0xb", "zz", "migrated", t, t + dt.timedelta(days=10), 1),
+        ("0xc", None, "registered", t, None, 1),
+    ]
+    periods = spark.createDataFrame(rows, "labelhash string, label string, event string, event_timestamp timestamp, "
+                                          "end_time timestamp, log_index bigint")
+    as_of = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    got = {r.labelhash: r for r in registrations.name_lifecycle(periods, as_of).collect()}
+    assert (got["0xa"].registrations, got["0xa"].renewals, got["0xa"].status) == (1, 1, "active")
+    assert got["0xb"].status == "expired" and got["0xb"].first_registered is None
+    assert got["0xc"].status is None
