@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nametrail.operators.asof import asof_join
@@ -254,3 +254,38 @@ def name_lifecycle(periods: DataFrame, as_of: dt.datetime, grace_days: int = GRA
         .otherwise("expired")
     )
     return summary.withColumn("grace_ends", F.col("expiry") + grace).withColumn("status", status)
+
+
+def name_lapses(periods: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Registrations that began after the name had lapsed.
+
+    A registration lapsed-in when it starts after the latest expiry of every
+    earlier event of its label hash plus the grace period.  The "latest
+    earlier expiry" is a running maximum per label hash, computed in two
+    levels so that a much-traded name never sorts in one task: the maximum
+    of each (label hash, UTC day) is carried forward over the small table of
+    days, and only one day's events are ordered together.
+    """
+    grace = F.expr(f"INTERVAL {int(grace_days)} DAYS")
+    rows = periods.withColumn("_day", F.floor(F.unix_seconds("event_timestamp") / F.lit(86400)))
+    daily = rows.groupBy("labelhash", "_day").agg(F.max("end_time").alias("_day_max"))
+    before = Window.partitionBy("labelhash").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = daily.select("labelhash", "_day", F.max("_day_max").over(before).alias("_carried"))
+    within = Window.partitionBy("labelhash", "_day").orderBy("event_timestamp", "log_index").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    earlier = rows.join(carried, ["labelhash", "_day"]).withColumn(
+        "previous_expiry", F.greatest(F.col("_carried"), F.max("end_time").over(within))
+    )
+    lapsed = (F.col("event") == "registered") & (F.col("event_timestamp") > F.col("previous_expiry") + grace)
+    return earlier.where(lapsed).select(
+        "labelhash",
+        "label",
+        "transaction_hash",
+        "log_index",
+        "event_timestamp",
+        "previous_expiry",
+        F.floor(
+            (F.unix_seconds("event_timestamp") - F.unix_seconds("previous_expiry")) / F.lit(86400)
+        ).alias("days_since_expiry"),
+    )

@@ -345,3 +345,8 @@ def wrapped_name_state(spark, base_dir):
 def name_lifecycle(spark, base_dir):
     """Registration history and status of every .eth label hash at the reporting time."""
     return registrations.name_lifecycle(Production(spark, base_dir).periods, AS_OF)
+
+
+def name_lapses(spark, base_dir):
+    """Registrations of .eth names that had lapsed past their grace period."""
+    return registrations.name_lapses(Production(spark, base_dir).periods)

@@ -76,3 +76,26 @@ def test_name_lifecycle_status(spark):
     assert (got["0xa"].registrations, got["0xa"].renewals, got["0xa"].status) == (1, 1, "active")
     assert got["0xb"].status == "expired" and got["0xb"].first_registered is None
     assert got["0xc"].status is None
+
+
+def test_name_lapses_against_brute_force(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    base = dt.datetime(2020, 1, 1)
+    for h in range(20):
+        for i in range(rng.randrange(1, 12)):
+            start = base + dt.timedelta(days=rng.randrange(0, 2000), seconds=rng.randrange(86400))
+            end = start + dt.timedelta(days=rng.choice([30, 200, 365, 700]))
+            rows.append((f"0x{h:02d}", "n", rng.choice(["registered", "renewed"]), start, end, f"t{h}-{i}", i))
+    periods = spark.createDataFrame(rows, "labelhash string, label string, event string, event_timestamp timestamp, "
+                                          "end_time timestamp, transaction_hash string, log_index bigint")
+    got = {(r.transaction_hash, r.log_index) for r in registrations.name_lapses(periods).collect()}
+    want = set()
+    for r in rows:
+        earlier = [o[4] for o in rows if o[0] == r[0] and (o[3], o[6]) < (r[3], r[6])]
+        if r[2] == "registered" and earlier and r[3] > max(earlier) + dt.timedelta(days=90):
+            want.add((r[5], r[6]))
+    assert got == want and want
