@@ -89,11 +89,12 @@ def wei_to_eth(w: Column) -> Column:
 def uint_text(w: Column) -> Column:
     """Unsigned 256-bit word as exact decimal digits; null unless 64 hex digits.
 
-    Values wider than any Spark number are parsed by the JVM's
-    arbitrary-precision integer through the ``reflect`` SQL function.
+    Values that fit 63 bits use the native conversion; wider ones are parsed
+    by the JVM's arbitrary-precision integer through the ``reflect`` SQL
+    function.
     """
     parsed = F.reflect(F.lit("scala.math.BigInt"), F.lit("apply"), w, F.lit(16))
-    return F.when(w.rlike("^[0-9a-f]{64}$"), parsed)
+    return F.coalesce(uint_long(w).cast("string"), F.when(w.rlike("^[0-9a-f]{64}$"), parsed))
 
 
 def with_dynamic(df: DataFrame, slot: int, prefix: str, data_col: str = "data") -> DataFrame:
