@@ -95,9 +95,24 @@ def anchored_runs(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct anchors of every text."""
+    for slab in slabs(batches):
+        runs = anchored_runs(slab.column("text"))
+        order = np.lexsort((runs["anchor"], runs["text"]))
+        text, anchor = runs["text"][order], runs["anchor"][order]
+        new = np.ones(order.size, bool)
+        new[1:] = (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])
+        yield pa.record_batch([slab.column("doc").take(pa.array(text[new])), pa.array(anchor[new])], ["doc", "anchor"])
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs under the anchors that a text shares with others."""
     for slab in slabs(batches):
         runs = anchored_runs(slab.column("text"))
+        # An anchor that only another text of the slab shares adds a run without an equal, which is harmless.
+        shared = np.isin(runs["anchor"], slab.column("anchors").flatten().to_numpy(zero_copy_only=False))
+        runs = {name: values[shared] for name, values in runs.items()}
         place = pa.array(runs["start"] * 32 + runs["strings"])
         docs = slab.column("doc").take(pa.array(runs["text"]))
         yield pa.record_batch([docs, place, pa.array(runs["anchor"]), pa.array(runs["run"])], ["doc", "place", "anchor", "run"])
@@ -157,9 +172,14 @@ def without_repeats(texts: DataFrame, key: str, as_text: bool = False) -> DataFr
     """
     rest = F.struct(F.col(key), *(c for c in texts.columns if c not in (key, "text")))
     documents = texts.select(F.col(key).cast("long").alias("doc"), rest.alias("rest"), "text")
-    runs = documents.select("doc", "text").mapInArrow(_runs, "doc long, place long, anchor long, run long").repartition("anchor")
-    several = runs.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    shared = runs.join(several.select("anchor").hint("shuffle_hash"), "anchor")
+    # The texts are dealt out by id once; that exchange serves all joins with them.
+    by_doc = documents.repartition("doc")
+    anchors = documents.select("doc", "text").mapInArrow(_anchors, "doc long, anchor long").repartition("anchor")
+    several = anchors.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    met = anchors.join(several.select("anchor").hint("shuffle_hash"), "anchor")
+    shared = by_doc.join(met.groupBy("doc").agg(F.collect_list("anchor").alias("anchors")), "doc").mapInArrow(
+        _runs, "doc long, place long, anchor long, run long"
+    )
     whole, anchor = Window.partitionBy("anchor", "run"), Window.partitionBy("anchor")
     ranked = (
         shared.withColumn("first", F.min("doc").over(whole))
@@ -167,8 +187,6 @@ def without_repeats(texts: DataFrame, key: str, as_text: bool = False) -> DataFr
         .withColumn("high", F.max("run").over(anchor))
         .select("doc", "place", "first", (F.col("low") < F.col("high")).alias("open"))
     )
-    # The same exchange serves both joins with the texts.
-    by_doc = documents.repartition("doc")
     unsure = ranked.where("doc = first AND open").groupBy("doc").agg(F.collect_list("place").alias("places"))
     strings = by_doc.join(unsure, "doc").mapInArrow(_strings, "doc long, place long, string long")
     earlier = strings.withColumn("first", F.min("doc").over(Window.partitionBy("string"))).where("first < doc")
