@@ -119,12 +119,13 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and start of every single string in the runs at ``places``."""
+    """Hash and start of every single string in the runs whose place is marked as unsure (negative)."""
     for slab in slabs(batches):
         data, offsets = utf8(slab.column("text"))
         places = slab.column("places")
         place = places.flatten().to_numpy(zero_copy_only=False)
-        text = np.repeat(np.arange(slab.num_rows), np.diff(places.offsets.to_numpy()))
+        text = np.repeat(np.arange(slab.num_rows), np.diff(places.offsets.to_numpy()))[place < 0]
+        place = -place[place < 0]
         count = place % 32
         text, start = np.repeat(text, count), np.repeat(place // 32, count)
         start += np.arange(start.size) - np.repeat(np.cumsum(count) - count, count)
@@ -140,11 +141,11 @@ def _cut(as_text: bool):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
             kept, removed, spans = [], [], []
-            for text, places in zip(slab.column("text"), slab.column("places"), strict=True):
+            for text, *found in zip(slab.column("text"), slab.column("places"), slab.column("strings"), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.empty(0, np.uint8)
                 change = np.zeros(data.size + 1, np.int64)
-                if places.is_valid:
-                    place = places.values.to_numpy(zero_copy_only=False)
+                for place in (places.values.to_numpy(zero_copy_only=False) for places in found if places.is_valid):
+                    place = place[place > 0]
                     np.add.at(change, place // 32, 1)
                     np.add.at(change, place // 32 + place % 32 - 1 + LENGTH, -1)
                 gone = np.cumsum(change)[:-1] > 0
@@ -171,31 +172,35 @@ def without_repeats(texts: DataFrame, key: str, as_text: bool = False) -> DataFr
     With ``as_text`` the kept bytes are text, without characters cut in part.
     """
     rest = F.struct(F.col(key), *(c for c in texts.columns if c not in (key, "text")))
-    documents = texts.select(F.col(key).cast("long").alias("doc"), rest.alias("rest"), "text")
-    # The texts are dealt out by id once; that exchange serves all joins with them.
+    doc = F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("doc")
+    documents = texts.select(doc, rest.alias("rest"), "text")
+    # The texts are dealt out by id once: each join with them below reads the same exchange, as it
+    # does for ``anchors`` and ``marks``.  No column that joins can be null, or filters would tell them apart.
     by_doc = documents.repartition("doc")
-    anchors = documents.select("doc", "text").mapInArrow(_anchors, "doc long, anchor long").repartition("anchor")
+    anchors = documents.select("doc", "text").mapInArrow(_anchors, "doc long not null, anchor long not null")
+    anchors = anchors.repartition("anchor")
     several = anchors.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     met = anchors.join(several.select("anchor").hint("shuffle_hash"), "anchor")
-    shared = by_doc.join(met.groupBy("doc").agg(F.collect_list("anchor").alias("anchors")), "doc").mapInArrow(
-        _runs, "doc long, place long, anchor long, run long"
+    runs = by_doc.join(met.groupBy("doc").agg(F.collect_list("anchor").alias("anchors")), "doc").mapInArrow(
+        _runs, "doc long not null, place long not null, anchor long not null, run long not null"
     )
     whole, anchor = Window.partitionBy("anchor", "run"), Window.partitionBy("anchor")
     ranked = (
-        shared.withColumn("first", F.min("doc").over(whole))
+        runs.repartition("anchor")
+        .withColumn("first", F.min("doc").over(whole))
         .withColumn("low", F.min("run").over(anchor))
         .withColumn("high", F.max("run").over(anchor))
-        .select("doc", "place", "first", (F.col("low") < F.col("high")).alias("open"))
+        .where("first < doc OR low < high")
     )
-    unsure = ranked.where("doc = first AND open").groupBy("doc").agg(F.collect_list("place").alias("places"))
-    strings = by_doc.join(unsure, "doc").mapInArrow(_strings, "doc long, place long, string long")
+    place = F.when(F.col("first") < F.col("doc"), F.col("place")).otherwise(-F.col("place"))
+    marks = ranked.select("doc", place.alias("place")).groupBy("doc").agg(F.collect_list("place").alias("places"))
+    strings = by_doc.join(marks, "doc").mapInArrow(_strings, "doc long not null, place long not null, string long not null")
     earlier = strings.withColumn("first", F.min("doc").over(Window.partitionBy("string"))).where("first < doc")
-    repeated = ranked.where("first < doc").select("doc", "place").union(earlier.select("doc", "place"))
-    places = repeated.groupBy("doc").agg(F.collect_list("place").alias("places"))
+    found = earlier.groupBy("doc").agg(F.collect_list("place").alias("strings"))
     kept = "string" if as_text else "binary"
     rest = documents.schema["rest"].dataType.simpleString()
     schema = f"doc long, rest {rest}, kept {kept}, n_removed long, n_spans long"
-    return by_doc.join(places, "doc", "left").mapInArrow(_cut(as_text), schema)
+    return by_doc.join(marks, "doc", "left").join(found, "doc", "left").mapInArrow(_cut(as_text), schema)
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
