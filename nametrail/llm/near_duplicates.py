@@ -43,12 +43,14 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Words of a sketch that serve as keys.
 SKETCH_WORDS = 512
-SETS = "doc long, n_shingles long, class_hi long, class_lo long, shingles binary, keys array<struct<key: long, spare: int>>"
+SETS = "doc long, n_shingles long, class_hi long, class_lo long, shingles binary"
 
 
 def sketch_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of one set: its sketch words that are not empty, and how many frequent ones it can spare."""
     size = shingles.size
+    if not size:
+        return np.empty(0, np.uint64), np.empty(0, np.int32)
     own = int(size).bit_length()
     # A partner has at most 4/3 as many shingles.
     bands = [own] if (4 * size) // 3 < 1 << own else [own, own + 1]
@@ -71,32 +73,31 @@ def sketch_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             differ = mean + 6 * np.sqrt(mean)
         keys.append(mix(parity ^ np.uint64(band << 40) ^ at[first].astype(np.uint64)))
         spares.append(np.full(first.size, max(0, first.size - int(differ) - 1), np.int32))
-    return np.concatenate(keys), np.concatenate(spares)
+    return np.concatenate([*keys, np.empty(0, np.uint64)]), np.concatenate([*spares, np.empty(0, np.int32)])
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, two checksums and the hashes (of 32 bits) of every text's set."""
     for slab in slabs(batches):
         hashes, ends = shingle_sets(slab.column("text"), SHINGLE_WORDS)
         sets = [hashes[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        found = [sketch_keys(s) if s.size else (np.empty(0, np.uint64), np.empty(0, np.int32)) for s in sets]
-        key_ends = np.cumsum([0, *(keys.size for keys, _ in found)]).astype(np.int32)
-        pairs = pa.StructArray.from_arrays(
-            [pa.array(np.concatenate([k for k, _ in found]).view(np.int64)), pa.array(np.concatenate([s for _, s in found]))],
-            ["key", "spare"],
-        )
         classes = [np.array([f(s) for s in sets], np.uint64).view(np.int64) for f in (np.sum, lambda s: np.sum(mix(s)))]
+        shingles = pa.array([s.astype("<u4").tobytes() for s in sets], pa.binary())
         yield pa.record_batch(
-            [
-                slab.column("doc"),
-                pa.array(np.diff(ends)),
-                *map(pa.array, classes),
-                pa.array([s.astype("<u4").tobytes() for s in sets], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(key_ends), pairs),
-            ],
-            ["doc", "n_shingles", "class_hi", "class_lo", "shingles", "keys"],
+            [slab.column("doc"), pa.array(np.diff(ends)), *map(pa.array, classes), shingles],
+            ["doc", "n_shingles", "class_hi", "class_lo", "shingles"],
         )
 
 
+def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The join keys of every set, one row each."""
+    for slab in slabs(batches, "shingles"):
+        found = [sketch_keys(np.frombuffer(s.as_buffer(), "<u4").astype(np.uint64)) for s in slab.column("shingles")]
+        docs = slab.column("doc").take(pa.array(np.repeat(np.arange(slab.num_rows), [k.size for k, _ in found])))
+        keys, spares = (np.concatenate(part) for part in zip(*found, strict=True))
+        yield pa.record_batch([docs, pa.array(keys.view(np.int64)), pa.array(spares)], ["doc", "key", "spare"])
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are alike enough."""
 
@@ -135,13 +136,14 @@ def similar_groups(texts: DataFrame, key: str) -> DataFrame:
     alike = ["n_shingles", "class_hi", "class_lo"]
     classes = sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc").alias("first"))
     classes = materialize(classes, "shingle-classes")
-    firsts = sets.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi")
-    members = materialize(_spared(firsts.select("doc", F.explode("keys").alias("k")).select("doc", "k.*")), "sketch-keys")
-    found = members.select("doc").distinct()
+    keys = sets.select("doc", "shingles").mapInArrow(_keys, "doc long not null, key long not null, spare int not null")
+    firsts = classes.select(F.col("first").alias("doc"))
+    members = materialize(_spared(keys).join(firsts, "doc", "left_semi"), "sketch-keys")
+    labelled = _unsettled(members, None)
+    found = labelled.select("doc").distinct()
     wanted = materialize(sets.join(found, "doc", "left_semi").select("doc", "shingles").dropDuplicates(["doc"]), "candidate-sets")
 
     links = None
-    labelled = members.withColumn("component", F.col("doc"))
     for pick in (F.min_by, F.max_by, None):
         if pick is None:
             left = labelled.select("key", F.col("doc").alias("a"), F.col("component").alias("of_a"))
@@ -169,11 +171,12 @@ def _one_partner(labelled: DataFrame, pick) -> DataFrame:
     return shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     """``members`` with their components, for keys whose texts are not all in one component."""
-    labelled = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc")
-    )
+    labelled = members.withColumn("component", F.col("doc"))
+    if groups is not None:
+        known = groups.select(F.col("node").alias("doc"), F.col("component").alias("known"))
+        labelled = members.join(known, "doc", "left").select("key", "doc", F.coalesce("known", "doc").alias("component"))
     open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return materialize(labelled.join(open_keys.where("low < high").select("key"), "key", "left_semi"), "open-keys")
 
