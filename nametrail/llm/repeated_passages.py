@@ -24,8 +24,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from nametrail.llm.textbuffers import byte_codes, mix, slabs, utf8
 
@@ -33,6 +35,7 @@ LENGTH = 50
 PIECE = 24
 #: Pieces that start in a string of ``LENGTH`` bytes.
 PIECES = LENGTH - PIECE + 1
+ANCHOR_BITS = 42
 _CODES = byte_codes(False)
 
 
@@ -90,11 +93,28 @@ def anchored_runs(texts: pa.Array) -> dict[str, np.ndarray]:
         "text": text,
         "start": first - offsets[text],
         "strings": count,
-        "anchor": anchor[begins].view(np.int64),
+        # Fewer bits travel faster; an anchor shared by chance only adds a comparison.
+        "anchor": (mix(anchor[begins]) >> np.uint64(64 - ANCHOR_BITS)).view(np.int64),
         "run": run.view(np.int64),
     }
 
 
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with their texts compressed, for the way to other executors."""
+    for slab in slabs(batches):
+        texts = [zstandard.compress(t.as_buffer(), 1) if t.is_valid else None for t in slab.column("text")]
+        yield pa.record_batch([slab.column("doc"), slab.column("rest"), pa.array(texts, pa.binary())], ["doc", "rest", "packed"])
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with the column ``text`` again, a few rows at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            part = batch.slice(start, 256)
+            texts = [zstandard.decompress(t.as_buffer()).decode() if t.is_valid else None for t in part.column("packed")]
+            yield part.append_column("text", pa.array(texts, pa.string()))
+
+
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct anchors of every text."""
     for slab in slabs(batches):
@@ -108,7 +128,7 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs under the anchors that a text shares with others."""
-    for slab in slabs(batches):
+    for slab in slabs(_unpacked(batches)):
         runs = anchored_runs(slab.column("text"))
         # An anchor that only another text of the slab shares adds a run without an equal, which is harmless.
         shared = np.isin(runs["anchor"], slab.column("anchors").flatten().to_numpy(zero_copy_only=False))
@@ -120,7 +140,7 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash and start of every single string in the runs whose place is marked as unsure (negative)."""
-    for slab in slabs(batches):
+    for slab in slabs(_unpacked(batches)):
         data, offsets = utf8(slab.column("text"))
         places = slab.column("places")
         place = places.flatten().to_numpy(zero_copy_only=False)
@@ -139,7 +159,7 @@ def _cut(as_text: bool):
     """A map over batches that takes the bytes at ``places`` out of each text."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches):
+        for slab in slabs(_unpacked(batches)):
             kept, removed, spans = [], [], []
             for text, *found in zip(slab.column("text"), slab.column("places"), slab.column("strings"), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.empty(0, np.uint8)
@@ -176,7 +196,9 @@ def without_repeats(texts: DataFrame, key: str, as_text: bool = False) -> DataFr
     documents = texts.select(doc, rest.alias("rest"), "text")
     # The texts are dealt out by id once: each join with them below reads the same exchange, as it
     # does for ``anchors`` and ``marks``.  No column that joins can be null, or filters would tell them apart.
-    by_doc = documents.repartition("doc")
+    fields = documents.schema
+    packed = StructType([fields["doc"], fields["rest"], StructField("packed", BinaryType())])
+    by_doc = documents.mapInArrow(_packed, packed).repartition("doc")
     anchors = documents.select("doc", "text").mapInArrow(_anchors, "doc long not null, anchor long not null")
     anchors = anchors.repartition("anchor")
     several = anchors.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
