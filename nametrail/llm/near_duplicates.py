@@ -90,9 +90,10 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The join keys of every set, one row each."""
-    for slab in slabs(batches, "shingles"):
-        found = [sketch_keys(np.frombuffer(s.as_buffer(), "<u4").astype(np.uint64)) for s in slab.column("shingles")]
+    """The join keys of every text, one row each."""
+    for slab in slabs(batches):
+        hashes, ends = shingle_sets(slab.column("text"), SHINGLE_WORDS)
+        found = [sketch_keys(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         docs = slab.column("doc").take(pa.array(np.repeat(np.arange(slab.num_rows), [k.size for k, _ in found])))
         keys, spares = (np.concatenate(part) for part in zip(*found, strict=True))
         yield pa.record_batch([docs, pa.array(keys.view(np.int64)), pa.array(spares)], ["doc", "key", "spare"])
@@ -119,9 +120,9 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _spared(keys: DataFrame) -> DataFrame:
     """``key`` and ``doc`` for keys of several texts, without the most frequent ones a text can spare."""
-    shared = keys.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = keys.groupBy("key").agg(F.count("doc").alias("texts")).where("texts > 1")
     rank = Window.partitionBy("doc", "spare").orderBy(F.desc("texts"), "key")
-    ranked = keys.join(shared, "key").withColumn("rank", F.row_number().over(rank))
+    ranked = keys.join(shared.hint("shuffle_hash"), "key").withColumn("rank", F.row_number().over(rank))
     return ranked.where(F.col("rank") > F.col("spare")).select("key", "doc")
 
 
@@ -131,12 +132,13 @@ def similar_groups(texts: DataFrame, key: str) -> DataFrame:
     ``texts`` has a column ``text`` and an integer ``key``.  A component is
     named by its smallest key.
     """
-    made = texts.select(F.col(key).cast("long").alias("doc"), "text").mapInArrow(_sets, SETS)
-    sets = materialize(made, "shingle-sets")
+    documents = texts.select(F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("doc"), "text")
+    sets = materialize(documents.mapInArrow(_sets, SETS), "shingle-sets")
     alike = ["n_shingles", "class_hi", "class_lo"]
     classes = sets.where("n_shingles > 0").groupBy(*alike).agg(F.min("doc").alias("first"))
     classes = materialize(classes, "shingle-classes")
-    keys = sets.select("doc", "shingles").mapInArrow(_keys, "doc long not null, key long not null, spare int not null")
+    # One exchange by key serves both the count of texts and the join with it.
+    keys = documents.mapInArrow(_keys, "doc long not null, key long not null, spare int not null").repartition("key")
     firsts = classes.select(F.col("first").alias("doc"))
     members = materialize(_spared(keys).join(firsts, "doc", "left_semi"), "sketch-keys")
     labelled = _unsettled(members, None)
