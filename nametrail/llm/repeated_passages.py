@@ -32,7 +32,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from nametrail.llm.textbuffers import byte_codes, mix, slabs, utf8
 
 LENGTH = 50
-PIECE = 24
+PIECE = 28
 #: Pieces that start in a string of ``LENGTH`` bytes.
 PIECES = LENGTH - PIECE + 1
 ANCHOR_BITS = 42
