@@ -46,8 +46,11 @@ SKETCH_WORDS = 512
 SETS = "doc long, n_shingles long, class_hi long, class_lo long, shingles binary"
 
 
-def sketch_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of one set: its sketch words that are not empty, and how many frequent ones it can spare."""
+def sketch_keys(shingles: np.ndarray, limit: int = SKETCH_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Join keys of one set: its sketch words that are not empty, and how many frequent ones it can spare.
+
+    Only the first ``limit`` words of a sketch serve as keys.
+    """
     size = shingles.size
     if not size:
         return np.empty(0, np.uint64), np.empty(0, np.int32)
@@ -58,7 +61,7 @@ def sketch_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for band in bands:
         words = 2 << band
         at = shingles % np.uint64(words)
-        chosen = at < SKETCH_WORDS if words > SKETCH_WORDS else np.ones(size, bool)
+        chosen = at < limit if words > limit else np.ones(size, bool)
         at, used = at[chosen].astype(np.int64), shingles[chosen]
         order = np.argsort(at, kind="stable")
         at, used = at[order], used[order]
@@ -68,8 +71,8 @@ def sketch_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parity = np.bitwise_xor.reduceat(used, first)
         # Of a pair, at most a third of either set's size differs.
         differ = size / 3
-        if words > SKETCH_WORDS:
-            mean = differ * SKETCH_WORDS / words
+        if words > limit:
+            mean = differ * limit / words
             differ = mean + 6 * np.sqrt(mean)
         keys.append(mix(parity ^ np.uint64(band << 40) ^ at[first].astype(np.uint64)))
         spares.append(np.full(first.size, max(0, first.size - int(differ) - 1), np.int32))
@@ -99,6 +102,36 @@ def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([docs, pa.array(keys.view(np.int64)), pa.array(spares)], ["doc", "key", "spare"])
 
 
+def _all_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of every set from all words of its sketch, with the set's component and size."""
+    for slab in slabs(batches, "shingles"):
+        sets = [np.frombuffer(s.as_buffer(), "<u4").astype(np.uint64) for s in slab.column("shingles")]
+        found = [sketch_keys(s, 1 << 62) for s in sets]
+        rows = pa.array(np.repeat(np.arange(slab.num_rows), [k.size for k, _ in found]))
+        keys, spares = (np.concatenate(part) for part in zip(*found, strict=True))
+        size = pa.array([s.size for s in sets], pa.int64()).take(rows)
+        columns = [slab.column("doc").take(rows), slab.column("component").take(rows), size]
+        yield pa.record_batch([*columns, pa.array(keys.view(np.int64)), pa.array(spares)], ["doc", "component", "size", "key", "spare"])
+
+
+def _open_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of different components that share a key, by whole sketches and for sizes that can be alike.
+
+    Whole sketches can spare more frequent words than the part that serves as
+    keys at first, so common passages bring few texts together here.
+    """
+    left_open = sets.join(labelled.select("doc", "component").distinct(), "doc").select("doc", "component", "shingles")
+    schema = "doc long not null, component long not null, size long not null, key long not null, spare int not null"
+    keys = _spared(left_open.mapInArrow(_all_keys, schema).repartition("key"), "component", "size")
+    keys = materialize(keys, "open-sketches")
+    left = keys.select("key", F.col("doc").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"))
+    right = keys.select("key", F.col("doc").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"))
+    fits = (F.col("of_a") < F.col("of_b")) & (
+        100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")
+    )
+    return left.join(right, (left["key"] == right["key"]) & fits).select("a", "b").distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are alike enough."""
 
@@ -118,12 +151,12 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.mapInArrow(verify, "a long, b long")
 
 
-def _spared(keys: DataFrame) -> DataFrame:
+def _spared(keys: DataFrame, *more: str) -> DataFrame:
     """``key`` and ``doc`` for keys of several texts, without the most frequent ones a text can spare."""
     shared = keys.groupBy("key").agg(F.count("doc").alias("texts")).where("texts > 1")
     rank = Window.partitionBy("doc", "spare").orderBy(F.desc("texts"), "key")
     ranked = keys.join(shared.hint("shuffle_hash"), "key").withColumn("rank", F.row_number().over(rank))
-    return ranked.where(F.col("rank") > F.col("spare")).select("key", "doc")
+    return ranked.where(F.col("rank") > F.col("spare")).select("key", "doc", *more)
 
 
 def similar_groups(texts: DataFrame, key: str) -> DataFrame:
@@ -147,12 +180,7 @@ def similar_groups(texts: DataFrame, key: str) -> DataFrame:
 
     links = None
     for pick in (F.min_by, F.max_by, None):
-        if pick is None:
-            left = labelled.select("key", F.col("doc").alias("a"), F.col("component").alias("of_a"))
-            right = labelled.select("key", F.col("doc").alias("b"), F.col("component").alias("of_b"))
-            pairs = left.join(right, "key").where("of_a < of_b").select("a", "b").distinct()
-        else:
-            pairs = _one_partner(labelled, pick)
+        pairs = _open_pairs(labelled, wanted) if pick is None else _one_partner(labelled, pick)
         more = _linked(pairs, wanted)
         links = materialize(more if links is None else links.union(more), "similar-pairs")
         groups = connected_components(links)
