@@ -1,7 +1,7 @@
 """Command-line runner: full rebuild, incremental refresh and streaming extraction.
 
     python -m nametrail rebuild <input folder> <warehouse folder>
-    python -m nametrail refresh <input folder> <warehouse folder> [--lookback-blocks N]
+    python -m nametrail refresh <input folder> <warehouse folder>
     python -m nametrail stream  <input folder> <warehouse folder> <stream checkpoint folder>
 
 Run it with ``spark-submit`` on a cluster (``spark.checkpoint.dir`` set to a
@@ -33,8 +33,6 @@ def main(argv: list[str] | None = None) -> None:
         cmd = sub.add_parser(name)
         cmd.add_argument("inputs", help="folder holding the raw tables")
         cmd.add_argument("warehouse", help="folder of published tables")
-        if name == "refresh":
-            cmd.add_argument("--lookback-blocks", type=int, default=100)
         if name == "stream":
             cmd.add_argument("checkpoint", help="stream checkpoint folder")
     args = parser.parse_args(argv)
@@ -44,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "rebuild":
         _report(refresh.rebuild_all(spark, args.inputs, warehouse))
     elif args.command == "refresh":
-        _report(refresh.refresh_incremental(spark, args.inputs, warehouse, args.lookback_blocks))
+        _report(refresh.refresh_incremental(spark, args.inputs, warehouse))
     else:
         catalog = Sources(spark, args.inputs).catalog
         query = streams.start_extract(spark, stream_path(args.inputs, "chain_logs"), catalog, warehouse, args.checkpoint)

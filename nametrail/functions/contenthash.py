@@ -12,6 +12,7 @@ stored values.
 from __future__ import annotations
 
 import base64
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -105,6 +106,19 @@ def _base64url(data: bytes) -> str:
     return base64.urlsafe_b64encode(data).decode("ascii").rstrip("=")
 
 
+#: How each kind of content writes its payload.
+PAYLOAD_TEXT = {
+    "ipfs": lambda payload: f"1220{payload.hex()}",
+    "ipns": lambda payload: f"k51q{_base58(payload)}",
+    "swarm": bytes.hex,
+    "skynet": _base64url,
+    "arweave": _base64url,
+    "onion": lambda payload: re.sub(r"[^ -~]", "", payload.decode("latin-1")),
+    "onion3": lambda payload: f"{_base32_lower(payload)}.onion",
+}
+_VARINT = re.compile(rb"[\x80-\xff]{0,%d}[\x00-\x7f]|[\x80-\xff]{1,%d}" % (MAX_VARINT_BYTES - 1, MAX_VARINT_BYTES))
+
+
 def render(raw_hex: str | None) -> tuple[str | None, str | None]:
     """(decoded text, kind) of one stored content hash, in the resolvers' naming."""
     if not raw_hex:
@@ -113,29 +127,15 @@ def render(raw_hex: str | None) -> tuple[str | None, str | None]:
         data = bytes.fromhex(raw_hex)
     except ValueError as err:
         return None, f"error: {err}"
-    value, used = 0, 0
-    for i, byte in enumerate(data[:MAX_VARINT_BYTES]):
-        value |= (byte & 0x7F) << (7 * i)
-        used += 1
-        if byte & 0x80 == 0:
-            break
-    body = data[used:]
-    kind = DECODED_TYPES.get(format(value, "x"))
-    if kind == "ipfs":
-        return "1220" + body.hex(), kind
-    if kind == "ipns":
-        return "k51q" + _base58(body), kind
-    if kind == "swarm":
-        return body.hex(), kind
-    if kind in ("skynet", "arweave"):
-        return _base64url(body), kind
-    if kind == "onion":
-        return "".join(chr(b) for b in body if 32 <= b < 127), kind
-    if kind == "onion3":
-        return _base32_lower(body) + ".onion", kind
-    if value == 1 and len(body) > 2 and body[0] == 0x12 and body[1] == 0x20:
-        return "ba" + _base32_lower(data), "ipfs"
-    return "0x" + raw_hex, "unknown_" + format(value, "x")
+    found = _VARINT.match(data)
+    digits = found[0] if found else b""
+    codec = format(sum((digit & 127) << 7 * place for place, digit in enumerate(digits)), "x")
+    if codec in DECODED_TYPES:
+        kind = DECODED_TYPES[codec]
+        return PAYLOAD_TEXT[kind](data[len(digits) :]), kind
+    if re.match(rb"\x12\x20.", data[len(digits) :], re.S) and codec == "1":
+        return f"ba{_base32_lower(data)}", "ipfs"
+    return f"0x{raw_hex}", f"unknown_{codec}"
 
 
 DECODED_SCHEMA = StructType([StructField("decoded", StringType()), StructField("content_type", StringType())])

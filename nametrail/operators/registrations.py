@@ -74,8 +74,9 @@ def registration_events_timeline(
         events.where(F.col("own_label").isNotNull())
         .groupBy("labelhash")
         .agg(F.max_by("own_label", F.struct("block_timestamp", "log_index")).alias("label"))
+        .withColumnRenamed("labelhash", "of_labelhash")
     )
-    return events.join(latest_label, "labelhash", "left").select(
+    return events.join(latest_label, F.col("labelhash").eqNullSafe(F.col("of_labelhash")), "left").select(
         "labelhash",
         "label",
         "event",
@@ -129,13 +130,11 @@ def registration_periods(priced: DataFrame) -> DataFrame:
     """
     rate = F.col("eth_usd_rate")
     rows = priced
-    days = F.floor(
-        (F.unix_micros(F.col("end_time")) - F.unix_micros(F.col("start_time"))) / F.lit(86_400_000_000)
-    )
+    days = F.timestamp_diff("DAY", F.col("start_time"), F.col("end_time"))
     years = days / F.lit(365.25)
     per_year = _per_year_usd(F.col("label"))
     base_usd = per_year * years
-    base_eth = F.coalesce(F.col("base_cost"), base_usd / rate)
+    base_eth = F.coalesce(F.col("base_cost"), F.try_divide(base_usd, rate))
     derived = F.when(
         F.col("cost").isNotNull() & base_eth.isNotNull(), F.greatest(F.lit(0.0), F.col("cost") - base_eth)
     )

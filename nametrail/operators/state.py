@@ -290,13 +290,14 @@ def current_names_by_node(new_owner_children: DataFrame, label_dict: DataFrame)
 
 
 def wrapped_name_state(
-    wrapped: DataFrame, unwrapped: DataFrame, fuses: DataFrame, expiry: DataFrame, transfers: DataFrame
+    wrapped: DataFrame, unwrapped: DataFrame, fuses: DataFrame, expiry: DataFrame, transfers: DataFrame,
+    batches: DataFrame,
 ) -> DataFrame:
     """Current state of every node the name wrapper has seen.
 
     Each field takes its latest non-null value over the events that set it:
-    ``is_wrapped`` and ``owner`` from wrap and unwrap events (single-token
-    transfers move the owner of a wrapped node), ``fuses`` from wrap and
+    ``is_wrapped`` and ``owner`` from wrap and unwrap events (transfers of one
+    token or of several move the owner of a wrapped node), ``fuses`` from wrap and
     fuse events, ``expiry`` from wrap and extension events, ``name`` from
     wrap events.  One grouped aggregation over the union: each field is the
     greatest (time, block, log index, value) struct among the rows that
@@ -319,6 +320,7 @@ def wrapped_name_state(
         .unionByName(
             rows(transfers.withColumnRenamed("token_id", "node"), owner=F.col("to_address"))
         )
+        .unionByName(rows(batches.withColumn("node", F.explode("token_ids")), owner=F.col("to_address")))
         .where(F.col("node").isNotNull())
     )
 

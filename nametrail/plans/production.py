@@ -339,6 +339,7 @@ def wrapped_name_state(spark, base_dir):
         d.latest_input(decode.fuses_set),
         d.latest_input(decode.expiry_extended),
         d.latest_input(decode.transfer_single),
+        d.latest_input(decode.transfer_batch),
     )
 
 

@@ -1,11 +1,10 @@
 """Full and incremental refresh of the raw layer and the production tables.
 
 The raw layer is the tracked logs, one row per log identity, partitioned by
-contract family.  A full extraction replaces it; an incremental one re-reads
-a lookback window of blocks below the layer's high-water mark and appends
-only identities it does not hold, so a block that was half loaded is
-completed, a repeated batch adds nothing, and existing files are never
-rewritten.  After each incremental run a one-row checkpoint is published,
+contract family.  A full extraction replaces it; an incremental one appends
+the identities it does not hold, so a half-loaded block is completed, a late
+log is taken whenever it arrives, a repeated batch adds nothing, and existing
+files are never rewritten.  After each incremental run a one-row checkpoint is published,
 always after the data it describes.
 """
 
@@ -54,34 +53,22 @@ def extract_incremental(
     warehouse: Warehouse,
     logs: DataFrame,
     catalog: Catalog,
-    lookback_blocks: int = 100,
     topic0s: list[str] | None = None,
     table: str = RAW_TABLE,
 ) -> DataFrame:
     """Append to a raw table the tracked logs it lacks; returns the appended rows.
 
-    The target's high-water mark is its greatest block number.  Source logs
-    from ``lookback_blocks`` below it are re-read (the filter reaches the
-    Parquet scan), and only identities missing from the same window of the
-    target are appended.  With an empty target the whole history is loaded.
-    ``topic0s`` restricts the load to some event kinds, for a table that
-    holds only those (such as one contract's registrations).
+    A log is missing when its identity is nowhere in the target, however late
+    it arrives; of the target only the identity columns are read.  An empty or
+    absent target takes the whole history.  ``topic0s`` restricts the load to
+    some event kinds, for a table that holds only those (such as one
+    contract's registrations).
     """
     if topic0s is not None:
         logs = logs.where(F.get(F.col("topics"), 0).isin(list(topic0s)))
+    fresh = extract_full(logs, catalog)
     if warehouse.exists(table):
-        target = warehouse.read(table)
-        high = target.agg(F.max("block_number").alias("m")).first()["m"]
-    else:
-        target, high = None, None
-    source = logs
-    if high is not None:
-        floor = high - lookback_blocks
-        source = logs.where(F.col("block_number") >= F.lit(floor))
-        known = target.where(F.col("block_number") >= F.lit(floor)).select(*LOG_KEY)
-        fresh = extract_full(source, catalog).join(known, LOG_KEY, "left_anti")
-    else:
-        fresh = extract_full(source, catalog)
+        fresh = fresh.join(warehouse.read(table).select(*LOG_KEY), LOG_KEY, "left_anti")
     checkpoint_root(warehouse.spark)
     fresh = fresh.checkpoint(eager=True)
     warehouse.append(raw_layout(fresh, catalog), table, partition_by=RAW_PARTITIONS)
@@ -226,7 +213,6 @@ def refresh_incremental(
     spark: SparkSession,
     base_dir: str,
     warehouse: Warehouse,
-    lookback_blocks: int = 100,
     logs: DataFrame | None = None,
 ):
     """Append new raw logs, rebuild what depends on them, then move the checkpoint.
@@ -236,7 +222,7 @@ def refresh_incremental(
     same logs.
     """
     src = Sources(spark, base_dir)
-    extract_incremental(warehouse, src.logs if logs is None else logs, src.catalog, lookback_blocks)
+    extract_incremental(warehouse, src.logs if logs is None else logs, src.catalog)
     tables = publish_production(production_from_raw(spark, base_dir, warehouse), warehouse)
     resolver_logs = warehouse.read(RAW_TABLE).where(F.col("family") == "resolver")
     record_checkpoint(warehouse, resolver_logs)

@@ -2,8 +2,7 @@
 
 ``contract_catalog`` (one row per tracked contract) and ``event_signatures``
 (one row per event or call signature) are small configuration tables.  They
-are read once on the driver, after checking that they really are small, and
-turned into literal predicates and lookups, so that scans of the log table
+are read once on the driver and turned into literal predicates and lookups, so that scans of the log table
 get ``address IN (...)`` pushed into the Parquet reader and no join against
 the catalog is needed.
 """
@@ -17,8 +16,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATALOG_ROWS = 10_000
-
 # contract families whose logs are extracted (the price pool is read from pool_syncs)
 LOG_FAMILIES = (
     "registry",
@@ -65,13 +62,6 @@ class Signature:
         return [p for p in self.params if not p.indexed]
 
 
-def _collect_small(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CATALOG_ROWS} rows; it is meant to be a small catalog")
-    return rows
-
-
 @dataclass(frozen=True)
 class Catalog:
     contracts: tuple[Contract, ...]
@@ -79,8 +69,8 @@ class Catalog:
 
     @classmethod
     def from_frames(cls, contracts: DataFrame, signatures: DataFrame) -> "Catalog":
-        crow = _collect_small(contracts, "contract_catalog")
-        srow = _collect_small(signatures, "event_signatures")
+        crow = contracts.collect()
+        srow = signatures.collect()
         return cls(
             tuple(
                 Contract(

@@ -92,7 +92,7 @@ def extract_calls(traces: DataFrame, addresses: list[str], selector: str) -> Dat
         .where(F.col("action.input").startswith(selector))
         .withColumn(
             "_args",
-            F.concat(F.lit("0x"), F.lower(F.substring(F.col("action.input"), len(selector) + 1, 1 << 30))),
+            F.concat(F.lit("0x"), F.lower(F.substr(F.col("action.input"), F.lit(len(selector) + 1)))),
         )
     )
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from nametrail.operators import decode, registrations, state
 from nametrail.plans.production import Production
 from nametrail.sources.extract import tracked_logs
@@ -33,10 +35,12 @@ def test_wrapped_name_state(spark):
     dns = bytes([1]) + b"w" + bytes([3]) + b"eth" + bytes([0])
     fuses_sig = "FusesSet(bytes32,uint32)"
     single = "TransferSingle(address,address,address,uint256,uint256)"
+    batch = "TransferBatch(address,address,address,uint256[],uint256[])"
     unwrap = "NameUnwrapped(bytes32,address)"
     extra = [
         ("name_wrapper", "FusesSet", fuses_sig, [("node", 1), ("fuses", 0)]),
         ("name_wrapper", "TransferSingle", single, [("operator", 1), ("from", 1), ("to", 1), ("id", 0), ("value", 0)]),
+        ("name_wrapper", "TransferBatch", batch, [("operator", 1), ("from", 1), ("to", 1), ("ids", 0), ("values", 0)]),
         ("name_wrapper", "NameUnwrapped", unwrap, [("node", 1), ("owner", 1)]),
         ("name_wrapper", "ExpiryExtended", "ExpiryExtended(bytes32,uint64)", [("node", 1), ("expiry", 0)]),
     ]
@@ -48,12 +52,17 @@ def test_wrapped_name_state(spark):
         book.add(b.WRAPPER, fuses_sig, [node], b.encode(("uint", 7)))
         book.add(b.WRAPPER, single, [b.topic_address(owner)] * 2 + [b.topic_address(buyer)], b.encode(("bytes32", node), ("uint", 1)))
         logs = tracked_logs(book.frame(spark), cat)
-        parts = [decode.name_wrapped, decode.name_unwrapped, decode.fuses_set, decode.expiry_extended, decode.transfer_single]
+        parts = [decode.name_wrapped, decode.name_unwrapped, decode.fuses_set, decode.expiry_extended, decode.transfer_single, decode.transfer_batch]
         row = state.wrapped_name_state(*[p(logs, cat) for p in parts]).collect()[0]
         assert (row.name, row.is_wrapped, row.owner, row.fuses, row.expiry) == ("w.eth", True, buyer, 7, 100)
+        words = [64, 160, 2, int(node, 16), int(b.node_of("other.eth"), 16), 2, 1, 1]
+        book.add(b.WRAPPER, batch, [b.topic_address(buyer)] * 2 + [b.topic_address(owner)], "0x" + "".join(map(b.word_uint, words)))
+        logs = tracked_logs(book.frame(spark), cat)
+        moved = {r.node: r.owner for r in state.wrapped_name_state(*[p(logs, cat) for p in parts]).collect()}
+        assert moved == {node: owner, b.node_of("other.eth"): owner}
         book.add(b.WRAPPER, unwrap, [node, b.topic_address(owner)])
         logs = tracked_logs(book.frame(spark), cat)
-        row = state.wrapped_name_state(*[p(logs, cat) for p in parts]).collect()[0]
+        row = state.wrapped_name_state(*[p(logs, cat) for p in parts]).where(F.col("node") == node).first()
         assert (row.is_wrapped, row.owner) == (False, owner)
     finally:
         del b.SIGNATURES[-len(extra):]

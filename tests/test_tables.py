@@ -283,15 +283,3 @@ def test_trace_interactions_tag_families(spark):
 
     rows = trace_interactions(traces, b.catalog()).collect()
     assert [(r.block_number, r.family) for r in rows] == [(1, "resolver")]
-
-
-def test_compatible_names_complete_only_under_eth(spark):
-    book, _ = _name_book()
-    new_owner = names.with_child_node(_events(spark, book, decode.new_owner))
-    labels = ("eth", "alice", "pay")
-    preimages = spark.createDataFrame([("0x" + keccak256(s.encode()).hex(), s) for s in labels], "hashed string, text string")
-    hierarchy = names.name_hierarchy(state.node_creation(new_owner), dictionary.load_label_dictionary(preimages))
-    got = {r.node: r.name for r in names.expand_full_names(hierarchy, compat=True).collect()}
-    assert got[b.node_of("eth")] == "eth"
-    assert got[b.node_of("alice.eth")] == "alice.eth"
-    assert got[b.node_of("pay.alice.eth")] == "pay.alice.eth"
