@@ -17,10 +17,11 @@ be spared in every text.  That keeps common passages from bringing together
 texts that share little else.
 
 Copies with equal sets are taken as one text first.  Candidates that share a
-key are checked against one of them, then against another, and only those
-still in different components against each other, so a group of near copies
-does not cost all its pairs.  Every candidate is verified on the sets (of 32
-bits per shingle).
+key are checked against one of them, then against another.  Only those still in
+different components are checked against each other, where they share one of
+their rarer shingles, so neither a group of near copies nor a common passage
+costs all its pairs.  Every candidate is verified on the sets (of 32 bits per
+shingle).
 
 A null or blank text has an empty set and is linked with nothing.  Repeated ids
 are taken as texts of their own with the same id.
@@ -46,10 +47,10 @@ SKETCH_WORDS = 512
 SETS = "doc long, n_shingles long, class_hi long, class_lo long, shingles binary"
 
 
-def sketch_keys(shingles: np.ndarray, limit: int = SKETCH_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def sketch_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of one set: its sketch words that are not empty, and how many frequent ones it can spare.
 
-    Only the first ``limit`` words of a sketch serve as keys.
+    Only the first ``SKETCH_WORDS`` words of a sketch serve as keys.
     """
     size = shingles.size
     if not size:
@@ -61,7 +62,7 @@ def sketch_keys(shingles: np.ndarray, limit: int = SKETCH_WORDS) -> tuple[np.nda
     for band in bands:
         words = 2 << band
         at = shingles % np.uint64(words)
-        chosen = at < limit if words > limit else np.ones(size, bool)
+        chosen = at < SKETCH_WORDS if words > SKETCH_WORDS else np.ones(size, bool)
         at, used = at[chosen].astype(np.int64), shingles[chosen]
         order = np.argsort(at, kind="stable")
         at, used = at[order], used[order]
@@ -71,8 +72,8 @@ def sketch_keys(shingles: np.ndarray, limit: int = SKETCH_WORDS) -> tuple[np.nda
         parity = np.bitwise_xor.reduceat(used, first)
         # Of a pair, at most a third of either set's size differs.
         differ = size / 3
-        if words > limit:
-            mean = differ * limit / words
+        if words > SKETCH_WORDS:
+            mean = differ * SKETCH_WORDS / words
             differ = mean + 6 * np.sqrt(mean)
         keys.append(mix(parity ^ np.uint64(band << 40) ^ at[first].astype(np.uint64)))
         spares.append(np.full(first.size, max(0, first.size - int(differ) - 1), np.int32))
@@ -102,34 +103,41 @@ def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([docs, pa.array(keys.view(np.int64)), pa.array(spares)], ["doc", "key", "spare"])
 
 
-def _all_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of every set from all words of its sketch, with the set's component and size."""
+def _shingle_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of every set, with the set's component and size."""
     for slab in slabs(batches, "shingles"):
-        sets = [np.frombuffer(s.as_buffer(), "<u4").astype(np.uint64) for s in slab.column("shingles")]
-        found = [sketch_keys(s, 1 << 62) for s in sets]
-        rows = pa.array(np.repeat(np.arange(slab.num_rows), [k.size for k, _ in found]))
-        keys, spares = (np.concatenate(part) for part in zip(*found, strict=True))
-        size = pa.array([s.size for s in sets], pa.int64()).take(rows)
-        columns = [slab.column("doc").take(rows), slab.column("component").take(rows), size]
-        yield pa.record_batch([*columns, pa.array(keys.view(np.int64)), pa.array(spares)], ["doc", "component", "size", "key", "spare"])
+        sets = [np.frombuffer(s.as_buffer(), "<u4") for s in slab.column("shingles")]
+        sizes = np.array([s.size for s in sets], np.int64)
+        rows = pa.array(np.repeat(np.arange(slab.num_rows), sizes))
+        columns = [slab.column("doc").take(rows), slab.column("component").take(rows), pa.array(sizes).take(rows)]
+        yield pa.record_batch([*columns, pa.array(np.concatenate(sets).astype(np.int64))], ["doc", "component", "size", "key"])
 
 
 def _open_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs of different components that share a key, by whole sketches and for sizes that can be alike.
+    """Pairs of different components whose sets can be alike, among texts whose sketches still meet.
 
-    Whole sketches can spare more frequent words than the part that serves as
-    keys at first, so common passages bring few texts together here.
+    Two alike sets share at least ``2 p / (1 + p)`` of the smaller and ``p`` of
+    the larger one.  With the shingles of each set ranked from the most frequent
+    one, the rarest shared shingle therefore ranks at least that far down in
+    both.  Only those ranks are joined, so a passage common to many texts
+    brings together just those that consist of little else.
     """
     left_open = sets.join(labelled.select("doc", "component").distinct(), "doc").select("doc", "component", "shingles")
-    schema = "doc long not null, component long not null, size long not null, key long not null, spare int not null"
-    keys = _spared(left_open.mapInArrow(_all_keys, schema).repartition("key"), "component", "size")
-    keys = materialize(keys, "open-sketches")
-    left = keys.select("key", F.col("doc").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"))
-    right = keys.select("key", F.col("doc").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"))
-    fits = (F.col("of_a") < F.col("of_b")) & (
-        100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b")
+    schema = "doc long not null, component long not null, size long not null, key long not null"
+    keys = left_open.mapInArrow(_shingle_rows, schema).repartition("key")
+    shared = keys.groupBy("key").agg(F.count("doc").alias("texts")).where("texts > 1")
+    rank = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("texts"), "key"))
+    ranked = keys.join(shared.hint("shuffle_hash"), "key").withColumn("rank", rank)
+    ranked = materialize(ranked.where(100 * F.col("rank") >= PERCENT * F.col("size")).drop("texts"), "rare-shingles")
+    small = ranked.where((100 + PERCENT) * F.col("rank") >= 2 * PERCENT * F.col("size"))
+    small = small.select("key", F.col("doc").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"))
+    large = ranked.select("key", F.col("doc").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"))
+    fits = (
+        (F.col("of_a") != F.col("of_b"))
+        & (F.struct("size_a", "a") < F.struct("size_b", "b"))
+        & (100 * F.col("size_a") >= PERCENT * F.col("size_b"))
     )
-    return left.join(right, (left["key"] == right["key"]) & fits).select("a", "b").distinct()
+    return small.join(large, (small["key"] == large["key"]) & fits).select("a", "b").distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:

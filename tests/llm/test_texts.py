@@ -46,16 +46,40 @@ def _shingles(text):
     return {tuple(words[n : n + 5]) for n in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_groups_of_similar_texts(documents, texts):
+def _groups(texts):
+    """Set size and group of every text, by comparing all pairs."""
     sets = {n: _shingles(text) for n, text in texts.items()}
     group = {n: n for n in texts}
+    links = [
+        (a, b)
+        for a in texts
+        for b in texts
+        if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
     for _ in texts:
-        for a in texts:
-            for b in texts:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {n: (len(sets[n]), group[n]) for n in texts}
+
+
+def test_groups_of_similar_texts(documents, texts):
     got = {row.doc: (row.n_shingles, row.component) for row in near_duplicates.similar_groups(documents, "doc_id").collect()}
-    assert got == {n: (len(sets[n]), group[n]) for n in texts}
+    assert got == _groups(texts)
+
+
+def test_groups_of_texts_around_common_passages(spark):
+    """Made-up texts that hold much of one of two passages, so that many pairs lie close to the threshold."""
+    draw = random.Random(11)
+    passages = [_words(draw, 60), _words(draw, 45)]
+    texts = {}
+    for n in range(160):
+        passage = passages[n % 2][draw.randrange(12) :]
+        texts[n] = " ".join([*_words(draw, draw.randrange(14)), *passage, *_words(draw, draw.randrange(14))])
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {row.doc: (row.n_shingles, row.component) for row in near_duplicates.similar_groups(rows, "doc_id").collect()}
+    expected = _groups(texts)
+    assert 10 < len({component for _, component in expected.values()}) < 150
+    assert got == expected
 
 
 def test_passages_of_earlier_texts_are_cut(documents, texts):
