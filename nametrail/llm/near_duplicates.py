@@ -119,8 +119,9 @@ def _open_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
     Two alike sets share at least ``2 p / (1 + p)`` of the smaller and ``p`` of
     the larger one.  With the shingles of each set ranked from the most frequent
     one, the rarest shared shingle therefore ranks at least that far down in
-    both.  Only those ranks are joined, so a passage common to many texts
-    brings together just those that consist of little else.
+    both.  Only those ranks are joined, and only where neither rank is below the
+    number of shingles that two sets of these sizes must share.  A passage common
+    to many texts thus brings together just those it makes alike.
     """
     left_open = sets.join(labelled.select("doc", "component").distinct(), "doc").select("doc", "component", "shingles")
     schema = "doc long not null, component long not null, size long not null, key long not null"
@@ -130,12 +131,12 @@ def _open_pairs(labelled: DataFrame, sets: DataFrame) -> DataFrame:
     ranked = keys.join(shared.hint("shuffle_hash"), "key").withColumn("rank", rank)
     ranked = materialize(ranked.where(100 * F.col("rank") >= PERCENT * F.col("size")).drop("texts"), "rare-shingles")
     small = ranked.where((100 + PERCENT) * F.col("rank") >= 2 * PERCENT * F.col("size"))
-    small = small.select("key", F.col("doc").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"))
-    large = ranked.select("key", F.col("doc").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"))
+    small = small.select("key", F.col("doc").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"), F.col("rank").alias("rank_a"))
+    large = ranked.select("key", F.col("doc").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"), F.col("rank").alias("rank_b"))
     fits = (
         (F.col("of_a") != F.col("of_b"))
         & (F.struct("size_a", "a") < F.struct("size_b", "b"))
-        & (100 * F.col("size_a") >= PERCENT * F.col("size_b"))
+        & ((100 + PERCENT) * F.least("rank_a", "rank_b") >= PERCENT * (F.col("size_a") + F.col("size_b")))
     )
     return small.join(large, (small["key"] == large["key"]) & fits).select("a", "b").distinct()
 

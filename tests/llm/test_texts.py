@@ -46,16 +46,21 @@ def _shingles(text):
     return {tuple(words[n : n + 5]) for n in range(max(1, len(words) - 4))} if words else set()
 
 
+def _links(sets):
+    """Pairs of alike texts, by comparing all pairs."""
+    return {
+        (a, b)
+        for a in sets
+        for b in sets
+        if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    }
+
+
 def _groups(texts):
-    """Set size and group of every text, by comparing all pairs."""
+    """Set size and group of every text."""
     sets = {n: _shingles(text) for n, text in texts.items()}
     group = {n: n for n in texts}
-    links = [
-        (a, b)
-        for a in texts
-        for b in texts
-        if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
-    ]
+    links = _links(sets)
     for _ in texts:
         for a, b in links:
             group[a] = group[b] = min(group[a], group[b])
@@ -80,6 +85,11 @@ def test_groups_of_texts_around_common_passages(spark):
     expected = _groups(texts)
     assert 10 < len({component for _, component in expected.values()}) < 150
     assert got == expected
+    # The last step alone must find every link too.
+    sets = rows.select(F.col("doc_id").alias("doc"), "text").mapInArrow(near_duplicates._sets, near_duplicates.SETS)
+    pairs = near_duplicates._open_pairs(sets.select("doc", F.col("doc").alias("component")), sets)
+    found = {tuple(sorted(row)) for row in near_duplicates._linked(pairs, sets).collect()}
+    assert found == _links({n: _shingles(text) for n, text in texts.items()})
 
 
 def test_passages_of_earlier_texts_are_cut(documents, texts):
