@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nametrail.operators.asof import asof_join
 from nametrail.operators.names import with_label_text
+from nametrail.session import checkpoint_root
 
 # largest epoch second that Spark's timestamp range can hold (9999-12-31 23:59:59)
 MAX_EPOCH_SECOND = 253_402_300_799
@@ -40,9 +41,10 @@ def registration_events_timeline(
 
     Each row takes the latest non-null label of its label hash (by event
     time, then log index): a migration's label is its dictionary text, the
-    others use the decoded name.  The latest label is found with a grouped
-    ``max_by`` (combined map-side, so a much-renewed name stays cheap) and
-    joined back.
+    others use the decoded name.  The decoded events are written to the
+    checkpoint folder, as they are read twice: to find the latest label of each
+    label hash (combined map-side, so a much-renewed name stays cheap) and to
+    take it.  The dictionary is joined once per label hash.
     """
     common = ["label_hash", "block_timestamp", "transaction_hash", "log_index", "expires"]
     reg = registered.select(
@@ -61,21 +63,30 @@ def registration_events_timeline(
         F.col("cost").alias("base_cost"),
         F.lit(0.0).alias("premium"),
     )
-    mig = with_label_text(migrated, label_dict).select(
+    mig = migrated.select(
         *common,
-        F.col("label").alias("own_label"),
+        F.lit(None).cast("string").alias("own_label"),
         F.lit("migrated").alias("event"),
         F.lit(0.0).alias("cost"),
         F.lit(None).cast("double").alias("base_cost"),
         F.lit(None).cast("double").alias("premium"),
     )
-    events = reg.unionByName(ren).unionByName(mig).withColumnRenamed("label_hash", "labelhash")
-    latest_label = (
-        events.where(F.col("own_label").isNotNull())
-        .groupBy("labelhash")
-        .agg(F.max_by("own_label", F.struct("block_timestamp", "log_index")).alias("label"))
-        .withColumnRenamed("labelhash", "of_labelhash")
+    events = reg.unionByName(ren).unionByName(mig)
+    checkpoint_root(events.sparkSession)
+    events = events.checkpoint(eager=True)
+    when = F.struct("block_timestamp", "log_index")
+    named = F.when(F.col("own_label").isNotNull(), when)
+    of_hash = events.groupBy("label_hash").agg(
+        F.max_by("own_label", named).alias("own_label"),
+        F.max(named).alias("named_at"),
+        F.max(F.when(F.col("event") == "migrated", when)).alias("migrated_at"),
     )
+    later = F.col("named_at").isNull() | (F.col("migrated_at") > F.col("named_at"))
+    from_dictionary = F.when(F.col("migrated_at").isNotNull() & later, F.col("label"))
+    latest_label = with_label_text(of_hash, label_dict).select(
+        F.col("label_hash").alias("of_labelhash"), F.coalesce(from_dictionary, "own_label").alias("label")
+    )
+    events = events.withColumnRenamed("label_hash", "labelhash")
     return events.join(latest_label, F.col("labelhash").eqNullSafe(F.col("of_labelhash")), "left").select(
         "labelhash",
         "label",
@@ -168,16 +179,14 @@ def active_names(periods: DataFrame, as_of: dt.datetime, grace_days: int = GRACE
     Active means the latest end time plus the grace period is strictly after
     ``as_of``.
     """
-    latest = periods.groupBy("labelhash").agg(F.max("end_time").alias("max_end_time"))
+    name = F.when(F.col("label") != "", F.concat(F.col("label"), F.lit(".eth")))
+    latest = periods.groupBy("labelhash").agg(
+        F.max("end_time").alias("max_end_time"), F.collect_set(name).alias("names")
+    )
     active = latest.where(
         F.col("max_end_time") + F.expr(f"INTERVAL {int(grace_days)} DAYS") > F.lit(as_of)
     )
-    names = (
-        periods.where(F.col("label").isNotNull() & (F.col("label") != ""))
-        .select("labelhash", F.concat(F.col("label"), F.lit(".eth")).alias("name"))
-        .distinct()
-    )
-    return active.join(names, "labelhash", "left").select("labelhash", "name", "max_end_time")
+    return active.select("labelhash", F.explode_outer("names").alias("name"), "max_end_time")
 
 
 def with_daily_price(timeline: DataFrame, daily_prices: DataFrame) -> DataFrame:

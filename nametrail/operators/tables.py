@@ -91,18 +91,16 @@ def build_resolvers(
     coin_addresses: DataFrame,
     contenthashes: DataFrame,
     reverse_names: DataFrame,
-    pubkeys: DataFrame,
-    abis: DataFrame,
-    interfaces: DataFrame,
 ) -> DataFrame:
     """Per (resolver, node): address, texts, coin addresses, content hash and reverse name.
 
     Lists default to ``[]``, text lists to ``''`` and the coin JSON to
     ``'{}'``.  Rows with no address, text, coin, content hash or reverse
-    name are dropped, so pubkey, ABI or interface records alone do not make
-    a row.
+    name are dropped; pubkey, ABI and interface records alone make no row.
+    Content hashes are rendered on their own rows, before the grouping.
     """
     keys = ["address", "node"]
+    raw = F.col("raw_contenthash")
     spine = _spine(
         [
             (eth_addresses, keys, {"addr": F.col("addr")}),
@@ -115,12 +113,14 @@ def build_resolvers(
             (
                 contenthashes,
                 keys,
-                {"contenthash": F.col("content_hash"), "raw_contenthash": F.col("raw_contenthash")},
+                {
+                    "contenthash": F.col("content_hash"),
+                    "raw_contenthash": raw,
+                    "decoded_contenthash": F.when(raw.isNotNull(), contenthash.decode_contenthash(raw)),
+                    "content_type": F.when(raw.isNotNull(), contenthash.content_type(contenthash.codec(raw))),
+                },
             ),
             (reverse_names, keys, {"reverseName": F.col("name")}),
-            (pubkeys, keys, {}),
-            (abis, keys, {}),
-            (interfaces, keys, {}),
         ],
         keys,
     )
@@ -131,12 +131,7 @@ def build_resolvers(
         | F.col("contenthash").isNotNull()
         | F.col("reverseName").isNotNull()
     )
-    rows = spine.where(has_data)
-    classified = classify_contenthashes(rows.select("raw_contenthash")).withColumn(
-        "decoded_contenthash", contenthash.decode_contenthash(F.col("raw_contenthash"))
-    )
-    joined = rows.join(classified, "raw_contenthash", "left")
-    return joined.select(
+    return spine.where(has_data).select(
         "address",
         "node",
         "addr",

@@ -78,9 +78,6 @@ class Production:
             self.coin_addresses,
             state.current_contenthashes(self.d.latest_input(decode.contenthash_changed)),
             self.reverse_names,
-            state.current_pubkeys(self.d.latest_input(decode.pubkey_changed)),
-            state.current_abis(self.d.latest_input(decode.abi_changed)),
-            state.current_interfaces(self.d.latest_input(decode.interface_changed)),
         )
 
     @cached_property
@@ -121,7 +118,7 @@ class Production:
         return registrations.registration_periods(self.priced)
 
     def active_names(self, as_of: dt.datetime = AS_OF) -> DataFrame:
-        return registrations.active_names(self.periods, as_of)
+        return registrations.active_names(self.timeline, as_of)
 
 
 # hashing and dictionary jobs ------------------------------------------------------
@@ -250,7 +247,7 @@ def registrations_with_daily_price(spark, base_dir):
 
 def periods_with_transactions(spark, base_dir):
     p = Production(spark, base_dir)
-    return registrations.with_transactions(p.periods, p.src.transactions)
+    return registrations.with_transactions(p.timeline, p.src.transactions)
 
 
 
@@ -345,9 +342,9 @@ def wrapped_name_state(spark, base_dir):
 
 def name_lifecycle(spark, base_dir):
     """Registration history and status of every .eth label hash at the reporting time."""
-    return registrations.name_lifecycle(Production(spark, base_dir).periods, AS_OF)
+    return registrations.name_lifecycle(Production(spark, base_dir).timeline, AS_OF)
 
 
 def name_lapses(spark, base_dir):
     """Registrations of .eth names that had lapsed past their grace period."""
-    return registrations.name_lapses(Production(spark, base_dir).periods)
+    return registrations.name_lapses(Production(spark, base_dir).timeline)

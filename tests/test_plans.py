@@ -72,3 +72,14 @@ def test_reverse_records_hash_in_batches(spark):
     reverse = state.current_reverse_names(decode.name_changed(logs, cat), calls)
     plan = _plan(tables.build_reverse_records(eth, reverse))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_resolvers_read_the_logs_once_per_kind_of_record(spark, sf001):
+    plan = _plan(production.Production(spark, sf001).resolvers)
+    assert plan.count("chain_logs.parquet") <= 5, plan
+
+
+def test_active_names_need_no_prices(spark, sf001):
+    p = production.Production(spark, sf001)
+    p.active_names()
+    assert "ticks" not in vars(p) and "priced" not in vars(p)
