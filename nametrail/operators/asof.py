@@ -64,17 +64,14 @@ def asof_join(
             F.greatest(F.lit(1), F.ceil(F.col("_events") / F.lit(rows_per_shard))).cast("int").alias("_shards"),
         )
     )
-    # one row per bucket that holds events: bounded by the covered time span
-    plan = F.broadcast(buckets)
-
-    ev_side = ev.join(plan, "_bucket").select(
+    ev_side = ev.join(buckets, "_bucket").select(
         "*",
         F.pmod(F.xxhash64(*[F.col(k) for k in event_keys]), F.col("_shards")).cast("int").alias("_shard"),
         F.col(event_time).alias("_time"),
         F.lit(1).alias("_is_event"),
         F.lit(None).cast(tk.schema["_tick"].dataType).alias("_tick"),
     )
-    tk_side = tk.join(plan.select("_bucket", "_shards"), "_bucket").select(
+    tk_side = tk.join(buckets.select("_bucket", "_shards"), "_bucket").select(
         "_bucket",
         F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard"),
         F.col("_tick._k0").alias("_time"),

@@ -277,8 +277,8 @@ def coin_addresses_per_record(address_changed: DataFrame) -> DataFrame:
 def current_names_by_node(new_owner_children: DataFrame, label_dict: DataFrame) -> DataFrame:
     """Every NewOwner row at its child node's latest block time, ties kept."""
     rows = new_owner_children.where(F.col("node").isNotNull())
-    latest = F.max("block_timestamp").over(Window.partitionBy("node"))
-    top = rows.withColumn("_latest", latest).where(F.col("block_timestamp") == F.col("_latest"))
+    latest_first = Window.partitionBy("node").orderBy(F.desc("block_timestamp"))
+    top = rows.withColumn("_rank", F.rank().over(latest_first)).where("_rank = 1")
     labelled = with_label_text(top, label_dict)
     return labelled.select(
         "node",
