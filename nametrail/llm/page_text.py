@@ -53,30 +53,45 @@ BLOCKS = frozenset(
 #: Start tags that end an open element of the same kind.
 ENDS = {name: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) for name in group}
 FURNITURE_TAGS = frozenset("nav header footer aside form button select dialog menu head".split())
+_WORD = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe"
+    r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widgets?|header|masthead|footer|comments?|commentlist|respond|replies|disqus"
+    r"|share|sharing|social|related|recommended|complementary|contentinfo|search)"
+)
+#: Whole names only: ``site-footer`` is a footer, but ``has-sidebar`` tells of a page that has one.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe"
-    r"|nav\w*|menu|breadcrumbs?|sidebar|widget|header|masthead|footer|comments?|commentlist|respond|replies|disqus"
-    r"|share|sharing|social|related|recommended|complementary|contentinfo|search)(?:$|[\s_-])",
+    rf"(?:^|\s)(?:(?:site|page|main|top|bottom|primary|secondary|global)[_-]+)?{_WORD}"
+    rf"(?:[_-]+(?:{_WORD}|area|bar|block|box|buttons?|container|form|icons?|items?|links?|list|posts?|section|signup|wrap|wrapper))*(?:$|\s)",
     re.I,
 )
+#: Articles that are single comments on another.
+COMMENT = re.compile(r"(?:^|\s)comment(?:-body)?(?:$|\s)", re.I)
 ARTICLE = re.compile(r"(?:^|\s)(?:main|article|article-body|post-content|entry-content)(?:$|\s)", re.I)
 
 
 class Node:
     """An element: tag, marks (class, id and role) and its texts and elements in order."""
 
-    __slots__ = ("tag", "marks", "parts", "parent")
+    __slots__ = ("tag", "marks", "parts", "parent", "article", "around")
 
     def __init__(self, tag: str, marks: str = "", parent: Node | None = None):
         self.tag, self.marks, self.parts, self.parent = tag, marks, [], parent
+        self.article = tag == "main" or (tag == "article" and not COMMENT.search(marks)) or bool(marks and ARTICLE.search(marks))
+        #: Whether an article lies inside.
+        self.around = False
+        if self.article:
+            while parent is not None and not parent.around:
+                parent.around = True
+                parent = parent.parent
 
     @property
     def furniture(self) -> bool:
-        return self.tag in FURNITURE_TAGS or bool(self.marks and FURNITURE.search(self.marks))
-
-    @property
-    def article(self) -> bool:
-        return self.tag in ("article", "main") or bool(self.marks and ARTICLE.search(self.marks))
+        """Whether tag or marks tell that this is not text; marks never hide an article or what is around it."""
+        if self.tag in FURNITURE_TAGS:
+            return True
+        if not self.marks or self.article or self.around or self.tag in ("html", "body", "article"):
+            return False
+        return bool(FURNITURE.search(self.marks))
 
 
 def parse(page: str) -> Node:

@@ -32,6 +32,19 @@ def test_main_text_of_marked_and_unmarked_articles(spark):
     assert got == {1: "A & B\nxy z\nq r", 2: "", 3: ""} | {n: f"Story {n}" for n in range(10, 18)}
 
 
+def test_marks_that_only_mention_furniture_hide_no_article(spark):
+    pages = [
+        "<body class='has-sidebar'><article><p>text</p></article></body>",
+        "<div class='content-with-sidebar'><article><p>text</p></article></div>",
+        "<article class='post has-comments'><p>text</p></article>",
+        "<div class='sidebar'><div id='main' class='search'><p>text</p></div></div>",
+        "<body class='search'><div class='no-comments'><p>text</p></div><div class='site-footer'>no</div></body>",
+        "<main><p>text</p><div class='comments-area'><article class='comment'>no</article></div></main>",
+    ]
+    frame = spark.createDataFrame([(n, f"http://h{n}/", page) for n, page in enumerate(pages)], "page_id long, url string, html string")
+    assert {row.page_id: row.text for row in page_text.extracted(frame).collect()} == dict.fromkeys(range(len(pages)), "text")
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(5, "http://a/é", "<p>é</p>"), (2, "u\r\nx", "<p>é</p>"), (3, None, None), (4, "v", ""), (9, "w", "z" * 100_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
