@@ -1,16 +1,16 @@
 """Main text of web pages, by wrappers induced from the pages of each host.
 
 Pages of one host are made from one template.  Their element trees are aligned
-by simple tree matching: two nodes match when they have the same name, and
-their children are paired in order so that most nodes match.  Nodes whose text
-is the same on all pages are template; the others are slots.  Each task folds
-its pages into one wrapper per host and Spark merges those, so a host of any
-size costs a task no more than one wrapper.
+by simple tree matching: blocks match when they have the same tag, and the
+blocks inside them are paired in order so that most match, equal texts first.
+A text that stands in the same place on nearly all pages is template, inside an
+article as well; what the pages fill in differently are the slots.  Each
+task folds its pages into one wrapper per host and Spark merges those, so a
+host of any size costs a task no more than one wrapper.
 
-A page's text is taken from its slots, without those that their tag, role,
-class or id marks as menu, header, footer, sidebar, notice, advert, form or
-comments.  Where a page marks its article, only that counts, and paragraphs
-inside it are never taken for template: articles may share them.
+A page's text is taken from its slots: those of its article where it marks one,
+and without those that their tag, role, class or id marks as menu, header,
+footer, sidebar, notice, advert, form or comments.
 
 Text comes in blocks joined by a newline, with character references decoded
 and white space within a block turned into one space.  A null or empty page
@@ -23,6 +23,7 @@ import html
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from functools import lru_cache
 from zlib import crc32
 
@@ -34,10 +35,14 @@ from pyspark.sql import functions as F
 from nametrail.llm.storage import materialize
 from nametrail.llm.textbuffers import slabs
 
-#: Pages a text must be the same on to be template.
+#: Different pages a host must have before any text counts as template.
 TEMPLATE_PAGES = 4
-#: Levels of the tree that wrappers describe.
-LEVELS = 8
+#: Share of a host's pages that must hold a text for it to be template.
+TEMPLATE_SHARE = 0.8
+#: Levels of blocks that are compared.
+LEVELS = 100
+#: Blocks of longer lists are paired piece by piece.
+PIECE = 500
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
@@ -68,11 +73,10 @@ FURNITURE = re.compile(
 COMMENT = re.compile(r"(?:^|\s)comment(?:-body)?(?:$|\s)", re.I)
 ARTICLE = re.compile(r"(?:^|\s)(?:main|article|article-body|post-content|entry-content)(?:$|\s)", re.I)
 
-
 class Node:
     """An element: tag, marks (class, id and role) and its texts and elements in order."""
 
-    __slots__ = ("tag", "marks", "parts", "parent", "article", "around")
+    __slots__ = ("tag", "marks", "parts", "parent", "article", "around", "inner")
 
     def __init__(self, tag: str, marks: str = "", parent: Node | None = None):
         self.tag, self.marks, self.parts, self.parent = tag, marks, [], parent
@@ -136,7 +140,7 @@ def _closed(node: Node, tags: Iterable[str], within: Iterable[str]) -> Node:
 
 
 def blocks(nodes: list[Node], dropped: set[int]) -> list[str]:
-    """The texts of the blocks under ``nodes``, without furniture and ``dropped`` nodes."""
+    """The texts of the blocks under ``nodes``, without furniture and what stands directly in ``dropped`` nodes."""
     out, words, stack = [], [], list(reversed(nodes))
     while stack:
         part = stack.pop()
@@ -147,10 +151,10 @@ def blocks(nodes: list[Node], dropped: set[int]) -> list[str]:
             words = []
         elif part.tag == "br":
             words.append(" ")
-        elif not part.furniture and id(part) not in dropped:
+        elif not part.furniture:
             if part.tag in BLOCKS:
                 stack.append(None)
-            stack.extend(reversed(part.parts))
+            stack.extend(x for x in reversed(part.parts) if id(part) not in dropped or isinstance(x, Node))
             if part.tag in BLOCKS:
                 stack.append(None)
     out.append("".join(words))
@@ -170,73 +174,137 @@ def articles(root: Node) -> list[Node]:
     return found
 
 
+def own_parts(node: Node) -> tuple[str, list[Node], list[Node]]:
+    """The text directly in a block, the elements that hold it, and the blocks inside; without furniture."""
+    texts, holders, inner, stack = [], [node], [], list(reversed(node.parts))
+    while stack:
+        part = stack.pop()
+        if isinstance(part, str):
+            texts.append(part)
+        elif part.tag == "br":
+            texts.append(" ")
+        elif not part.furniture:
+            if part.tag in BLOCKS:
+                inner.append(part)
+            else:
+                holders.append(part)
+                stack.extend(reversed(part.parts))
+    return " ".join("".join(texts).split()), holders, inner
+
+
 def outline(node: Node, levels: int = LEVELS) -> tuple:
-    """A node as wrappers see it: name, checksum of its text, pages, and the outlines of its children."""
-    name = f"{node.tag} {node.marks}".strip()
-    if node.furniture or node.article or not levels:
-        return (name, None, 1, ())
-    children = tuple(outline(part, levels - 1) for part in node.parts if isinstance(part, Node) and part.tag in BLOCKS)
-    return (name, crc32("\n".join(blocks([node], set())).encode()), 1, children)
-
-
-@lru_cache(maxsize=1 << 14)
-def paired(left: tuple, right: tuple) -> tuple[int, tuple]:
-    """Simple tree matching of two lists of outlines: how many nodes match, and the pairs of children."""
-    best = [[(0, ())] * (len(right) + 1)]
-    for n, a in enumerate(left):
-        row = [(0, ())]
-        for m, b in enumerate(right):
-            score = max(best[n][m + 1], row[m], key=lambda x: x[0])
-            if a[0] == b[0]:
-                both = best[n][m][0] + 1 + paired(a[3], b[3])[0]
-                if both > score[0]:
-                    score = (both, (best[n][m][1], (n, m)))
-            row.append(score)
-        best.append(row)
-    score, chain = best[-1][-1]
-    pairs = []
-    while chain:
-        chain, pair = chain
-        pairs.append(pair)
-    return score, tuple(reversed(pairs))
-
-
-def merged(a: tuple, b: tuple) -> tuple:
-    """The wrapper of the pages of both: text that differs is a slot, nodes of one side stay."""
-    pairs = dict(paired(a[3], b[3])[1])
+    """A block as wrappers see it: tag, checksum of its own text, pages with that text, and the blocks inside."""
+    text, _, inner = own_parts(node)
+    node.inner = inner if levels else []
+    children = tuple(outline(part, levels - 1) for part in node.inner)
+    return (node.tag, crc32(text.encode("utf-8", "replace")) if text else None, int(bool(text)), children)
+
+
+def aligned(left: tuple, right: tuple) -> tuple[int, list]:
+    """Simple tree matching of two lists of blocks: the score, and the pairs with the pairs inside them."""
+    pairs, total = [], 0
+    start, stop = 0, 0
+    shortest = min(len(left), len(right))
+    while start < shortest and _same_leaf(left[start], right[start]):
+        pairs.append((start, start, []))
+        start += 1
+    while stop < shortest - start and _same_leaf(left[-1 - stop], right[-1 - stop]):
+        stop += 1
+        pairs.append((len(left) - stop, len(right) - stop, []))
+    total = 8 * len(pairs)
+    for at in range(start, shortest - stop, PIECE):
+        last = at + PIECE >= shortest - stop
+        a = left[at : len(left) - stop if last and len(left) - at < 2 * PIECE else at + PIECE]
+        b = right[at : len(right) - stop if last and len(right) - at < 2 * PIECE else at + PIECE]
+        score, found = _best_pairs(a, b)
+        total += score
+        pairs.extend((at + n, at + m, inner) for n, m, inner in found)
+    return total, sorted(pairs, key=lambda pair: pair[0])
+
+
+def _same_leaf(a: tuple, b: tuple) -> bool:
+    return a[1] is not None and a[1] == b[1] and a[0] == b[0] and not a[3] and not b[3]
+
+
+def _best_pairs(left: tuple, right: tuple) -> tuple[int, list]:
+    """The pairs in order with the highest score; an equal text outweighs equal tags."""
+    rows, inside = [[0] * (len(right) + 1)], {}
+    for n, (tag, text, _, children) in enumerate(left):
+        above, row, best = rows[-1], [0], 0
+        for m, other in enumerate(right):
+            if above[m + 1] > best:
+                best = above[m + 1]
+            if tag == other[0]:
+                score = above[m] + (8 if text is not None and text == other[1] else 1)
+                if children and other[3]:
+                    inside[n, m] = inner = aligned(children, other[3])
+                    score += inner[0]
+                if score > best:
+                    best = score
+            row.append(best)
+        rows.append(row)
+    pairs, n, m = [], len(left), len(right)
+    while n and m:
+        if rows[n][m] == rows[n - 1][m]:
+            n -= 1
+        elif rows[n][m] == rows[n][m - 1]:
+            m -= 1
+        else:
+            n, m = n - 1, m - 1
+            pairs.append((n, m, inside.get((n, m), (0, []))[1]))
+    return rows[-1][-1], pairs[::-1]
+
+
+def merged(a: tuple, b: tuple, pairs: list | None = None) -> tuple:
+    """The wrapper of the pages of both.
+
+    Different texts in one place cancel each other page by page, so what is left
+    is the text of most pages, with a count too low by at most the pages without it.
+    """
+    inner = {n: (m, found) for n, m, found in (aligned(a[3], b[3])[1] if pairs is None else pairs)}
     children, at = [], 0
     for n, child in enumerate(a[3]):
-        if n in pairs:
-            children.extend(b[3][at : pairs[n]])
-            at = pairs[n] + 1
-            children.append(merged(child, b[3][pairs[n]]))
-        else:
-            children.append(child)
-    return (a[0], a[1] if a[1] == b[1] else None, a[2] + b[2], (*children, *b[3][at:]))
-
-
-def template_nodes(node: Node, wrapper: tuple, levels: int = LEVELS) -> set[int]:
-    """Nodes of a page whose text the wrapper has on all pages."""
-    if not levels or node.furniture or node.article:
-        return set()
-    children = [part for part in node.parts if isinstance(part, Node) and part.tag in BLOCKS]
-    dropped = set()
-    for n, m in paired(tuple(outline(child, levels - 1) for child in children), wrapper[3])[1]:
-        same = wrapper[3][m]
-        if same[1] is not None and same[2] >= TEMPLATE_PAGES:
-            dropped.add(id(children[n]))
-        else:
-            dropped |= template_nodes(children[n], same, levels - 1)
+        if n in inner:
+            m, found = inner[n]
+            children.extend(b[3][at:m])
+            at = m + 1
+            child = merged(child, b[3][m], found)
+            if not child[2] and not child[3]:
+                continue
+        children.append(child)
+    text, same = max((a[1:3], b[1:3]), key=lambda x: x[1])
+    same = a[2] + b[2] if a[1] == b[1] else same - min(a[2], b[2])
+    return (a[0], text if same else None, same, (*children, *b[3][at:]))
+
+
+def fixed(wrapper: tuple, least: float) -> tuple:
+    """The wrapper with only the texts that at least ``least`` pages hold, and the blocks around them."""
+    tag, text, same, children = wrapper
+    kept = tuple(child for part in children if (child := fixed(part, least))[2] or child[3])
+    return (tag, text, same, kept) if same >= least else (tag, None, 0, kept)
+
+
+def template_nodes(root: Node, wrapper: tuple) -> set[int]:
+    """Elements of a page whose own text is in the wrapper."""
+    seen, dropped = outline(root), set()
+    stack = [(root, seen, wrapper, aligned(seen[3], wrapper[3])[1])]
+    while stack:
+        node, mine, known, pairs = stack.pop()
+        if mine[1] is not None and mine[1] == known[1]:
+            dropped.update(map(id, own_parts(node)[1]))
+        stack.extend((node.inner[n], mine[3][n], known[3][m], inner) for n, m, inner in pairs)
     return dropped
 
 
 def main_text(page: str, wrapper: tuple | None) -> str:
     root = parse(page)
-    if found := articles(root):
-        return "\n".join(blocks(found, set()))
+    found = articles(root) or [root]
+    whole = blocks(found, set())
+    if not wrapper or not (wrapper[2] or wrapper[3]):
+        return "\n".join(whole)
+    slots = blocks(found, template_nodes(root, wrapper))
     # On a page that is all template nothing tells the text from the rest, so all of it stays.
-    dropped = template_nodes(root, wrapper) if wrapper else set()
-    return "\n".join(blocks([root], dropped) or blocks([root], set()))
+    return "\n".join(slots or whole)
 
 
 def _frozen(value):
@@ -246,23 +314,31 @@ def _frozen(value):
 def wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and its ``wrapper`` (JSON) from all ``pages`` (host, html)."""
 
-    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, tuple] = {}
+    def outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "html"):
-            for host, page in zip(slab.column("host").to_pylist(), slab.column("html").to_pylist(), strict=True):
-                seen = outline(parse(page or ""))
-                found[host] = merged(found[host], seen) if host in found else seen
-        yield pa.record_batch([pa.array(list(found), pa.string()), pa.array(map(json.dumps, found.values()), pa.string())], ["host", "wrapper"])
+            seen = [json.dumps(outline(parse(page or "")), separators=(",", ":")) for page in slab.column("html").to_pylist()]
+            yield pa.record_batch([slab.column("host"), pa.array(seen, pa.string())], ["host", "outline"])
+
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        for host, group in groupby(rows, key=lambda row: row[0]):
+            whole, n = None, 0
+            for n, (_, seen) in enumerate(group, start=1):
+                part = _frozen(json.loads(seen))
+                whole = part if whole is None else merged(whole, part)
+            yield pa.record_batch([pa.array([host]), pa.array([n], pa.int64()), pa.array([json.dumps(whole)])], ["host", "pages", "wrapper"])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        whole = None
-        for wrapper in rows["wrapper"]:
+        whole, n = None, int(rows["pages"].sum())
+        for wrapper in sorted(rows["wrapper"]):
             part = _frozen(json.loads(wrapper))
             whole = part if whole is None else merged(whole, part)
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(whole)]})
+        least = max(TEMPLATE_SHARE * n, TEMPLATE_PAGES)
+        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(fixed(whole, least))]})
 
-    schema = "host string, wrapper string"
-    return pages.select("host", "html").mapInArrow(fold, schema).groupBy("host").applyInPandas(merge, schema)
+    different = pages.select("host", "html").mapInArrow(outlines, "host string, outline string")
+    folded = different.repartition("host", "outline").sortWithinPartitions("host", "outline").mapInArrow(fold, "host string, pages long, wrapper string")
+    return folded.groupBy("host").applyInPandas(merge, "host string, wrapper string")
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -32,6 +32,19 @@ def test_main_text_of_marked_and_unmarked_articles(spark):
     assert got == {1: "A & B\nxy z\nq r", 2: "", 3: ""} | {n: f"Story {n}" for n in range(10, 18)}
 
 
+def _texts(spark, pages):
+    frame = spark.createDataFrame([(n, "http://a/", page) for n, page in enumerate(pages)], "page_id long, url string, html string")
+    return [row.text for row in page_text.extracted(frame).orderBy("page_id").collect()]
+
+
+def test_constant_lines_inside_articles_are_template(spark):
+    """Made-up pages whose articles all hold one line between paragraphs, at changing places."""
+    line = "<p>Read more stories like this one every week.</p>"
+    told = [[f"Part {k} of story {n}" for k in range(1 + n % 4)] for n in range(12)]
+    pages = [f"<article id='post-{n}'><p>{'</p><p>'.join(t)}</p>{line}<p>End {n}</p></article>" for n, t in enumerate(told)]
+    assert _texts(spark, pages) == ["\n".join([*t, f"End {n}"]) for n, t in enumerate(told)]
+
+
 def test_marks_that_only_mention_furniture_hide_no_article(spark):
     pages = [
         "<body class='has-sidebar'><article><p>text</p></article></body>",
