@@ -4,13 +4,15 @@ Pages of one host are made from one template.  Their element trees are aligned
 by simple tree matching: blocks match when they have the same tag, and the
 blocks inside them are paired in order so that most match, equal texts first.
 A text that stands in the same place on nearly all pages is template, inside an
-article as well; what the pages fill in differently are the slots.  Each
+article as well; what the pages fill in differently are the slots.  Pages with
+the same texts count once, so copies of a page do not make it a template.  Each
 task folds its pages into one wrapper per host and Spark merges those, so a
 host of any size costs a task no more than one wrapper.
 
 A page's text is taken from its slots: those of its article where it marks one,
 and without those that their tag, role, class or id marks as menu, header,
-footer, sidebar, notice, advert, form or comments.
+footer, sidebar, notice, advert, form or comments.  Where hardly more than a
+date differs, the host holds versions of one page, and all of its text stays.
 
 Text comes in blocks joined by a newline, with character references decoded
 and white space within a block turned into one space.  A null or empty page
@@ -72,6 +74,9 @@ FURNITURE = re.compile(
 #: Articles that are single comments on another.
 COMMENT = re.compile(r"(?:^|\s)comment(?:-body)?(?:$|\s)", re.I)
 ARTICLE = re.compile(r"(?:^|\s)(?:main|article|article-body|post-content|entry-content)(?:$|\s)", re.I)
+#: A short block with a year, a date in digits or a time.
+DATED = re.compile(r"(?=.{1,40}\Z).*(?:\b(?:19|20)\d\d\b|\d[:/.-]\d)", re.S)
+
 
 class Node:
     """An element: tag, marks (class, id and role) and its texts and elements in order."""
@@ -303,8 +308,9 @@ def main_text(page: str, wrapper: tuple | None) -> str:
     if not wrapper or not (wrapper[2] or wrapper[3]):
         return "\n".join(whole)
     slots = blocks(found, template_nodes(root, wrapper))
-    # On a page that is all template nothing tells the text from the rest, so all of it stays.
-    return "\n".join(slots or whole)
+    # Versions of one page: nothing tells its text from the template.
+    told = sum(len(text) for text in slots if not DATED.match(text))
+    return "\n".join(whole if 50 * told < sum(map(len, whole)) else slots)
 
 
 def _frozen(value):
@@ -336,8 +342,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
         least = max(TEMPLATE_SHARE * n, TEMPLATE_PAGES)
         return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(fixed(whole, least))]})
 
-    different = pages.select("host", "html").mapInArrow(outlines, "host string, outline string")
-    folded = different.repartition("host", "outline").sortWithinPartitions("host", "outline").mapInArrow(fold, "host string, pages long, wrapper string")
+    different = pages.select("host", "html").mapInArrow(outlines, "host string, outline string").distinct()
+    folded = different.sortWithinPartitions("host", "outline").mapInArrow(fold, "host string, pages long, wrapper string")
     return folded.groupBy("host").applyInPandas(merge, "host string, wrapper string")
 
 

@@ -58,6 +58,16 @@ def test_marks_that_only_mention_furniture_hide_no_article(spark):
     assert {row.page_id: row.text for row in page_text.extracted(frame).collect()} == dict.fromkeys(range(len(pages)), "text")
 
 
+def test_copies_of_a_page_make_no_template(spark):
+    """Made-up pages: exact copies beside a shorter page, and versions of one page that differ in their date."""
+    short, long = ("".join(f"<p>Paragraph {name}{k}</p>" for k in range(size)) for name, size in (("a", 3), ("b", 5)))
+    assert [text.count("Paragraph") for text in _texts(spark, [short, *[long] * 4])] == [3, 5, 5, 5, 5]
+    dated = [f"<div>{n} May 2024</div>{long}" for n in range(1, 7)]
+    assert [text.count("Paragraph") for text in _texts(spark, dated)] == [5] * 6
+    mixed = [*(f"<p>Other story {n}</p>" for n in range(6)), *dated]
+    assert [text.count("Paragraph") for text in _texts(spark, mixed)] == [0] * 6 + [5] * 6
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(5, "http://a/é", "<p>é</p>"), (2, "u\r\nx", "<p>é</p>"), (3, None, None), (4, "v", ""), (9, "w", "z" * 100_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
