@@ -1,84 +1,82 @@
 """Interleaves sources so that every stretch of the mixture holds the target weights.
 
-Each source is cut into blocks.  With weight ``w`` its n-th block (from 0) is
-released at slot ``floor(n / w)`` and due at slot ``ceil((n + 1) / w)``.  Taking
-the released block with the earliest deadline at every slot gives a Pfair
-schedule: after any number of slots each source has had its fair share to
-within one block.
+Each source is cut into blocks.  Sources are joined in pairs, the two lightest
+first, until one group holds all.  In a group of two with shares ``p`` and
+``1 - p`` the n-th block (from 0) of the lighter one stands where ``p`` times the
+length reaches ``n + 1/2``, and the other fills the gaps.  So a block finds its
+slot from its number alone, step by step through the groups around its source.
 
-Weights are rounded to whole shares of a cycle, so the schedule repeats: only
-one cycle is worked out, and a block finds its slot from its number.  Rows are
-numbered without gathering a source in one task: they are dealt into buckets,
-numbered inside each, and shifted by the sizes of the buckets before.
+A group of two is never more than half a block off, and of what a group is off
+a source takes its share only.  After any number of slots each source has had
+its fair share to within 1.7 blocks, and mostly within one; this does not grow
+with the table.  Shares are kept to one part in ``UNIT``.
+
+Rows are numbered without gathering a source in one task: they are dealt into
+buckets, numbered inside each, and shifted by the sizes of the buckets before.
 
 A source that runs out leaves its slots empty and the others keep their
 order; no row is dropped or repeated.  A null source counts as a source of its
 own.  A source without a weight, or with one that is null or not positive, gets
-the smallest share.
+the smallest weight of the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
+#: Parts that the length of a group is divided into.
+UNIT = 1 << 30
 
 
-def cycle_schedule(weights: DataFrame, shares: int = 1000) -> DataFrame:
-    """One cycle of the schedule from ``(source, weight)`` rows, one row per source.
+def group_steps(weights: DataFrame) -> DataFrame:
+    """The way from each source to the mixture, from ``(source, weight)`` rows.
 
-    Returns ``source``, its ``share`` of the cycle's blocks, the cycle ``length``
-    and ``slots``, the slot of each of its blocks.  The cycle has about
-    ``shares`` slots, and at least one per source.
+    Returns ``source`` and ``steps``, one number for each group around it from the
+    inside out: twice its share in units, negative where it is the heavier half.
     """
-    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(0.0)
-    share = lambda lane: F.greatest(F.lit(1.0), F.round(shares * lane["weight"] / F.greatest("total", F.lit(1e-300))))
-    cycle = (
-        weights.agg(F.sort_array(F.collect_list(F.struct(weight.alias("weight"), "source"))).alias("lanes"), F.sum(weight).alias("total"))
-        .withColumn("lanes", F.transform("lanes", lambda lane: F.struct(share(lane).cast("int").alias("share"), lane["source"].alias("source"))))
-        .withColumn("length", F.aggregate("lanes", F.lit(0), lambda total, lane: total + lane["share"]))
-    )
-
-    def earliest(state, slot):
-        """The lane whose next block is released by ``slot`` and due first."""
-        due = F.transform(
+    weight = F.when((F.col("weight") > 0) & ~F.isnan("weight"), F.col("weight").cast("double"))
+    least = F.greatest(F.coalesce("least", F.lit(1.0)), F.col("total") / UNIT)
+    leaf = lambda lane: F.struct(lane["source"].alias("source"), F.array().cast("array<bigint>").alias("steps"))
+    groups = weights.agg(
+        F.collect_list(F.struct(weight.alias("weight"), "source")).alias("lanes"),
+        F.min(weight).alias("least"),
+        F.coalesce(F.sum(weight), F.lit(0.0)).alias("total"),
+    ).select(
+        F.transform(
             "lanes",
-            lambda lane, n: F.when(
-                (state["done"][n] < lane["share"])
-                & (state["done"][n] * F.col("length") < (slot + 1) * lane["share"]),
-                F.struct(
-                    F.ceil((state["done"][n] + 1) * F.col("length") / lane["share"]).alias("deadline"),
-                    n.alias("lane"),
-                ),
+            lambda lane: F.struct(
+                F.greatest(F.coalesce(lane["weight"], least), F.col("total") / UNIT).alias("weight"), F.array(leaf(lane)).alias("leaves")
             ),
+        ).alias("groups")
+    )
+
+    def joined(ordered):
+        """The groups with the two lightest made one."""
+        light, heavy = ordered[0], ordered[1]
+        total = light["weight"] + heavy["weight"]
+        part = F.greatest(F.lit(1), F.round(UNIT * light["weight"] / total).cast("bigint"))
+        grown = lambda group, step: F.transform(
+            group["leaves"], lambda x: F.struct(x["source"].alias("source"), F.concat(x["steps"], F.array(step)).alias("steps"))
         )
-        return F.array_min(F.filter(due, lambda x: x.isNotNull()))["lane"]
+        both = F.concat(grown(light, 2 * part), grown(heavy, 2 * (part - UNIT)))
+        return F.concat(F.slice(ordered, 3, F.size(ordered)), F.array(F.struct(total.alias("weight"), both.alias("leaves"))))
 
-    def step(state, slot):
-        return F.transform(F.array(earliest(state, slot)), lambda lane: F.struct(
-            F.transform(state["done"], lambda done, n: done + (n == lane).cast("int")).alias("done"),
-            F.concat(state["order"], F.array(lane)).alias("order"),
-        ))[0]
+    rounds = F.slice(F.sequence(F.lit(0), F.size("groups")), 3, F.size("groups"))
+    whole = F.aggregate(rounds, F.col("groups"), lambda state, _: F.transform(F.array(F.sort_array(state)), joined)[0])
+    return groups.where(F.size("groups") > 0).select(F.explode(whole[0]["leaves"]).alias("leaf")).select("leaf.source", "leaf.steps")
 
-    start = F.struct(
-        F.transform("lanes", lambda _: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order")
-    )
-    order = F.aggregate(F.sequence(F.lit(0), F.col("length") - 1), start, step, lambda state: state["order"])
-    return (
-        cycle.where(F.size("lanes") > 0)
-        .withColumn("order", order)
-        .select("length", "order", F.posexplode("lanes").alias("lane", "of"))
-        .select(
-            "of.source",
-            "of.share",
-            "length",
-            F.filter(
-                F.transform("order", lambda lane, slot: F.when(lane == F.col("lane"), slot)),
-                lambda slot: slot.isNotNull(),
-            ).alias("slots"),
-        )
-    )
+
+def slot_of(block: Column, steps: Column) -> Column:
+    """The slot in the mixture of a source's block with this number."""
+
+    def outward(number, step):
+        odd, share = 2 * number + 1, F.abs(step)
+        rest = UNIT * (odd % share) - (step > 0).cast("bigint")
+        return UNIT * F.call_function("div", odd, share) + F.call_function("div", rest, share)
+
+    return F.aggregate(steps, block.cast("bigint"), outward)
 
 
 def mixed(rows: DataFrame, weights: DataFrame, source: str, key: str, block_rows: int = 64) -> DataFrame:
@@ -106,9 +104,8 @@ def mixed(rows: DataFrame, weights: DataFrame, source: str, key: str, block_rows
     )
     wanted = weights.select(F.col("source").alias("name"), "weight")
     lanes = sizes.select("source").distinct().join(wanted, F.col("source").eqNullSafe(F.col("name")), "left")
-    schedule = cycle_schedule(lanes.select("source", "weight")).withColumnRenamed("source", "name")
-    plan = sizes.join(schedule, F.col("source").eqNullSafe(F.col("name")))
-    cycle, turn = F.floor(F.col("block") / F.col("share")), F.col("block") % F.col("share")
+    ways = group_steps(lanes.select("source", "weight")).withColumnRenamed("source", "name")
+    plan = sizes.join(ways, F.col("source").eqNullSafe(F.col("name")))
     return (
         dealt.withColumn("nth", F.row_number().over(within))
         .join(plan, F.col("lane").eqNullSafe(F.col("source")) & (F.col("bucket") == F.col("part")))
@@ -116,7 +113,7 @@ def mixed(rows: DataFrame, weights: DataFrame, source: str, key: str, block_rows
         .withColumn("block", F.floor(F.col("number") / block_rows))
         .select(
             "row",
-            (cycle * F.col("length") + F.element_at("slots", (turn + 1).cast("int"))).alias("slot"),
+            slot_of(F.col("block"), F.col("steps")).alias("slot"),
             (F.col("number") % block_rows).alias("place"),
         )
     )

@@ -150,6 +150,20 @@ def test_every_prefix_of_the_mixture_holds_the_weights(spark):
         assert np.all(np.abs(held - weight * np.arange(1, 151)) < 1)
 
 
+def test_the_mixture_keeps_uneven_weights_however_long_it_is(spark):
+    """A third in one source, 19 equal others and a rare one: no short cycle holds these shares."""
+    weights = {"third": 1 / 3, "rare": 0.00086} | {f"s{n:02}": (2 / 3 - 0.00086) / 19 for n in range(19)}
+    length = 60_000
+    steps = source_mixing.group_steps(spark.createDataFrame(list(weights.items()), "source string, weight double"))
+    blocks = steps.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(length // 2))))
+    placed = blocks.select("source", source_mixing.slot_of(F.col("block"), F.col("steps")).alias("slot")).where(F.col("slot") < length)
+    placed = placed.toPandas().sort_values("slot")
+    assert placed["slot"].tolist() == list(range(length))
+    for source, weight in weights.items():
+        held = (placed["source"] == source).cumsum().to_numpy()
+        assert np.abs(held - weight * np.arange(1, length + 1)).max() < (1 if source == "third" else 1.7)
+
+
 def test_classifier_tells_held_out_junk_from_prose(spark):
     draw = random.Random(3)
     good = [" ".join(f"{w}." if n % 9 == 8 else w for n, w in enumerate(_words(draw, 60))) for _ in range(300)]
