@@ -7,8 +7,8 @@ reaches the k-th best score found so far are read exactly, best bound first,
 until no remaining bound can reach it.  The result is exact.
 
 Queries run in blocks of ``block_queries``, so what a task holds does not
-grow with the number of queries; each task keeps k candidates per query and
-Spark merges those.
+grow with the number of queries, nor does what the driver holds; each task keeps
+k candidates per query and Spark merges those.
 
 Vectors that are null or hold a null or non-finite component take no part.
 Vectors of unequal length are compared over the shorter one.  A repeated id
@@ -56,7 +56,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 10, block_queries: int
     """
     blocks = -(-queries.count() // block_queries)
     dealt = queries.select("vec_id", "exact", F.pmod(F.xxhash64("vec_id"), F.lit(max(blocks, 1))).alias("block"))
-    found = [_search(index, dealt.where(F.col("block") == n).toPandas(), k) for n in range(blocks)]
+    # Each block's hits are written before the next block is fetched, so the driver holds one block.
+    found = [materialize(_search(index, dealt.where(F.col("block") == n).toPandas(), k), "vector-hits") for n in range(blocks)]
     if not found:
         return index.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -32,6 +32,14 @@ def test_main_text_of_marked_and_unmarked_articles(spark):
     assert got == {1: "A & B\nxy z\nq r", 2: "", 3: ""} | {n: f"Story {n}" for n in range(10, 18)}
 
 
+def test_no_block_of_queries_stays_in_the_plan(spark):
+    rows = spark.createDataFrame([(n, [float(n), 1.0]) for n in range(20)], "id long, v array<float>")
+    index = vector_search.quantized(rows, "id", "v", 16)
+    found = vector_search.top_k(index, index, 3, block_queries=5)
+    assert "MapInArrow" not in found._jdf.queryExecution().toString()
+    assert found.count() == 60
+
+
 def _texts(spark, pages):
     frame = spark.createDataFrame([(n, "http://a/", page) for n, page in enumerate(pages)], "page_id long, url string, html string")
     return [row.text for row in page_text.extracted(frame).orderBy("page_id").collect()]
