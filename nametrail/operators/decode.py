@@ -145,6 +145,35 @@ def base_transfer(tracked: DataFrame, catalog: Catalog, distinct: bool = True) -
     )
 
 
+REGISTRAR_EVENTS = {
+    "NameRegistered(uint256,address,uint256)": "registered",
+    "NameRenewed(uint256,uint256)": "renewed",
+    "NameMigrated(uint256,address,uint256)": "migrated",
+}
+
+
+def registrar_topics(catalog: Catalog) -> dict[str, str]:
+    """topic0 of the registrar's registrations, renewals and migrations, with a short name for each."""
+    return {catalog.signature("base_registrar", text).topic0: name for text, name in REGISTRAR_EVENTS.items()}
+
+
+def registrar_events(logs: DataFrame, catalog: Catalog) -> DataFrame:
+    """Registrations, renewals and migrations in one table; renewals have no owner.
+
+    ``logs`` holds no repeated deliveries and only these events.
+    """
+    kinds = registrar_topics(catalog)
+    event = F.try_element_at(F.create_map(*(F.lit(x) for pair in kinds.items() for x in pair)), F.get(_topics(), 0))
+    return logs.select(
+        event.alias("event"),
+        *POSITION,
+        F.col("address").alias("contract_address"),
+        t_hash(1).alias("label_hash"),
+        F.when(event != "renewed", t_addr(2)).alias("owner"),
+        abi.uint_long(w(0)).alias("expires"),
+    )
+
+
 # controllers --------------------------------------------------------------------
 
 REGISTERED_V1 = "NameRegistered(string,bytes32,address,uint256,uint256)"
@@ -205,6 +234,8 @@ def controller_versions(tracked: DataFrame, catalog: Catalog, distinct: bool = T
     )
     return _project(
         rows,
+        F.col("block_hash"),
+        F.when(version == "both", "NameRenewed").otherwise("NameRegistered").alias("event_name"),
         t_hash(1).alias("label_hash"),
         F.when(version != "both", t_addr(2)).alias("owner"),
         _data().alias("data"),
@@ -434,7 +465,7 @@ def approval_for_all(tracked: DataFrame, catalog: Catalog, distinct: bool = True
 
 # catalog-driven decoding of everything --------------------------------------------
 
-def _layouts(sig: Signature) -> list[tuple[str, list[tuple[str, str, bool, int]]]]:
+def layouts(sig: Signature) -> list[tuple[str, list[tuple[str, str, bool, int]]]]:
     """Ways to read a signature's parameters, keyed by a layout suffix.
 
     Indexed parameters come from topics[1..] in order, the others from data
@@ -453,10 +484,10 @@ def _layouts(sig: Signature) -> list[tuple[str, list[tuple[str, str, bool, int]]
         return out
 
     indexed = [p.name for p in sig.indexed]
-    layouts = [("", layout(indexed))]
+    ways = [("", layout(indexed))]
     if sig.event_name == "NameWrapped":
-        layouts.append(("/2", layout([n for n in indexed if n != "owner"])))
-    return layouts
+        ways.append(("/2", layout([n for n in indexed if n != "owner"])))
+    return ways
 
 
 def _render(ptype: str, in_topic: bool, idx: int) -> Column:
@@ -502,13 +533,13 @@ def all_events(tracked: DataFrame, catalog: Catalog, families=None) -> DataFrame
     known = F.lit(False)
     name_pairs, text_pairs = [], []
     usages: dict[tuple[bool, int, str], list[str]] = {}
-    layouts: list[tuple[str, list[tuple[str, str, bool, int]]]] = []
+    ways: list[tuple[str, list[tuple[str, str, bool, int]]]] = []
     for s in sigs:
         known = known | ((topic0 == s.topic0) & (F.col("family") == s.family))
         name_pairs += [F.lit(s.topic0), F.lit(s.event_name)]
         text_pairs += [F.lit(s.topic0), F.lit(s.signature)]
-        for suffix, params in _layouts(s):
-            layouts.append((s.topic0 + suffix, params))
+        for suffix, params in layouts(s):
+            ways.append((s.topic0 + suffix, params))
             for _, ptype, in_topic, idx in params:
                 usages.setdefault((in_topic, idx, ptype), []).append(s.topic0 + suffix)
     # copies are removed before decoding: the shuffle then spreads the decoding
@@ -527,7 +558,7 @@ def all_events(tracked: DataFrame, catalog: Catalog, families=None) -> DataFrame
         rows = rows.withColumn(f"_v{n}", F.when(F.col("_layout").isin(keys), _render(usage[2], usage[0], usage[1])))
     # per layout: parameter names and the positions of their rendered values
     name_lists, index_lists = [], []
-    for key, plist in layouts:
+    for key, plist in ways:
         name_lists += [F.lit(key), F.array(*[F.lit(p[0]) for p in plist])]
         index_lists += [F.lit(key), F.array(*[F.lit(column_of[(p[2], p[3], p[1])] + 1) for p in plist])]
     values = F.array(*[F.col(f"_v{n}").cast("string") for n in range(len(column_of))])

@@ -297,3 +297,37 @@ def name_lapses(periods: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
             (F.unix_seconds("event_timestamp") - F.unix_seconds("previous_expiry")) / F.lit(86400)
         ).alias("days_since_expiry"),
     )
+
+
+def renewal_cohorts(timeline: DataFrame, as_of: dt.datetime, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Of the names first registered in a month, how many were held one, two or more years later.
+
+    A name is checked at its first start plus whole years plus the grace
+    period, so late renewals count.  It is held if any event covers that time,
+    also one after a lapse; an event without an end covers nothing.  Only
+    checks up to ``as_of`` are made.
+    """
+    periods = timeline.where(F.col("labelhash").isNotNull() & (F.col("start_time") <= F.lit(as_of)))
+    # The timeline is read twice: for the first start of each name, and for the periods themselves.
+    checkpoint_root(timeline.sparkSession)
+    periods = periods.select("labelhash", "start_time", "end_time").checkpoint(eager=True)
+    years = F.sequence(F.lit(1), F.greatest(F.year(F.lit(as_of)) - F.year("first_start"), F.lit(1)))
+    check = F.col("first_start") + F.make_ym_interval("years", F.lit(0)) + F.make_dt_interval(F.lit(grace_days))
+    checks = (
+        periods.groupBy("labelhash")
+        .agg(F.min("start_time").alias("first_start"))
+        .select("labelhash", "first_start", F.explode(years).alias("years"))
+        .select("labelhash", F.trunc("first_start", "month").alias("cohort_month"), "years", check.alias("check"))
+        .where(F.col("check") <= F.lit(as_of))
+    )
+    names = checks.groupBy("cohort_month", "years").agg(F.count("*").alias("names"))
+    covers = (F.col("start_time") <= F.col("check")) & (F.col("check") < F.col("end_time"))
+    held = checks.join(periods, "labelhash").where(covers).select("labelhash", "cohort_month", "years").distinct()
+    registered = held.groupBy("cohort_month", "years").agg(F.count("*").alias("registered"))
+    return names.join(registered, ["cohort_month", "years"], "left").select(
+        "cohort_month",
+        "years",
+        "names",
+        F.coalesce("registered", F.lit(0)).alias("registered"),
+        (F.coalesce("registered", F.lit(0)) / F.col("names")).alias("retention"),
+    )

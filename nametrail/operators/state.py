@@ -336,3 +336,22 @@ def wrapped_name_state(
         latest("expiry"),
         F.max("block_timestamp").alias("last_updated_timestamp"),
     )
+
+
+def name_holders(registry: DataFrame, single: DataFrame, batch: DataFrame, wrappers: list[str]) -> DataFrame:
+    """The holder behind each registry row.
+
+    Where the registry shows one of ``wrappers``, the holder is the latest
+    recipient of the node's token in that same wrapper, null if no transfer is
+    known; elsewhere it is the owner.
+    """
+    columns = ["contract_address", "token_id", "to_address", *ORDER_COLUMNS]
+    moved = single.select(*columns).unionByName(batch.withColumn("token_id", F.explode("token_ids")).select(*columns))
+    moved = moved.where(F.col("token_id").isNotNull() & F.col("to_address").isNotNull())
+    tokens = latest_per_key(moved, ["contract_address", "token_id"]).select(
+        F.col("contract_address").alias("owner"), F.col("token_id").alias("node"), F.col("to_address").alias("recipient")
+    )
+    wrapped = F.coalesce(F.col("owner").isin(wrappers), F.lit(False))
+    return registry.join(tokens, ["owner", "node"], "left").select(
+        "node", "name", "owner", F.when(wrapped, F.col("recipient")).otherwise(F.col("owner")).alias("holder"), wrapped.alias("is_wrapped")
+    )

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nametrail.operators import decode
+from nametrail.operators import coverage, decode
 from nametrail.sources.extract import tracked_logs
+from nametrail.sources.storage import Warehouse
 from nametrail.sources.tables import Sources
 
 
@@ -58,6 +59,26 @@ def decode_controller_renewed(spark, base_dir):
     return _decoded(spark, base_dir, decode.controller_renewed, "controller")
 
 
+def decode_controller_versions(spark, base_dir):
+    """Controller registrations and renewals with their event layout and raw payload."""
+    rows = _decoded(spark, base_dir, decode.controller_versions, "controller")
+    names = {"contract_address": "address", "label_hash": "label"}
+    columns = ["transaction_hash", "block_number", "block_timestamp", "block_hash", "log_index", "address", "event_name", "label", "owner", "data", "version"]
+    return rows.withColumnsRenamed(names).select(*columns)
+
+
+def catalog_coverage(spark, base_dir):
+    """How many logs of each contract and topic the catalog decodes; the rest goes to the table ``quarantine``."""
+    return report_coverage(Warehouse.fresh(spark), Sources(spark, base_dir))
+
+
+def report_coverage(warehouse: Warehouse, src: Sources) -> DataFrame:
+    """Put the logs that can't be decoded in full into ``quarantine``; returns the counts of all."""
+    checked = coverage.with_readability(tracked_logs(src.logs, src.catalog), src.catalog)
+    warehouse.publish(coverage.quarantine(checked), "quarantine")
+    return coverage.coverage(checked)
+
+
 def decode_abi_changed(spark, base_dir):
     return _decoded(spark, base_dir, decode.abi_changed, "resolver")
 
@@ -276,3 +297,19 @@ DECODE_APPROVAL_FOR_ALL_SQL = _event_sql(
     "'0x' || substr(t1, 27, 40) AS owner, '0x' || substr(t2, 27, 40) AS operator, "
     "CASE WHEN w0 IS NOT NULL THEN w0 = repeat('0', 63) || '1' END AS approved",
 )
+
+
+DECODE_CONTROLLER_VERSIONS_SQL = """
+SELECT DISTINCT l.transaction_hash, l.block_number, l.block_timestamp, l.block_hash, l.log_index, l.address,
+       s.event_name,
+       CASE WHEN regexp_matches(lower(l.topics[2]), '^0x[0-9a-f]{64}$') THEN lower(l.topics[2]) END AS label,
+       CASE WHEN s.event_name = 'NameRegistered' AND regexp_matches(lower(l.topics[3]), '^0x[0-9a-f]{64}$')
+            THEN '0x' || lower(right(l.topics[3], 40)) END AS owner,
+       l.data,
+       CASE s.signature WHEN 'NameRegistered(string,bytes32,address,uint256,uint256)' THEN 'v3'
+            WHEN 'NameRegistered(string,bytes32,address,uint256,uint256,uint256)' THEN 'v4' ELSE 'both' END AS version
+FROM chain_logs l
+JOIN contract_catalog c ON l.address = c.contract_address
+JOIN event_signatures s ON s.family = c.family AND s.topic0 = l.topics[1]
+WHERE c.family = 'controller' AND l.block_timestamp >= c.start_time AND s.event_name IN ('NameRegistered', 'NameRenewed')
+"""

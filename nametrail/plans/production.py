@@ -140,6 +140,50 @@ def ensure_label_dictionary(warehouse: Warehouse, loaded: DataFrame) -> DataFram
     return warehouse.publish(loaded, "labels")
 
 
+def extend_label_dictionary(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
+    """The warehouse's dictionary with those of ``labels`` added whose hash it lacks.
+
+    Stored entries are neither changed nor rewritten.
+    """
+    if not warehouse.exists("labels"):
+        return warehouse.publish(labels, "labels")
+    checkpoint_root(warehouse.spark)
+    fresh = labels.join(warehouse.read("labels").select("label_hash"), "label_hash", "left_anti").checkpoint(eager=True)
+    return warehouse.read("labels") if fresh.isEmpty() else warehouse.append(fresh.select("label_hash", "label"), "labels")
+
+
+def recover_unknown_labels(spark, base_dir):
+    """Texts of registered label hashes that the dictionary lacks, found among names seen on chain.
+
+    They are added to the stored dictionary, so the next refresh shows them in names.
+    """
+    d = Decoded(spark, base_dir)
+    warehouse = Warehouse.fresh(spark)
+    extend_label_dictionary(warehouse, d.label_dict)
+    recovered = recover_into(warehouse, d)
+    return recovered.select(F.concat(F.lit("0x"), F.lower(F.hex("label_hash"))).alias("label_hash"), "label", "sources")
+
+
+def recover_into(warehouse: Warehouse, d: Decoded) -> DataFrame:
+    """Recover labels that the warehouse's dictionary lacks and add them to it; returns them with their sources."""
+    whole, parts = F.array("name"), F.split("name", r"\.")
+    seen = [
+        (d.latest_input(decode.controller_registered), whole, "controller"),
+        (d.latest_input(decode.controller_renewed), whole, "controller"),
+        (d.latest_input(decode.name_wrapped), parts, "wrapper"),
+        (d.latest_input(decode.name_changed), parts, "reverse"),
+        (d.set_name_calls.withColumnRenamed("domain_name", "name"), parts, "reverse"),
+    ]
+    texts = [rows.select(F.explode(labels).alias("label"), F.lit(source).alias("source")) for rows, labels, source in seen]
+    candidates = texts[0]
+    for more in texts[1:]:
+        candidates = candidates.unionByName(more)
+    hashes = d.latest_input(decode.new_owner).select(keccak.hex32_bytes(F.col("label_hash")).alias("label_hash"))
+    recovered = dictionary.recovered_labels(hashes, warehouse.read("labels"), candidates).checkpoint(eager=True)
+    extend_label_dictionary(warehouse, recovered.select("label_hash", "label"))
+    return recovered
+
+
 def hash_labels(spark, base_dir):
     return dictionary.hash_labels(Decoded(spark, base_dir).src.preimages)
 
@@ -348,3 +392,19 @@ def name_lifecycle(spark, base_dir):
 def name_lapses(spark, base_dir):
     """Registrations of .eth names that had lapsed past their grace period."""
     return registrations.name_lapses(Production(spark, base_dir).timeline)
+
+
+def renewal_cohorts(spark, base_dir):
+    """Share of the .eth names first registered in a month that were still held years later."""
+    return registrations.renewal_cohorts(Production(spark, base_dir).timeline, AS_OF)
+
+
+def name_holders(spark, base_dir):
+    """Who holds each name: its registry owner, or the token holder behind a name wrapper."""
+    p = Production(spark, base_dir)
+    return state.name_holders(
+        p.registry,
+        p.d.latest_input(decode.transfer_single),
+        p.d.latest_input(decode.transfer_batch),
+        p.d.catalog.addresses("name_wrapper"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nametrail.functions.abi import ZERO_ADDRESS
-from nametrail.operators import aggregates, decode, names, state
+from nametrail.operators import aggregates, decode, history, names, state
 from nametrail.plans import decoding
 from nametrail.sources import dictionary
 from nametrail.sources.extract import set_name_calls, tracked_logs
@@ -105,6 +105,12 @@ def resolved_addresses(spark, base_dir):
     return current.where(F.col("addr") != ZERO_ADDRESS).select("address", "node", "addr")
 
 
+def resolution_history(spark, base_dir):
+    """Periods in which each node resolved to one address through its resolver of the time."""
+    d = Decoded(spark, base_dir)
+    return history.resolution_history(d.latest_input(decode.new_resolver), d.latest_input(decode.addr_changed))
+
+
 def current_contenthashes(spark, base_dir):
     return state.current_contenthashes(Decoded(spark, base_dir).latest_input(decode.contenthash_changed))
 

@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nametrail.plans.production import Production, ensure_label_dictionary
+from nametrail.operators import decode
+from nametrail.plans.production import Production, extend_label_dictionary
 from nametrail.session import checkpoint_root
 from nametrail.sources.catalog import Catalog
-from nametrail.sources.extract import LOG_KEY, RAW_COLUMNS, RAW_PARTITIONS, distinct_logs, raw_layout, tracked_logs
+from nametrail.sources.extract import LOG_KEY, RAW_COLUMNS, RAW_PARTITIONS, distinct_logs, raw_layout, tracked_logs, with_topic0
+from nametrail.sources.increments import changed_ranges, missing_logs, record_progress
 from nametrail.sources.storage import Warehouse
 from nametrail.sources.tables import Sources
 
 RAW_TABLE = "raw_logs"
 CHECKPOINT_TABLE = "checkpoint"
+REGISTRAR_TABLE = "registrar_events"
 
 CHECKPOINT_SCHEMA = T.StructType(
     [
@@ -58,23 +61,37 @@ def extract_incremental(
 ) -> DataFrame:
     """Append to a raw table the tracked logs it lacks; returns the appended rows.
 
-    A log is missing when its identity is nowhere in the target, however late
-    it arrives; of the target only the identity columns are read.  An empty or
-    absent target takes the whole history.  ``topic0s`` restricts the load to
-    some event kinds, for a table that holds only those (such as one
-    contract's registrations).
+    Late logs are taken whenever they arrive, yet only ranges of blocks that
+    received rows since the last run are compared (see
+    :mod:`nametrail.sources.increments`).  An empty or absent target takes the
+    whole history.  ``topic0s`` restricts the load to some event kinds, for a
+    table that holds only those.
     """
+    tracked = tracked_logs(logs, catalog)
     if topic0s is not None:
-        logs = logs.where(F.get(F.col("topics"), 0).isin(list(topic0s)))
-    fresh = extract_full(logs, catalog)
-    if warehouse.exists(table):
-        fresh = fresh.join(warehouse.read(table).select(*LOG_KEY), LOG_KEY, "left_anti")
-    checkpoint_root(warehouse.spark)
-    fresh = fresh.checkpoint(eager=True)
+        tracked = with_topic0(tracked, topic0s)
+    ranges = changed_ranges(warehouse, tracked, table)
+    fresh = missing_logs(warehouse, tracked, table, ranges).select(*RAW_COLUMNS).checkpoint(eager=True)
     warehouse.append(raw_layout(fresh, catalog), table, partition_by=RAW_PARTITIONS)
+    record_progress(warehouse, table, ranges)
     return fresh
 
 
+def load_registrar_events(warehouse: Warehouse, logs: DataFrame, catalog: Catalog) -> DataFrame:
+    """Decode and append the registrar's registrations, renewals and migrations that the table lacks.
+
+    Only logs of these three events are read, and only missing ones are
+    decoded; stored rows stay as they are.  Returns the whole table.
+    """
+    wanted = with_topic0(tracked_logs(logs, catalog, "base_registrar"), decode.registrar_topics(catalog))
+    ranges = changed_ranges(warehouse, wanted, REGISTRAR_TABLE)
+    fresh = missing_logs(warehouse, wanted, REGISTRAR_TABLE, ranges)
+    # The stored table is part of the plan that finds the new rows, so they are fixed before it grows.
+    warehouse.append(decode.registrar_events(fresh, catalog).checkpoint(eager=True), REGISTRAR_TABLE)
+    record_progress(warehouse, REGISTRAR_TABLE, ranges)
+    return warehouse.read(REGISTRAR_TABLE)
+
+
 def append_new_events(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Rows of ``batch`` whose identity is not in ``existing``, each once.
 
@@ -151,18 +168,17 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_production(production: Production, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Write every production table into ``warehouse``; the dictionary only if absent.
+    """Write every production table into ``warehouse``; its dictionary grows by new labels.
 
-    Each layer is computed once: the dictionary and the registry are read
-    back from their published versions, and the per-record state tables
-    shared by several outputs are materialized in the checkpoint folder
-    before use.
+    Each layer is computed once: the dictionary, the registry and the
+    per-record state tables that several outputs share are stored first and
+    read back.
     """
     checkpoint_root(warehouse.spark)
-    out = {"labels": ensure_label_dictionary(warehouse, production.d.label_dict)}
+    out = {"labels": extend_label_dictionary(warehouse, production.d.label_dict)}
     production.d.label_dict = out["labels"]
     for shared in ("eth_addresses", "text_records", "coin_addresses", "reverse_names"):
-        setattr(production, shared, getattr(production, shared).checkpoint(eager=True))
+        setattr(production, shared, warehouse.publish(getattr(production, shared), shared))
     out["registry"] = warehouse.publish(production.registry, "registry")
     production.registry = out["registry"]
     out["resolvers"] = warehouse.publish(production.resolvers, "resolvers", cluster_by=["address", "node"])
@@ -188,7 +204,9 @@ def production_from_raw(spark: SparkSession, base_dir: str, warehouse: Warehouse
 def rebuild_all(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Raw layer and every production table from the raw inputs of ``base_dir``."""
     src = Sources(spark, base_dir)
+    ranges = changed_ranges(warehouse, tracked_logs(src.logs, src.catalog), RAW_TABLE)
     publish_raw(warehouse, extract_full(src.logs, src.catalog), src.catalog)
+    record_progress(warehouse, RAW_TABLE, ranges)
     return publish_production(production_from_raw(spark, base_dir, warehouse), warehouse)
 
 

@@ -35,3 +35,21 @@ def hash_labels(preimages: DataFrame) -> DataFrame:
     """Dictionary rows computed from plaintext: Keccak-256 of each distinct text."""
     labels = preimages.where(F.col("text").isNotNull()).select(F.col("text").alias("label")).distinct()
     return labels.select("label", keccak.label_hash(F.col("label")).alias("label_hash"))
+
+
+def recovered_labels(hashes: DataFrame, known: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Labels of ``hashes`` that ``known`` lacks, found by hashing ``candidates`` (label, source).
+
+    Each distinct text is hashed once; only its own hash counts as proof.
+    Returns ``label_hash``, ``label`` and the sorted ``sources`` it was seen in.
+    """
+    unknown = (
+        hashes.where(F.col("label_hash").isNotNull()).distinct().join(known.select("label_hash"), "label_hash", "left_anti")
+    )
+    texts = (
+        candidates.where(F.col("label") != "")
+        .groupBy("label")
+        .agg(F.sort_array(F.collect_set("source")).alias("sources"))
+        .withColumn("label_hash", keccak.keccak_binary(F.encode("label", "UTF-8")))
+    )
+    return texts.join(unknown, "label_hash", "left_semi").select("label_hash", "label", "sources")

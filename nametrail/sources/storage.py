@@ -38,12 +38,24 @@ def _version_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def _same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables hold the same rows in any order, by the sum of their 64-bit hashes."""
+    total = F.sum(F.xxhash64(*one.columns).cast("decimal(38,0)"))
+    return one.schema == other.schema and one.agg(total).first() == other.agg(total).first()
+
+
 class Warehouse:
-    """A folder of published tables."""
+    """A folder of published tables.
+
+    With ``keep_equal`` a table that is published again with the same rows
+    keeps its version, so its readers see no change; both versions are read
+    to find out.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_equal: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_equal = keep_equal
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":
@@ -100,6 +112,8 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         written = self.spark.read.parquet(path)
+        if self.keep_equal and self.exists(name) and _same_rows(written, self.read(name)):
+            return self.read(name)
         rows = written.count()
         entry = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.timezone.utc), rows)], MANIFEST_SCHEMA

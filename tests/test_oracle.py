@@ -39,6 +39,7 @@ CASES = [
     (decoding.decode_expiry_extended, decoding.DECODE_EXPIRY_EXTENDED_SQL),
     (decoding.decode_transfer_single, decoding.DECODE_TRANSFER_SINGLE_SQL),
     (decoding.decode_approval_for_all, decoding.DECODE_APPROVAL_FOR_ALL_SQL),
+    (decoding.decode_controller_versions, decoding.DECODE_CONTROLLER_VERSIONS_SQL),
     (records.current_node_resolvers, records.CURRENT_NODE_RESOLVERS_SQL),
     (records.current_pubkeys, records.CURRENT_PUBKEYS_SQL),
     (records.current_abis, records.CURRENT_ABIS_SQL),
