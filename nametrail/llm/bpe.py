@@ -36,7 +36,9 @@ WORD = (
 #: The same split for texts of ASCII and Latin letters, where the shorthands mean the same; it is faster.
 LATIN = re.compile(r"[^\t\n\r -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]")
 LATIN_WORD = re.compile(r"'(?:[stmd]|re|ve|ll)| ?(?:[^\W\d_]+|\d+|(?:[^\s\w]|_)+)|\s+(?!\S)|\s+")
-TABLE_WORDS = 1 << 19
+TABLE_WORDS = 1 << 17
+#: Texts are split and encoded in portions of so many bytes.
+PORTION = 1 << 18
 
 
 class Vocabulary:
@@ -79,6 +81,8 @@ class Vocabulary:
 
 @lru_cache(maxsize=2)
 def _vocabulary(definition: str) -> Vocabulary:
+    # Every core has a task of its own; threads inside a task would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Vocabulary(definition)
 
 
@@ -87,7 +91,7 @@ def encoded(texts: DataFrame, definition: str) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, known = _vocabulary(definition), {}
-        for slab in slabs(batches):
+        for slab in slabs(batches, size=PORTION):
             split = [vocabulary.split(text or "") for text in slab.column("text").to_pylist()]
             words = set().union(*split)
             if len(known) + len(words) > TABLE_WORDS:
@@ -107,7 +111,7 @@ def decoded(encodings: DataFrame, definition: str) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _vocabulary(definition).pieces
-        for slab in slabs(batches, "ids"):
+        for slab in slabs(batches, "ids", PORTION):
             texts = [
                 b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
                 for ids in slab.column("ids").to_pylist()

@@ -14,13 +14,18 @@ strings mostly share one, so a run of them makes one row.  The rounds are:
 2. Runs that are equal as a whole in an earlier text are repeated.
 3. For runs that differ but share an anchor, the strings themselves are ranked.
 
-A null text counts as empty.  Ids must be unique integers.  Repeats within one
-text stay, and so do texts shorter than ``LENGTH``.
+What the first round finds is stored, so that its shuffle, the largest of all,
+leaves the disks before the next ones start.
+
+A null text counts as empty.  Ids are integers.  A null id comes after all
+others.  Rows that share an id take nothing from each other.  Repeats within
+one text stay, and so do texts shorter than ``LENGTH``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from nametrail.llm.storage import materialize
 from nametrail.llm.textbuffers import byte_codes, mix, slabs, utf8
 
 LENGTH = 50
@@ -36,6 +42,10 @@ PIECE = 28
 #: Pieces that start in a string of ``LENGTH`` bytes.
 PIECES = LENGTH - PIECE + 1
 ANCHOR_BITS = 42
+#: Texts are hashed in portions of so many bytes.
+PORTION = 1 << 18
+#: The id that stands for a null one: greater than all others.
+NO_ID = (1 << 63) - 1
 _CODES = byte_codes(False)
 
 
@@ -99,9 +109,24 @@ def anchored_runs(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def _prints(texts: pa.Array) -> np.ndarray:
+    """26 bits of each text's checksum; they tell rows that share an id apart."""
+    return np.array([crc32(t.as_buffer()) & 0x3FFFFFF if t.is_valid else 0 for t in texts], np.int64)
+
+
+def _place(text_print: np.ndarray, start: np.ndarray, strings: np.ndarray | int) -> np.ndarray:
+    """The print of a text and a run of strings in it, as one number."""
+    return (text_print << 36) | (start << 5) | strings
+
+
+def _parts(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The print, start and number of strings that ``_place`` put together."""
+    return place >> 36, (place >> 5) & 0x7FFFFFFF, place & 31
+
+
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows with their texts compressed, for the way to other executors."""
-    for slab in slabs(batches):
+    for slab in slabs(batches, size=PORTION):
         texts = [zstandard.compress(t.as_buffer(), 1) if t.is_valid else None for t in slab.column("text")]
         yield pa.record_batch([slab.column("doc"), slab.column("rest"), pa.array(texts, pa.binary())], ["doc", "rest", "packed"])
 
@@ -117,7 +142,7 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct anchors of every text."""
-    for slab in slabs(batches):
+    for slab in slabs(batches, size=PORTION):
         runs = anchored_runs(slab.column("text"))
         order = np.lexsort((runs["anchor"], runs["text"]))
         text, anchor = runs["text"][order], runs["anchor"][order]
@@ -128,46 +153,50 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs under the anchors that a text shares with others."""
-    for slab in slabs(_unpacked(batches)):
+    for slab in slabs(_unpacked(batches), size=PORTION):
         runs = anchored_runs(slab.column("text"))
         # An anchor that only another text of the slab shares adds a run without an equal, which is harmless.
         shared = np.isin(runs["anchor"], slab.column("anchors").flatten().to_numpy(zero_copy_only=False))
         runs = {name: values[shared] for name, values in runs.items()}
-        place = pa.array(runs["start"] * 32 + runs["strings"])
+        place = _place(_prints(slab.column("text"))[runs["text"]], runs["start"], runs["strings"])
         docs = slab.column("doc").take(pa.array(runs["text"]))
-        yield pa.record_batch([docs, place, pa.array(runs["anchor"]), pa.array(runs["run"])], ["doc", "place", "anchor", "run"])
+        yield pa.record_batch([docs, pa.array(place), pa.array(runs["anchor"]), pa.array(runs["run"])], ["doc", "place", "anchor", "run"])
 
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash and start of every single string in the runs whose place is marked as unsure (negative)."""
-    for slab in slabs(_unpacked(batches)):
+    for slab in slabs(_unpacked(batches), size=PORTION):
         data, offsets = utf8(slab.column("text"))
         places = slab.column("places")
         place = places.flatten().to_numpy(zero_copy_only=False)
         text = np.repeat(np.arange(slab.num_rows), np.diff(places.offsets.to_numpy()))[place < 0]
-        place = -place[place < 0]
-        count = place % 32
-        text, start = np.repeat(text, count), np.repeat(place // 32, count)
+        prints = _prints(slab.column("text"))
+        text_print, start, count = _parts(-place[place < 0])
+        own = text_print == prints[text]
+        text, start, count = text[own], start[own], count[own]
+        text, start = np.repeat(text, count), np.repeat(start, count)
         start += np.arange(start.size) - np.repeat(np.cumsum(count) - count, count)
         (strings,) = string_hashes(data, (LENGTH,))
         found = strings[offsets[text] + start] if start.size else strings[:0]
         docs = slab.column("doc").take(pa.array(text))
-        yield pa.record_batch([docs, pa.array(start * 32 + 1), pa.array(found.view(np.int64))], ["doc", "place", "string"])
+        yield pa.record_batch([docs, pa.array(_place(prints[text], start, 1)), pa.array(found.view(np.int64))], ["doc", "place", "string"])
 
 
 def _cut(as_text: bool):
     """A map over batches that takes the bytes at ``places`` out of each text."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(_unpacked(batches)):
+        for slab in slabs(_unpacked(batches), size=PORTION):
             kept, removed, spans = [], [], []
-            for text, *found in zip(slab.column("text"), slab.column("places"), slab.column("strings"), strict=True):
+            columns = (slab.column("text"), _prints(slab.column("text")), slab.column("places"), slab.column("strings"))
+            for text, text_print, *found in zip(*columns, strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.empty(0, np.uint8)
                 change = np.zeros(data.size + 1, np.int64)
                 for place in (places.values.to_numpy(zero_copy_only=False) for places in found if places.is_valid):
-                    place = place[place > 0]
-                    np.add.at(change, place // 32, 1)
-                    np.add.at(change, place // 32 + place % 32 - 1 + LENGTH, -1)
+                    owner, start, count = _parts(place[place > 0])
+                    start, count = start[owner == text_print], count[owner == text_print]
+                    np.add.at(change, start, 1)
+                    np.add.at(change, start + count - 1 + LENGTH, -1)
                 gone = np.cumsum(change)[:-1] > 0
                 left = data[~gone].tobytes()
                 kept.append(left.decode("utf-8", "ignore") if as_text else left)
@@ -192,10 +221,10 @@ def without_repeats(texts: DataFrame, key: str, as_text: bool = False) -> DataFr
     With ``as_text`` the kept bytes are text, without characters cut in part.
     """
     rest = F.struct(F.col(key), *(c for c in texts.columns if c not in (key, "text")))
-    doc = F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("doc")
+    doc = F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("doc")
     documents = texts.select(doc, rest.alias("rest"), "text")
-    # The texts are dealt out by id once: each join with them below reads the same exchange, as it
-    # does for ``anchors`` and ``marks``.  No column that joins can be null, or filters would tell them apart.
+    # The texts are dealt out by id once: each join with them below reads the same exchange, as it does
+    # for ``marks``.  No column that joins can be null, or filters would tell them apart.
     fields = documents.schema
     packed = StructType([fields["doc"], fields["rest"], StructField("packed", BinaryType())])
     by_doc = documents.mapInArrow(_packed, packed).repartition("doc")
@@ -203,7 +232,9 @@ def without_repeats(texts: DataFrame, key: str, as_text: bool = False) -> DataFr
     anchors = anchors.repartition("anchor")
     several = anchors.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     met = anchors.join(several.select("anchor").hint("shuffle_hash"), "anchor")
-    runs = by_doc.join(met.groupBy("doc").agg(F.collect_list("anchor").alias("anchors")), "doc").mapInArrow(
+    met = materialize(met.groupBy("doc").agg(F.collect_list("anchor").alias("anchors")), "anchors", free_shuffles=True)
+    shared = met.select(F.coalesce("doc", F.lit(NO_ID)).alias("doc"), F.coalesce("anchors", F.array().cast("array<long>")).alias("anchors"))
+    runs = by_doc.join(shared, "doc").mapInArrow(
         _runs, "doc long not null, place long not null, anchor long not null, run long not null"
     )
     whole, anchor = Window.partitionBy("anchor", "run"), Window.partitionBy("anchor")
@@ -222,7 +253,8 @@ def without_repeats(texts: DataFrame, key: str, as_text: bool = False) -> DataFr
     kept = "string" if as_text else "binary"
     rest = documents.schema["rest"].dataType.simpleString()
     schema = f"doc long, rest {rest}, kept {kept}, n_removed long, n_spans long"
-    return by_doc.join(marks, "doc", "left").join(found, "doc", "left").mapInArrow(_cut(as_text), schema)
+    cut = by_doc.join(marks, "doc", "left").join(found, "doc", "left").mapInArrow(_cut(as_text), schema)
+    return cut.withColumn("doc", F.col("rest")[key].cast("long"))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,8 +19,8 @@ SLAB_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 3
 
 
-def slabs(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into row ranges of about a megabyte of text; one longer text stands alone."""
+def slabs(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into row ranges of about ``size`` bytes of text; one longer text stands alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -29,7 +29,7 @@ def slabs(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[p
         start = 0
         while start < batch.num_rows:
             done = int(ends[start - 1]) if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + SLAB_BYTES, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 

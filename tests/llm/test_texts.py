@@ -186,3 +186,13 @@ def test_empty_tables_give_empty_results(spark, columns):
     assert fingerprints.with_next(empty, "doc_id", ["text"]).count() == 0
     weights = source_mixing.smoothed_weights(empty, "source")
     assert source_mixing.mixed(empty, weights, "source", "doc_id").count() == 0
+
+
+def test_passages_with_null_and_shared_ids(spark):
+    """A null id comes last, and rows that share an id take nothing from each other."""
+    draw = random.Random(12)
+    shared, other, third = (" ".join(_words(draw, 30)) for _ in range(3))
+    rows = [(None, f"n {shared} # {other}"), (None, f"m {third}"), (4, f"x {shared}"), (4, f"y {shared} % {third}"), (9, f"z {shared}"), (9, f"z {shared}")]
+    frame = spark.createDataFrame(rows, "id long, text string").withColumn("kept", F.lit(1))
+    got = {(row.doc, row.rest.kept, bytes(row.kept).decode()) for row in repeated_passages.without_repeats(frame, "id").collect()}
+    assert got == {(None, 1, f"n# {other}"), (None, 1, "m"), (4, 1, f"x {shared}"), (4, 1, f"y {shared} % {third}"), (9, 1, "z")}
