@@ -16,6 +16,7 @@ Repeated rows give repeated records of the same kind.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import io
 import json
@@ -49,6 +50,7 @@ def _record(page_id: int | None, url: str, payload: bytes, refers_to: int | None
     headers = {
         "WARC-Type": kind,
         "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Date": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": quote(url, safe="/:?&=#%+,;@!$'()*[]~"),
         "WARC-Payload-Digest": f"sha1:{sha1_base32(payload)}",
         "X-Payload-Length": len(payload),
@@ -188,7 +190,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
             )
         return pa.RecordBatch.from_pylist(out, schema=_RECORD_SCHEMA)
 
-    return packages.select("package").repartition("package").mapInArrow(read, RECORD)
+    # With a number given, Spark doesn't put the short list of paths back into one task.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packages.select("package").repartition(tasks).mapInArrow(read, RECORD)
 
 
 _RECORD_SCHEMA = pa.schema(

@@ -1,6 +1,7 @@
 """Vectors, pages, archives and tool calls, on made-up rows that include odd ones."""
 
 import json
+import re
 
 import numpy as np
 from nametrail.llm import page_text, tool_calls, vector_search, web_archive
@@ -112,3 +113,9 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert got["b"].faults == ["missing argument y", "no result", "wrong type of argument x"]
     assert "unknown tool" in got["d"].faults and "arguments are not an object" in got["d"].faults
     assert "unknown argument z" in got["f"].faults and json.loads(got["f"].line)["uses"] == ["e"]
+
+
+def test_archive_records_have_the_headers_that_the_format_requires():
+    record = web_archive.read_record(web_archive._record(7, "http://a.example/", b"page", None))
+    assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"} <= record.keys()
+    assert re.fullmatch(r"\d{4}(-\d\d){2}T\d\d(:\d\d){2}Z", record["WARC-Date"])
