@@ -21,7 +21,7 @@ from nametrail.plans.production import Production, extend_label_dictionary
 from nametrail.session import checkpoint_root
 from nametrail.sources.catalog import Catalog
 from nametrail.sources.extract import LOG_KEY, RAW_COLUMNS, RAW_PARTITIONS, distinct_logs, raw_layout, tracked_logs, with_topic0
-from nametrail.sources.increments import changed_ranges, missing_logs, record_progress
+from nametrail.sources.increments import changed_ranges, missing_logs, range_totals, record_progress
 from nametrail.sources.storage import Warehouse
 from nametrail.sources.tables import Sources
 
@@ -116,26 +116,28 @@ def ensure_checkpoint(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(CHECKPOINT_TABLE)
 
 
-def record_checkpoint(warehouse: Warehouse, loaded: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Upsert the one checkpoint row from the loaded logs (distinct identities).
+def record_checkpoint(warehouse: Warehouse, family: str = "resolver", now: dt.datetime | None = None, table: str = RAW_TABLE) -> DataFrame:
+    """Bring the one checkpoint row up to date with the stored logs of ``family``.
 
-    ``events_new`` is the running total minus the previous total, so it never
-    goes negative and sums to the total.
+    Totals are kept per range of blocks, and a run counts only the ranges
+    that were loaded since the last one.  A block lies in one range, so distinct
+    blocks add up exactly.  A run that fails before its checkpoint is made up for
+    by the next, and a repeated one changes no total.
     """
-    previous = ensure_checkpoint(warehouse)
-    stats = loaded.agg(
-        F.max("block_number").alias("last_processed_block"),
-        F.count_distinct("block_number").alias("blocks_processed"),
-        F.count(F.lit(1)).alias("events_total"),
+    previous = ensure_checkpoint(warehouse).first()["events_total"]
+    totals = range_totals(warehouse, table, family).agg(
+        F.coalesce(F.max("last_block"), F.lit(0)).alias("last_processed_block"),
+        F.coalesce(F.sum("blocks"), F.lit(0)).alias("blocks_processed"),
+        F.coalesce(F.sum("events"), F.lit(0)).alias("events_total"),
     )
     when = now or dt.datetime.now(dt.timezone.utc)
-    row = stats.crossJoin(previous.select(F.col("events_total").alias("_previous"))).select(
-        F.coalesce("last_processed_block", F.lit(0)).cast("bigint").alias("last_processed_block"),
+    row = totals.select(
+        "last_processed_block",
         F.lit(when).alias("last_updated"),
         F.lit("completed").alias("status"),
         "blocks_processed",
         "events_total",
-        (F.col("events_total") - F.col("_previous")).alias("events_new"),
+        (F.col("events_total") - F.lit(previous)).alias("events_new"),
     )
     return warehouse.publish(row, CHECKPOINT_TABLE)
 
@@ -242,8 +244,7 @@ def refresh_incremental(
     src = Sources(spark, base_dir)
     extract_incremental(warehouse, src.logs if logs is None else logs, src.catalog)
     tables = publish_production(production_from_raw(spark, base_dir, warehouse), warehouse)
-    resolver_logs = warehouse.read(RAW_TABLE).where(F.col("family") == "resolver")
-    record_checkpoint(warehouse, resolver_logs)
+    record_checkpoint(warehouse)
     return tables
 
 

@@ -10,6 +10,9 @@ are compared log by log.
 
 Progress is recorded after the rows are stored.  A run that fails in between
 is repeated in full and adds nothing twice.
+
+Totals over a stored table follow the same ranges: only those loaded since the
+last count are counted again.
 """
 
 from __future__ import annotations
@@ -59,3 +62,31 @@ def record_progress(warehouse: Warehouse, table: str, ranges: DataFrame) -> None
     """Remember what was loaded, so that the next run can skip it."""
     if not ranges.isEmpty():
         warehouse.append(ranges.coalesce(1), _progress(table))
+
+
+def range_totals(warehouse: Warehouse, table: str, family: str) -> DataFrame:
+    """``events``, ``blocks`` and ``last_block`` of one contract family in every loaded range of ``table``.
+
+    Counts are stored with the progress they belong to, so a range is counted
+    again only after it was loaded again.
+    """
+    stored = f"{table}_{family}_totals"
+    # The source only grows, so the highest count of a range is its latest.
+    latest = warehouse.read(_progress(table)).groupBy("block_range").agg(F.max("delivered").alias("delivered"))
+    if warehouse.exists(stored):
+        latest = latest.join(warehouse.read(stored), ["block_range", "delivered"], "left_anti")
+    checkpoint_root(warehouse.spark)
+    pending = latest.checkpoint(eager=True)
+    span = pending.agg(F.min("block_range").alias("low"), F.max("block_range").alias("high")).first()
+    if span["low"] is not None:
+        blocks = F.col("block_number").between(span["low"] * RANGE_BLOCKS, (span["high"] + 1) * RANGE_BLOCKS - 1)
+        rows = _with_range(warehouse.read(table).where((F.col("family") == family) & blocks).select("block_number"))
+        # First one row per block: a block with many logs is combined before the shuffle.
+        per_block = rows.join(pending.select("block_range"), "block_range", "left_semi").groupBy("block_range", "block_number").agg(F.count("*").alias("logs"))
+        counts = per_block.groupBy("block_range").agg(
+            F.sum("logs").alias("events"), F.count("*").alias("blocks"), F.max("block_number").alias("last_block")
+        )
+        counts = pending.join(counts, "block_range", "left").fillna(0, ["events", "blocks"])
+        warehouse.append(counts.coalesce(1), stored)
+    newest = F.struct("delivered", "events", "blocks", "last_block")
+    return warehouse.read(stored).groupBy("block_range").agg(F.max(newest).alias("now")).select("block_range", "now.events", "now.blocks", "now.last_block")

@@ -7,8 +7,6 @@ functions return the table the streams maintain.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from nametrail.session import new_work_dir
 from nametrail.sources.storage import Warehouse
 from nametrail.sources.tables import Sources, stream_path
@@ -45,4 +43,5 @@ def stream_current_addresses(spark, base_dir, max_files_per_trigger: int | None
             max_files_per_trigger=max_files_per_trigger,
         )
     )
-    return warehouse.read("current_eth_addresses").select(*[F.col(c) for c in streams.ADDRESS_COLUMNS])
+    streams.compact_addresses(warehouse)
+    return streams.current_addresses(warehouse)

@@ -12,7 +12,10 @@ resumes where it left off.
 * :func:`start_current_addresses` keeps the current ETH address per
   (resolver, node).  A streaming aggregation holds the greatest event per
   key in the state store (late, older events never win; repeats change
-  nothing), and each micro-batch upserts the changed keys into the table.
+  nothing), and each micro-batch appends a row for each key it changed.
+  :func:`current_addresses` reads the latest row of each key, and
+  :func:`compact_addresses` folds the changes into one row per key, as often
+  as readers need it and apart from the stream.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from nametrail.sources.extract import LOG_KEY, RAW_COLUMNS, RAW_PARTITIONS, dist
 from nametrail.sources.storage import Warehouse
 from nametrail.sources.tables import LOG_SCHEMA
 
+ADDRESS_TABLE = "current_eth_addresses"
 ADDRESS_COLUMNS = ["address", "node", "addr", "last_updated_timestamp", "last_updated_block", "last_updated_tx"]
 
 
@@ -74,36 +78,47 @@ def start_extract(
     )
 
 
-def _upsert_latest(warehouse: Warehouse, table: str):
+def _append_changes(warehouse: Warehouse, table: str):
     def write(updates: DataFrame, _epoch: int) -> None:
-        changed = updates.select(
-            "address",
-            "node",
-            F.col("_latest.addr").alias("addr"),
-            F.col("_latest.block_timestamp").alias("last_updated_timestamp"),
-            F.col("_latest.block_number").alias("last_updated_block"),
-            F.col("_latest.transaction_hash").alias("last_updated_tx"),
-        ).checkpoint(eager=True)
-        if warehouse.exists(table):
-            kept = warehouse.read(table).join(changed.select("address", "node"), ["address", "node"], "left_anti")
-            merged = kept.unionByName(changed)
-        else:
-            merged = changed
-        warehouse.publish(merged, table)
+        warehouse.append(updates.select("address", "node", F.col("_latest").alias("event")), table)
 
     return write
 
 
+def _latest_changes(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.read(table).groupBy("address", "node").agg(F.max("event").alias("event"))
+
+
+def current_addresses(warehouse: Warehouse, table: str = ADDRESS_TABLE) -> DataFrame:
+    """The current ETH address per (resolver, node) from the stored changes.
+
+    A batch that was written twice after a failure changes nothing.
+    """
+    return _latest_changes(warehouse, table).select(
+        "address",
+        "node",
+        "event.addr",
+        F.col("event.block_timestamp").alias("last_updated_timestamp"),
+        F.col("event.block_number").alias("last_updated_block"),
+        F.col("event.transaction_hash").alias("last_updated_tx"),
+    )
+
+
+def compact_addresses(warehouse: Warehouse, table: str = ADDRESS_TABLE) -> None:
+    """Publish the changes anew with one row per key; run it while the stream is stopped."""
+    warehouse.publish(_latest_changes(warehouse, table), table, cluster_by=["address", "node"])
+
+
 def start_current_addresses(
     spark: SparkSession,
     source_path: str,
     catalog: Catalog,
     warehouse: Warehouse,
     checkpoint_path: str,
-    table: str = "current_eth_addresses",
+    table: str = ADDRESS_TABLE,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start maintaining the current ETH address per (resolver, node) from the stream."""
+    """Start storing each change of a current ETH address per (resolver, node) from the stream."""
     logs = tracked_logs(read_log_stream(spark, source_path, max_files_per_trigger), catalog, "resolver")
     topic0 = catalog.signature("resolver", "AddrChanged(bytes32,address)").topic0
     events = logs.where(F.get(F.col("topics"), 0) == topic0).select(
@@ -120,7 +135,7 @@ def start_current_addresses(
     latest = events.groupBy("address", "node").agg(F.max("_event").alias("_latest"))
     return (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_upsert_latest(warehouse, table))
+        .foreachBatch(_append_changes(warehouse, table))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()

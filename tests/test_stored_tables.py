@@ -56,6 +56,25 @@ def test_only_ranges_with_new_rows_are_compared(spark, sf001):
     assert warehouse.read(refresh.RAW_TABLE).count() == refresh.extract_full(src.logs, src.catalog).count()
 
 
+def test_checkpoint_counts_only_ranges_loaded_since_the_last_one(spark, sf001):
+    src = Sources(spark, sf001)
+    logs = tracked_logs(src.logs, src.catalog, "resolver")
+    warehouse, before = Warehouse.fresh(spark), 0
+    parts = [F.col("transaction_hash").rlike("[0-7]$") & (F.col("block_timestamp") < "2022-01-01"), F.col("block_timestamp") < "2023-01-01", F.lit(True)]
+    for part in [*parts, parts[-1]]:
+        arrived = logs.where(part)
+        refresh.extract_incremental(warehouse, arrived, src.catalog)
+        row = refresh.record_checkpoint(warehouse).first()
+        rows = arrived.select("transaction_hash", "log_index", "block_number").distinct().collect()
+        blocks = {r.block_number for r in rows}
+        assert (row.last_processed_block, row.blocks_processed) == (max(blocks), len(blocks))
+        assert (row.events_total, row.events_new) == (len(rows), len(rows) - before)
+        before = len(rows)
+    counted = warehouse.read("raw_logs_resolver_totals").count()
+    refresh.record_checkpoint(warehouse)
+    assert warehouse.read("raw_logs_resolver_totals").count() == counted
+
+
 @pytest.fixture(scope="module")
 def stored(spark, sf001):
     warehouse = Warehouse(spark, Warehouse.fresh(spark).root, keep_equal=True)

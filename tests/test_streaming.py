@@ -47,6 +47,19 @@ def test_streams_survive_restart_with_late_and_repeated_logs(spark):
 
     raw = warehouse.read("raw_logs").collect()
     assert sorted(r.block_number for r in raw) == [1500, 2000]
-    current = warehouse.read("current_eth_addresses").collect()
-    assert [(r.addr, r.last_updated_block) for r in current] == [(new, 2000)]
+    # the late batch changed no address, so it wrote the winning row again at most
+    assert {r.event.addr for r in warehouse.read(streams.ADDRESS_TABLE).collect()} == {new}
+    for _ in range(2):
+        current = streams.current_addresses(warehouse).collect()
+        assert [(r.addr, r.last_updated_block) for r in current] == [(new, 2000)]
+        streams.compact_addresses(warehouse)
+    assert warehouse.read(streams.ADDRESS_TABLE).count() == 1
+
+    # after a compaction a batch still writes only the keys it holds
+    third = b.LogBook()
+    third.add(b.RESOLVER, sig, [b.node_of("bob.eth")], b.encode(("address", old)), block=3000)
+    _write(spark, incoming, third, "part=3")
+    run()
+    assert warehouse.read(streams.ADDRESS_TABLE).count() == 2
+    assert {r.addr for r in streams.current_addresses(warehouse).collect()} == {old, new}
     assert all(r.last_updated_timestamp < dt.datetime(2100, 1, 1) for r in current)
