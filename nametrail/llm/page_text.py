@@ -5,9 +5,9 @@ by simple tree matching: blocks match when they have the same tag, and the
 blocks inside them are paired in order so that most match, equal texts first.
 A text that stands in the same place on nearly all pages is template, inside an
 article as well; what the pages fill in differently are the slots.  Pages with
-the same texts count once, so copies of a page do not make it a template.  Each
-task folds its pages into one wrapper per host and Spark merges those, so a
-host of any size costs a task no more than one wrapper.
+the same texts count once, so copies of a page do not make it a template.  The
+pages of a host are merged in parts and the parts in turn, one wrapper after the
+other, so a host of any size is shared among tasks that hold two wrappers each.
 
 A page's text is taken from its slots: those of its article where it marks one,
 and without those that their tag, role, class or id marks as menu, header,
@@ -26,10 +26,9 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from itertools import groupby
-from functools import lru_cache
+from functools import lru_cache, reduce
 from zlib import crc32
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +40,8 @@ from nametrail.llm.textbuffers import slabs
 TEMPLATE_PAGES = 4
 #: Share of a host's pages that must hold a text for it to be template.
 TEMPLATE_SHARE = 0.8
+#: Parts of a host that are merged at once, step by step.
+PARTS = (1024, 32, 1)
 #: Levels of blocks that are compared.
 LEVELS = 100
 #: Blocks of longer lists are paired piece by piece.
@@ -263,8 +264,8 @@ def _best_pairs(left: tuple, right: tuple) -> tuple[int, list]:
 def merged(a: tuple, b: tuple, pairs: list | None = None) -> tuple:
     """The wrapper of the pages of both.
 
-    Different texts in one place cancel each other page by page, so what is left
-    is the text of most pages, with a count too low by at most the pages without it.
+    Different texts in one place cancel each other page by page, so a text of
+    more than half the pages is always what is left, in whatever order they merge.
     """
     inner = {n: (m, found) for n, m, found in (aligned(a[3], b[3])[1] if pairs is None else pairs)}
     children, at = [], 0
@@ -282,11 +283,22 @@ def merged(a: tuple, b: tuple, pairs: list | None = None) -> tuple:
     return (a[0], text if same else None, same, (*children, *b[3][at:]))
 
 
-def fixed(wrapper: tuple, least: float) -> tuple:
-    """The wrapper with only the texts that at least ``least`` pages hold, and the blocks around them."""
+def fixed(wrapper: tuple, common: frozenset[int]) -> tuple:
+    """The wrapper with only the texts in ``common``, and the blocks around them."""
     tag, text, same, children = wrapper
-    kept = tuple(child for part in children if (child := fixed(part, least))[2] or child[3])
-    return (tag, text, same, kept) if same >= least else (tag, None, 0, kept)
+    kept = tuple(child for part in children if (child := fixed(part, common))[2] or child[3])
+    return (tag, text, same, kept) if text in common else (tag, None, 0, kept)
+
+
+def texts_of(seen: tuple) -> set[int]:
+    """Checksums of all texts in an outline."""
+    found, stack = set(), [seen]
+    while stack:
+        _, text, _, children = stack.pop()
+        stack.extend(children)
+        if text is not None:
+            found.add(text)
+    return found
 
 
 def template_nodes(root: Node, wrapper: tuple) -> set[int]:
@@ -318,33 +330,45 @@ def _frozen(value):
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``wrapper`` (JSON) from all ``pages`` (host, html)."""
+    """``host`` and its ``wrapper`` (JSON) from all ``pages`` (host, html).
+
+    Pages are dealt into parts by their content and merged in a fixed order, so
+    the wrapper does not depend on how Spark cuts the table.
+    """
 
     def outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, "html"):
-            seen = [json.dumps(outline(parse(page or "")), separators=(",", ":")) for page in slab.column("html").to_pylist()]
-            yield pa.record_batch([slab.column("host"), pa.array(seen, pa.string())], ["host", "outline"])
+            seen = [outline(parse(page or "")) for page in slab.column("html").to_pylist()]
+            texts = pa.array([sorted(texts_of(tree)) for tree in seen], pa.list_(pa.int64()))
+            trees = pa.array([json.dumps(tree, separators=(",", ":")) for tree in seen], pa.string())
+            yield pa.record_batch([slab.column("host"), trees, texts], ["host", "wrapper", "texts"])
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
-        for host, group in groupby(rows, key=lambda row: row[0]):
-            whole, n = None, 0
-            for n, (_, seen) in enumerate(group, start=1):
-                part = _frozen(json.loads(seen))
-                whole = part if whole is None else merged(whole, part)
-            yield pa.record_batch([pa.array([host]), pa.array([n], pa.int64()), pa.array([json.dumps(whole)])], ["host", "pages", "wrapper"])
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        whole, n = None, int(rows["pages"].sum())
-        for wrapper in sorted(rows["wrapper"]):
-            part = _frozen(json.loads(wrapper))
-            whole = part if whole is None else merged(whole, part)
-        least = max(TEMPLATE_SHARE * n, TEMPLATE_PAGES)
-        return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [json.dumps(fixed(whole, least))]})
-
-    different = pages.select("host", "html").mapInArrow(outlines, "host string, outline string").distinct()
-    folded = different.sortWithinPartitions("host", "outline").mapInArrow(fold, "host string, pages long, wrapper string")
-    return folded.groupBy("host").applyInPandas(merge, "host string, wrapper string")
+        for (host, part), group in groupby(rows, key=lambda row: row[:2]):
+            whole = reduce(merged, (_frozen(json.loads(tree)) for _, _, tree in group))
+            yield pa.record_batch([pa.array([host]), pa.array([part], pa.int64()), pa.array([json.dumps(whole)])], ["host", "part", "wrapper"])
+
+    def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = zip(batch.column("wrapper").to_pylist(), batch.column("common").to_pylist(), strict=True)
+            kept = [json.dumps(fixed(_frozen(json.loads(tree)), frozenset(common or ()))) for tree, common in found]
+            yield pa.record_batch([batch.column("host"), pa.array(kept, pa.string())], ["host", "wrapper"])
+
+    different = pages.select("host", "html").mapInArrow(outlines, "host string, wrapper string, texts array<long>").distinct()
+    different = materialize(different, "page-outlines")
+    whole = different.select("host", F.xxhash64("wrapper").alias("part"), "wrapper")
+    for parts in PARTS:
+        dealt = whole.withColumn("part", F.pmod("part", F.lit(parts).cast("long"))).repartition("host", "part")
+        whole = dealt.sortWithinPartitions("host", "part", "wrapper").mapInArrow(fold, "host string, part long, wrapper string")
+
+    # How many different pages hold a text is counted exactly, apart from the merging.
+    sizes = different.groupBy("host").agg(F.count("*").alias("pages"))
+    counts = different.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count("*").alias("held"))
+    enough = (F.col("held") >= TEMPLATE_PAGES) & (F.col("held") >= TEMPLATE_SHARE * F.col("pages"))
+    common = counts.where(F.col("held") >= TEMPLATE_PAGES).join(sizes, "host").where(enough)
+    common = common.groupBy("host").agg(F.collect_list("text").alias("common"))
+    return whole.join(common, "host", "left").select("host", "wrapper", "common").mapInArrow(prune, "host string, wrapper string")
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -77,6 +77,18 @@ def test_copies_of_a_page_make_no_template(spark):
     assert [text.count("Paragraph") for text in _texts(spark, mixed)] == [0] * 6 + [5] * 6
 
 
+def test_template_lines_are_counted_exactly_however_pages_are_dealt(spark):
+    """Made-up pages: one line on 85 of 100 pages, which is template, and one on 75, which is not."""
+    rows = []
+    for n in range(100):
+        lines = [f"Story {n}", *["Read more every week."] * (n >= 15), *["Filed under weather."] * (n < 75), f"End {n}"]
+        rows.append((n, "http://a/", "".join(f"<p>{line}</p>" for line in lines)))
+    expected = {n: "\n".join([f"Story {n}", *["Filed under weather."] * (n < 75), f"End {n}"]) for n in range(100)}
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for dealt in (frame.coalesce(1), frame.repartition(7), frame.repartitionByRange(3, "page_id")):
+        assert {row.page_id: row.text for row in page_text.extracted(dealt).collect()} == expected
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(5, "http://a/é", "<p>é</p>"), (2, "u\r\nx", "<p>é</p>"), (3, None, None), (4, "v", ""), (9, "w", "z" * 100_000)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
