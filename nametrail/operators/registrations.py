@@ -331,3 +331,38 @@ def renewal_cohorts(timeline: DataFrame, as_of: dt.datetime, grace_days: int = G
         F.coalesce("registered", F.lit(0)).alias("registered"),
         (F.coalesce("registered", F.lit(0)) / F.col("names")).alias("retention"),
     )
+
+
+def reconcile_registrations(
+    base_registered: DataFrame, base_renewed: DataFrame, registered: DataFrame, renewed: DataFrame, transactions: DataFrame
+) -> DataFrame:
+    """Registrar events beside the controller events of the same transaction, name and kind.
+
+    The registrar keeps the expiry and the controllers the price, so an event of
+    one side alone has no price or no effect, and two expiries that differ
+    point to a misread log.  Both sides are grouped at once, without a join.
+    """
+
+    def side(events: DataFrame, event: str, registrar: bool) -> DataFrame:
+        return events.where(F.col("label_hash").isNotNull()).select(
+            "transaction_hash", "label_hash", F.lit(event).alias("event"), "log_index", "expires", F.lit(registrar).alias("registrar")
+        )
+
+    rows = side(base_registered, "registered", True).unionByName(side(base_renewed, "renewed", True))
+    rows = rows.unionByName(side(registered, "registered", False)).unionByName(side(renewed, "renewed", False))
+    ours, theirs = F.col("registrar"), ~F.col("registrar")
+    last = lambda of: F.max_by("expires", F.when(of, F.col("log_index")))
+    both = rows.groupBy("transaction_hash", "label_hash", "event").agg(
+        F.count_if(ours).alias("registrar_events"),
+        F.count_if(theirs).alias("controller_events"),
+        last(ours).alias("registrar_expires"),
+        last(theirs).alias("controller_expires"),
+    )
+    status = (
+        F.when(F.col("controller_events") == 0, "no price")
+        .when(F.col("registrar_events") == 0, "no registrar event")
+        .when(F.col("registrar_expires").eqNullSafe(F.col("controller_expires")), "matched")
+        .otherwise("expiry differs")
+    )
+    called = transactions.select("transaction_hash", F.col("to_address").alias("called_contract"))
+    return both.withColumn("status", status).join(called, "transaction_hash", "left").select(*both.columns, "called_contract", "status")

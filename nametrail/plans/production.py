@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nametrail.functions import keccak
-from nametrail.operators import decode, names, registrations, state, tables, views
+from nametrail.operators import adoption, decode, names, registrations, state, tables, tenure, views
 from nametrail.plans.records import Decoded
 from nametrail.session import checkpoint_root
 from nametrail.sources import dictionary
 from nametrail.sources.extract import contract_interactions as interactions
-from nametrail.sources.extract import eth_usd_ticks
+from nametrail.sources.extract import eth_usd_ticks, tracked_logs
 from nametrail.sources.storage import Warehouse
 
 AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -408,3 +408,30 @@ def name_holders(spark, base_dir):
         p.d.latest_input(decode.transfer_batch),
         p.d.catalog.addresses("name_wrapper"),
     )
+
+
+def holder_tenure(spark, base_dir):
+    """For how long each account has held a .eth name, and until when it still does."""
+    d = Decoded(spark, base_dir)
+    events = (decode.base_transfer, decode.base_registered, decode.base_renewed, decode.name_migrated)
+    return tenure.holder_tenure(tenure.holdings(*map(d.latest_input, events), AS_OF))
+
+
+def reconcile_registrations(spark, base_dir):
+    """Registrar and controller events matched by transaction and name, with what does not agree."""
+    d = Decoded(spark, base_dir)
+    events = (decode.base_registered, decode.base_renewed, decode.controller_registered, decode.controller_renewed)
+    return registrations.reconcile_registrations(*map(d.event, events), d.src.transactions)
+
+
+def record_adoption(spark, base_dir):
+    """How many names hold each text key, coin address, content hash or ETH address at every month's end."""
+    d = Decoded(spark, base_dir)
+    events = (decode.text_changed, decode.address_changed, decode.contenthash_changed, decode.addr_changed)
+    return adoption.record_adoption(adoption.record_changes(*map(d.latest_input, events)), tracked_logs(d.src.logs, d.catalog, "resolver"))
+
+
+def subname_totals(spark, base_dir):
+    """Size of the tree below every second-level name."""
+    p = Production(spark, base_dir)
+    return names.subname_totals(p.d.node_creation, p.full_names, p.owners, p.resolutions)
