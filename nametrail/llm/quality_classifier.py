@@ -2,12 +2,13 @@
 
 Words enter by their hash and by their shape: the kinds of characters they
 hold and whether they repeat the word before.  The features of a text are its
-single words, its pairs of shapes and its triples of shapes, hashed into a
+single words, pairs and triples of words, and the same of shapes, hashed into a
 fixed number of cells; each cell's value is its share of the text's n-grams.
 
 Training follows the regularised leader (per-coordinate steps, with L1 and L2
 terms).  Several shards of a bounded sample are trained side by side and their
-weights averaged, so no task sees more than its shard.  A score is a sparse
+weights averaged, so no task sees more than its shard.  Rows are learned from in
+an order drawn from their content, so equal tables give equal scores.  A score is a sparse
 dot product with the weights, which have a fixed size and go to every task.
 
 A null or empty text has no features and gets the score of the bias alone.
@@ -64,11 +65,14 @@ def ngram_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes[1:] |= ((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])).astype(np.uint64) << np.uint64(7)
     pairs = shapes[1:] << np.uint64(8) | shapes[:-1] | np.uint64(1 << 30)
     triples = pairs[1:] << np.uint64(8) | shapes[:-2] | np.uint64(1 << 40)
-    cells = np.concatenate([words, mix(shapes + np.uint64(1 << 20)), mix(pairs), mix(triples)]) % np.uint64(CELLS)
+    two_words = mix(words[:-1] + np.uint64(1)) + words[1:]
+    three_words = mix(two_words[:-1] + np.uint64(2)) + words[2:]
+    ones = [words, mix(shapes + np.uint64(1 << 20))]
+    cells = np.concatenate([*ones, mix(two_words), mix(pairs), mix(three_words), mix(triples)]) % np.uint64(CELLS)
     pair_in, triple_in = owner[1:] == owner[:-1], owner[2:] == owner[:-2]
     whole = np.ones(owner.size, bool)
-    keep = np.concatenate([whole, whole, pair_in, triple_in])
-    return cells[keep].astype(np.int64), np.concatenate([owner, owner, owner[1:], owner[2:]])[keep]
+    keep = np.concatenate([whole, whole, pair_in, pair_in, triple_in, triple_in])
+    return cells[keep].astype(np.int64), np.concatenate([owner, owner, owner[1:], owner[1:], owner[2:], owner[2:]])[keep]
 
 
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +83,7 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.maximum(np.bincount(owner, minlength=slab.num_rows), 1)
         values = counts / totals[found // CELLS]
         lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (found % CELLS, values)]
-        yield pa.record_batch([slab.column("label"), slab.column("shard"), *lists], ["label", "shard", "cells", "shares"])
+        yield pa.record_batch([*map(slab.column, ("label", "shard", "place")), *lists], ["label", "shard", "place", "cells", "shares"])
 
 
 def follow_regularised_leader(cells, shares, labels, alpha=2.0, beta=1.0, l1=1e-4, l2=1e-5) -> np.ndarray:
@@ -120,26 +124,25 @@ def train(texts: DataFrame, labels: DataFrame, key: str, label: str) -> np.ndarr
     examples = (
         texts.select(F.col(key).alias("_id"), "text")
         .join(F.broadcast(sample), F.col("_id") == F.col("_key"))
-        .select("text", F.col("_label").cast("int").alias("label"), F.col("_shard").alias("shard"))
+        .select("text", F.col("_label").cast("int").alias("label"), F.col("_shard").alias("shard"), F.xxhash64("_key", "text", "_label").alias("place"))
     )
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("place")
         model = follow_regularised_leader(rows["cells"], rows["shares"], rows["label"])
         used = np.union1d(np.flatnonzero(model), [CELLS])
-        return pd.DataFrame({"cell": used, "weight": model[used]})
+        return pd.DataFrame({"shard": rows["shard"].iloc[0], "cell": used, "weight": model[used]})
 
     trained = (
-        examples.mapInArrow(_features, "label int, shard int, cells array<long>, shares array<double>")
+        examples.mapInArrow(_features, "label int, shard int, place long, cells array<long>, shares array<double>")
         .groupBy("shard")
-        .applyInPandas(fit, "cell long, weight double")
-        .groupBy("cell")
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("shards"))
+        .applyInPandas(fit, "shard int, cell long, weight double")
         .toPandas()
+        .sort_values(["shard", "cell"])
     )
-    model = np.zeros(CELLS + 1)
-    # Every shard reports its bias, so the bias tells how many shards had rows.
-    model[trained["cell"].to_numpy(np.int64)] = trained["weight"] / max(trained["shards"].max(), 1) if len(trained) else 0
-    return model
+    # At most SAMPLE_ROWS / SHARD_ROWS shards of CELLS weights, added up in a fixed order.
+    total = np.bincount(trained["cell"].to_numpy(np.int64), trained["weight"].to_numpy(float), minlength=CELLS + 1)
+    return total / max(trained["shard"].nunique(), 1)
 
 
 def score(texts: DataFrame, key: str, model: np.ndarray) -> DataFrame:

@@ -8,10 +8,11 @@ longest chain of calls that use each other.
 
 Rows that repeat a call id within a conversation count as one call, with the
 smallest row taken and the number of rows in ``copies``; the same goes for
-results.  A missing conversation or id is a value like any other.  Calls in a
+results.  Nothing is lost: what such a row says differently gets a line of its own
+with a fault and no ``step``, as does a result without a call.  A missing conversation or id is a value like any other.  Calls in a
 cycle, or after a call that does not exist, have a null ``step``.  Arguments
 that are no JSON object, or have a repeated name, are invalid and left out of
-the line.  Results without a call are not returned.
+the line.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFr
     answers = results.groupBy(link.alias("answers")).agg(F.min(F.struct("position", "content")).alias("result"))
     linked = materialize(
         made.join(answers, F.col("link") == F.col("answers"), "left").select(
-            "link.*", "call.*", "copies", F.col("result.content").alias("result"), F.col("answers").isNotNull().alias("answered")
+            "link.*", "call.*", "copies", F.col("result.content").alias("result"), F.col("answers").isNotNull().alias("answered"),
+            F.col("result").alias("answer"),
         ),
         "tool-calls",
     )
@@ -48,9 +50,25 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFr
     checked = linked.join(ordered(linked), same, "left").join(
         tools.select(F.col("tool").alias("known"), "parameters", "required"), F.col("tool") == F.col("known"), "left"
     )
-    return checked.withColumn("faults", faults()).select(
-        "conversation", "step", "position", "call_id", "copies", "faults", canonical_line().alias("line")
-    )
+    columns = ["conversation", "step", "position", "call_id", "copies", "faults", canonical_line().alias("line")]
+    return checked.withColumn("faults", faults()).select(*columns).unionByName(_unlinked(calls, results, linked).select(*columns))
+
+
+def _unlinked(calls: DataFrame, results: DataFrame, linked: DataFrame) -> DataFrame:
+    """Calls and results that say something else than the ones linked under their id."""
+
+    def others(rows: DataFrame, taken: DataFrame, fields: list[str], fault: str) -> DataFrame:
+        said = rows.groupBy(F.struct(*fields).alias("said")).agg(F.count("*").alias("copies"))
+        rest = said.join(taken, F.col("said") == F.col("taken"), "left_anti")
+        return rest.select("said.*", "copies", F.array(F.lit(fault)).alias("faults"))
+
+    fields = ["conversation", "call_id", "position", "tool", "arguments", "uses"]
+    repeated = others(calls, linked.select(F.struct(*fields).alias("taken")), fields, "repeated call id")
+    fields = ["conversation", "call_id", "position", "content"]
+    answers = linked.where("answered").select(F.struct("conversation", "call_id", "answer.position", "answer.content").alias("taken"))
+    spare = others(results.where(F.col("content").isNotNull()), answers, fields, "result without a call of its own")
+    both = repeated.unionByName(spare.withColumnRenamed("content", "result"), allowMissingColumns=True)
+    return both.withColumn("step", F.lit(None).cast("int"))
 
 
 def ordered(linked: DataFrame) -> DataFrame:

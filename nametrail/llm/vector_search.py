@@ -10,7 +10,8 @@ Queries run in blocks of ``block_queries``, so what a task holds does not
 grow with the number of queries, nor does what the driver holds; each task keeps
 k candidates per query and Spark merges those.
 
-Vectors that are null or hold a null or non-finite component take no part.
+Rows without an id and vectors that are null or hold a null or non-finite
+component take no part.
 Vectors of unequal length are compared over the shorter one.  A repeated id
 counts once per row.  Extra columns of the input are ignored.
 """
@@ -41,7 +42,7 @@ def quantized(vectors: DataFrame, id_column: str, vector_column: str, scale: int
         lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")),
     )
     return (
-        vectors.where(F.col(vector_column).isNotNull() & F.coalesce(finite, F.lit(False)))
+        vectors.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull() & F.coalesce(finite, F.lit(False)))
         .select(F.col(id_column).cast("long").alias("vec_id"), exact.alias("exact"))
         .withColumn("cells", F.transform("exact", lambda x: F.floor(x / F.lit(CELL)).cast("int")))
     )
@@ -104,17 +105,20 @@ def _column(values: pa.ListArray) -> np.ndarray:
     sizes = np.diff(values.offsets.to_numpy())
     flat = values.flatten().to_numpy(zero_copy_only=False)
     if len(sizes) and (sizes == sizes[0]).all():
-        return flat.reshape(len(sizes), sizes[0]).astype(np.int64)
+        return flat.reshape(len(sizes), sizes[0])
     return _matrix(np.split(flat, np.cumsum(sizes)[:-1]))
 
 
 def _scan_cells(batch, ids, vectors, best, k):
-    """Bounds from the cells, then exact scores in bound order for what can still enter the top k."""
+    """Bounds from the cells, then exact scores in bound order for what can still enter the top k.
+
+    ``exact`` is a view of the batch: only rows that the bounds ask for are touched.
+    """
     found = batch.column(0).to_numpy()
     exact, cells = _column(batch.column(1)), _column(batch.column(2))
     width = min(exact.shape[1], vectors.shape[1])
     exact, cells, wanted = exact[:, :width], cells[:, :width], vectors[:, :width]
-    wide = float(np.abs(wanted).max(initial=0)) * float(np.abs(exact).max(initial=0) + CELL) * max(width, 1) < 2.0**52
+    wide = float(np.abs(wanted).max(initial=0)) * CELL * (float(np.abs(cells).max(initial=0)) + 2) * max(width, 1) < 2.0**52
     # Scores below 2**52 are exact in floating point, where matrix products are fast.
     kind = np.float64 if wide else object
     floor = CELL * (wanted.astype(kind) @ cells.T.astype(kind))

@@ -12,7 +12,7 @@ MENU = "<nav><a href='/'>Home</a></nav>"
 def test_search_equals_brute_force(spark):
     made = np.random.default_rng(5).normal(size=(300, 8)).round(2)
     rows = [(n, [float(x) for x in vector]) for n, vector in enumerate(made)]
-    rows += [(300, rows[0][1]), (301, None), (302, [float("nan")] * 8), (303, [None] * 8)]
+    rows += [(300, rows[0][1]), (301, None), (302, [float("nan")] * 8), (303, [None] * 8), (None, rows[1][1])]
     index = vector_search.quantized(spark.createDataFrame(rows, "id long, v array<float>"), "id", "v", 1024)
     got = vector_search.top_k(index, index.where("vec_id % 50 = 0"), 5, block_queries=3).collect()
     exact = np.floor(1024 * np.array([v for _, v in rows[:301]], np.float32).astype(float)).astype(int)
@@ -127,6 +127,22 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert "unknown argument z" in got["f"].faults and json.loads(got["f"].line)["uses"] == ["e"]
 
 
+def test_no_call_or_result_is_lost(spark):
+    # Repeated ids and results without a call, made up for the test.
+    empty, none = [], None
+    calls = [("c", 1, "a", "add", "{}", empty), ("c", 1, "a", "add", "{}", empty), ("c", 2, "a", "sub", "{}", empty), (none, none, none, none, none, none)]
+    results = [("c", 3, "a", "first"), ("c", 4, "a", "second"), ("c", 5, "z", "orphan"), ("c", 5, "z", "orphan"), ("c", 6, "y", none), (none, none, none, "nobody")]
+    frames = [
+        spark.createDataFrame(calls, "conversation string, position int, call_id string, tool string, arguments string, uses array<string>"),
+        spark.createDataFrame(results, "conversation string, position int, call_id string, content string"),
+        spark.createDataFrame([("add", {}, []), ("sub", {}, [])], "tool string, parameters map<string,string>, required array<string>"),
+    ]
+    got = [(row.position, row.copies, json.loads(row.line)) for row in tool_calls.link_calls(*frames).collect()]
+    told = {(position, copies, line.get("tool"), line.get("result")) for position, copies, line in got}
+    assert told == {(1, 3, "add", "first"), (2, 1, "sub", None), (4, 1, None, "second"), (5, 2, None, "orphan"), (None, 1, None, "nobody")}
+    assert len(got) == len(told)
+
+
 def test_archive_records_have_the_headers_that_the_format_requires():
     record = web_archive.read_record(web_archive._record(7, "http://a.example/", b"page", None))
     assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"} <= record.keys()
