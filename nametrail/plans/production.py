@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nametrail.functions import keccak
-from nametrail.operators import adoption, decode, names, registrations, state, tables, tenure, views
+from nametrail.functions.abi import ZERO_ADDRESS
+from nametrail.operators import adoption, decode, lookalikes, names, registrations, state, tables, tenure, views
 from nametrail.plans.records import Decoded
 from nametrail.session import checkpoint_root
 from nametrail.sources import dictionary
@@ -435,3 +436,13 @@ def subname_totals(spark, base_dir):
     """Size of the tree below every second-level name."""
     p = Production(spark, base_dir)
     return names.subname_totals(p.d.node_creation, p.full_names, p.owners, p.resolutions)
+
+
+def lookalike_names(spark, base_dir):
+    """Names one typing slip away from a name an account goes by that pay somebody else."""
+    p = Production(spark, base_dir)
+    in_use = p.reverse_records.select("address", keccak.normalized("name").alias("name"))
+    # Names that normalizing changes can't be reached by typing them.
+    paying = p.resolutions.where(F.col("name").endswith(".eth") & (F.col("addr") != ZERO_ADDRESS)).select("node", "name", "addr")
+    typed = paying.withColumn("normalized", keccak.normalized("name")).where("name = normalized")
+    return lookalikes.lookalike_names(in_use, typed)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nametrail.operators import decode
+from nametrail.operators.changes import table_changes
 from nametrail.plans.production import Production, extend_label_dictionary
 from nametrail.session import checkpoint_root
 from nametrail.sources.catalog import Catalog
@@ -192,6 +193,19 @@ def publish_production(production: Production, warehouse: Warehouse) -> dict[str
     return out
 
 
+def publish_changes(warehouse: Warehouse, current: DataFrame, name: str, key: str) -> DataFrame:
+    """Bring a stored table up to date and store beside it which rows changed.
+
+    The changes are published first, so nobody sees a new version whose changes
+    are not known; a run that fails in between is simply repeated.
+    """
+    checkpoint_root(warehouse.spark)
+    current = current.checkpoint(eager=True)
+    changes = warehouse.publish(table_changes(warehouse.read(name), current, key), f"{name}_changes")
+    warehouse.publish(current, name)
+    return changes
+
+
 def production_from_raw(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> Production:
     """Production tables that decode from the published raw layer.
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from nametrail.operators import names, tenure
-from nametrail.plans import decoding, production, records
+from nametrail.operators import lookalikes, names, tenure
+from nametrail.plans import decoding, production, records, refresh
 from nametrail.sources.extract import tracked_logs
+from nametrail.sources.storage import Warehouse
 from nametrail.sources.tables import Sources
 
 ZERO = "0x" + "00" * 20
@@ -143,3 +145,44 @@ def test_subnames_of_the_stored_logs(spark, sf001):
             expected[path[-3]] += 1
     got = production.subname_totals(spark, sf001).collect()
     assert {row.node: row.subnames for row in got} == expected and got
+
+
+def _slips(label, alphabet):
+    """All labels one slip away from ``label``."""
+    cuts = [(label[:n], label[n:]) for n in range(len(label) + 1)]
+    made = {a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in alphabet}
+    made |= {a + c + b[1:] for a, b in cuts if b for c in alphabet} | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}
+    return made - {label}
+
+
+def test_labels_one_slip_apart(spark):
+    """Made-up labels over a small alphabet, with runs of one letter and a character outside the basic plane."""
+    draw, alphabet = random.Random(3), "ab 🦊"
+    labels = sorted({"".join(draw.choice(alphabet) for _ in range(draw.randrange(1, 7))) for _ in range(300)})
+    frame = spark.createDataFrame([(label,) for label in labels], "label string")
+    got = sorted(map(tuple, lookalikes.one_slip_apart(frame, frame).collect()))
+    assert got == sorted((a, b) for a in labels for b in _slips(a, alphabet) & set(labels)) and got
+
+
+def test_lookalikes_pay_somebody_else(spark):
+    used = spark.createDataFrame([("A", "alice.eth"), ("A", "x.alice.eth"), ("A", ".eth"), ("B", "bob.eth\n")], "address string, name string")
+    rows = [("1", "alcie.eth", "B"), ("2", "alices.eth", "B"), ("3", "alicia.eth", "B"), ("4", "alic.eth", "A"), ("5", "alice.eth", "B"), ("6", "alice.com", "B"), ("7", None, "B")]
+    got = lookalikes.lookalike_names(used, spark.createDataFrame(rows, "node string, name string, addr string")).collect()
+    assert {tuple(row) for row in got} == {("A", "alice.eth", "alcie.eth", "1", "B"), ("A", "alice.eth", "alices.eth", "2", "B")} and len(got) == 2
+
+
+def test_changes_bring_a_copy_up_to_date(spark):
+    schema = "node string, name string, addr string"
+    warehouse = Warehouse.fresh(spark)
+    before = {"same": ("s", None), "gone": ("g", "1"), "set": ("n", None), "both": ("b", "1"), "blank": (None, "1")}
+    after = {"same": ("s", None), "set": ("n", "1"), "both": ("c", "2"), "blank": ("", "1"), "new": (None, None)}
+    frame = lambda rows: spark.createDataFrame([(node, *values) for node, values in rows.items()], schema)
+    warehouse.publish(frame(before), "resolutions")
+    changes = refresh.publish_changes(warehouse, frame(after), "resolutions", "node").collect()
+    assert {row.node: (row.change, row.changed_columns) for row in changes} == {
+        "gone": ("removed", []), "set": ("changed", ["addr"]), "both": ("changed", ["name", "addr"]), "blank": ("changed", ["name"]), "new": ("added", []),
+    }
+    copy = {node: values for node, values in before.items() if node not in {row.node for row in changes}}
+    copy |= {row.node: (row.name, row.addr) for row in changes if row.change != "removed"}
+    assert copy == after == {row.node: tuple(row)[1:] for row in warehouse.read("resolutions").collect()}
+    assert refresh.publish_changes(warehouse, frame(after), "resolutions", "node").isEmpty()
