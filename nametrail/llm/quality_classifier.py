@@ -2,7 +2,7 @@
 
 Words enter by their hash and by their shape: the kinds of characters they
 hold and whether they repeat the word before.  The features of a text are its
-single words, pairs and triples of words, and the same of shapes, hashed into a
+single words, its pairs of shapes and its triples of shapes, hashed into a
 fixed number of cells; each cell's value is its share of the text's n-grams.
 
 Training follows the regularised leader (per-coordinate steps, with L1 and L2
@@ -65,14 +65,11 @@ def ngram_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes[1:] |= ((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])).astype(np.uint64) << np.uint64(7)
     pairs = shapes[1:] << np.uint64(8) | shapes[:-1] | np.uint64(1 << 30)
     triples = pairs[1:] << np.uint64(8) | shapes[:-2] | np.uint64(1 << 40)
-    two_words = mix(words[:-1] + np.uint64(1)) + words[1:]
-    three_words = mix(two_words[:-1] + np.uint64(2)) + words[2:]
-    ones = [words, mix(shapes + np.uint64(1 << 20))]
-    cells = np.concatenate([*ones, mix(two_words), mix(pairs), mix(three_words), mix(triples)]) % np.uint64(CELLS)
+    cells = np.concatenate([words, mix(shapes + np.uint64(1 << 20)), mix(pairs), mix(triples)]) % np.uint64(CELLS)
     pair_in, triple_in = owner[1:] == owner[:-1], owner[2:] == owner[:-2]
     whole = np.ones(owner.size, bool)
-    keep = np.concatenate([whole, whole, pair_in, pair_in, triple_in, triple_in])
-    return cells[keep].astype(np.int64), np.concatenate([owner, owner, owner[1:], owner[1:], owner[2:], owner[2:]])[keep]
+    keep = np.concatenate([whole, whole, pair_in, triple_in])
+    return cells[keep].astype(np.int64), np.concatenate([owner, owner, owner[1:], owner[2:]])[keep]
 
 
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +134,16 @@ def train(texts: DataFrame, labels: DataFrame, key: str, label: str) -> np.ndarr
         examples.mapInArrow(_features, "label int, shard int, place long, cells array<long>, shares array<double>")
         .groupBy("shard")
         .applyInPandas(fit, "shard int, cell long, weight double")
+        .groupBy("cell")
+        .agg(F.sort_array(F.collect_list(F.struct("shard", "weight"))).alias("found"))
+        # Each cell has a weight per shard at most; they are added up in a fixed order.
+        .select("cell", F.aggregate("found", F.lit(0.0), lambda total, one: total + one["weight"]).alias("weight"), F.size("found").alias("shards"))
         .toPandas()
-        .sort_values(["shard", "cell"])
     )
-    # At most SAMPLE_ROWS / SHARD_ROWS shards of CELLS weights, added up in a fixed order.
-    total = np.bincount(trained["cell"].to_numpy(np.int64), trained["weight"].to_numpy(float), minlength=CELLS + 1)
-    return total / max(trained["shard"].nunique(), 1)
+    model = np.zeros(CELLS + 1)
+    # Every shard reports its bias, so the bias tells how many shards had rows.
+    model[trained["cell"].to_numpy(np.int64)] = trained["weight"] / max(trained["shards"].max(), 1) if len(trained) else 0
+    return model
 
 
 def score(texts: DataFrame, key: str, model: np.ndarray) -> DataFrame:
