@@ -2,7 +2,7 @@
 
 Words enter by their hash and by their shape: the kinds of characters they
 hold and whether they repeat the word before.  The features of a text are its
-single words, its pairs of shapes and its triples of shapes, hashed into a
+single words, pairs and triples of words, and the same of shapes, hashed into a
 fixed number of cells; each cell's value is its share of the text's n-grams.
 
 Training follows the regularised leader (per-coordinate steps, with L1 and L2
@@ -65,11 +65,13 @@ def ngram_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes[1:] |= ((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])).astype(np.uint64) << np.uint64(7)
     pairs = shapes[1:] << np.uint64(8) | shapes[:-1] | np.uint64(1 << 30)
     triples = pairs[1:] << np.uint64(8) | shapes[:-2] | np.uint64(1 << 40)
-    cells = np.concatenate([words, mix(shapes + np.uint64(1 << 20)), mix(pairs), mix(triples)]) % np.uint64(CELLS)
+    two_words = mix(words[:-1] + np.uint64(1)) + words[1:]
+    three_words = mix(two_words[:-1] + np.uint64(2)) + words[2:]
     pair_in, triple_in = owner[1:] == owner[:-1], owner[2:] == owner[:-2]
-    whole = np.ones(owner.size, bool)
-    keep = np.concatenate([whole, whole, pair_in, triple_in])
-    return cells[keep].astype(np.int64), np.concatenate([owner, owner, owner[1:], owner[2:]])[keep]
+    hashes = [words, mix(shapes + np.uint64(1 << 20))]
+    hashes += [mix(found[pair_in]) for found in (two_words, pairs)] + [mix(found[triple_in]) for found in (three_words, triples)]
+    owners = [owner, owner, *[owner[1:][pair_in]] * 2, *[owner[2:][triple_in]] * 2]
+    return (np.concatenate(hashes) % np.uint64(CELLS)).astype(np.int64), np.concatenate(owners)
 
 
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from nametrail.llm import bpe, fingerprints, near_duplicates, quality_classifier, repeated_passages, source_mixing
 from pyspark.sql import functions as F
@@ -196,3 +197,14 @@ def test_passages_with_null_and_shared_ids(spark):
     frame = spark.createDataFrame(rows, "id long, text string").withColumn("kept", F.lit(1))
     got = {(row.doc, row.rest.kept, bytes(row.kept).decode()) for row in repeated_passages.without_repeats(frame, "id").collect()}
     assert got == {(None, 1, f"n# {other}"), (None, 1, "m"), (4, 1, f"x {shared}"), (4, 1, f"y {shared} % {third}"), (9, 1, "z")}
+
+
+def test_classifier_features_are_all_runs_of_one_to_three_words():
+    texts = ["big dog ran far", "dog big ran far", "one", "", None, "ends here"]
+    cells, owner = quality_classifier.ngram_cells(pa.array(texts))
+    # words and shapes have the same number of runs
+    runs = [2 * sum(max(len((text or "").split()) - n, 0) for n in range(3)) for text in texts]
+    assert np.bincount(owner, minlength=len(texts)).tolist() == runs
+    first, second = (set(cells[owner == n].tolist()) for n in (0, 1))
+    # the same words in another order share single words, but not the pairs and triples around the change
+    assert len(first - second) >= 4 and first & second
