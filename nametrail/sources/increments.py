@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nametrail.session import checkpoint_root
+from nametrail.sources.catalog import LOG_FAMILIES
 from nametrail.sources.extract import LOG_KEY, distinct_logs
 from nametrail.sources.storage import Warehouse
 
@@ -35,9 +36,17 @@ def _progress(table: str) -> str:
     return f"{table}_progress"
 
 
+def _totals(table: str, family: str) -> str:
+    return f"{table}_{family}_totals"
+
+
+def _delivered(logs: DataFrame) -> DataFrame:
+    return _with_range(logs.select("block_number")).groupBy("block_range").agg(F.count("*").alias("delivered"))
+
+
 def changed_ranges(warehouse: Warehouse, logs: DataFrame, table: str) -> DataFrame:
     """``block_range`` and ``delivered`` of the ranges that hold other rows than at the last load."""
-    counts = _with_range(logs.select("block_number")).groupBy("block_range").agg(F.count("*").alias("delivered"))
+    counts = _delivered(logs)
     if warehouse.exists(_progress(table)):
         counts = counts.join(warehouse.read(_progress(table)), ["block_range", "delivered"], "left_anti")
     checkpoint_root(warehouse.spark)
@@ -64,13 +73,26 @@ def record_progress(warehouse: Warehouse, table: str, ranges: DataFrame) -> None
         warehouse.append(ranges.coalesce(1), _progress(table))
 
 
+def restart_ranges(warehouse: Warehouse, logs: DataFrame, table: str, changes: DataFrame) -> None:
+    """Take ``logs`` as loaded in full, and have the ranges of ``changes`` counted again.
+
+    For a source that took rows back, so that its counts may have fallen.
+    """
+    warehouse.publish(_delivered(logs).coalesce(1), _progress(table))
+    touched = _with_range(changes).select("block_range").distinct()
+    for family in LOG_FAMILIES:
+        if warehouse.exists(_totals(table, family)):
+            kept = warehouse.read(_totals(table, family)).join(touched, "block_range", "left_anti")
+            warehouse.publish(kept.coalesce(1), _totals(table, family))
+
+
 def range_totals(warehouse: Warehouse, table: str, family: str) -> DataFrame:
     """``events``, ``blocks`` and ``last_block`` of one contract family in every loaded range of ``table``.
 
     Counts are stored with the progress they belong to, so a range is counted
     again only after it was loaded again.
     """
-    stored = f"{table}_{family}_totals"
+    stored = _totals(table, family)
     # The source only grows, so the highest count of a range is its latest.
     latest = warehouse.read(_progress(table)).groupBy("block_range").agg(F.max("delivered").alias("delivered"))
     if warehouse.exists(stored):
