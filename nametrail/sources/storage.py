@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,7 +112,14 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        written = self.spark.read.parquet(path)
+        try:
+            written = self.spark.read.parquet(path)
+        except AnalysisException as err:
+            if err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # An empty table in folders has no file yet that tells its columns.
+            df.limit(0).write.mode("append").parquet(path)
+            written = self.spark.read.parquet(path)
         if self.keep_equal and self.exists(name) and _same_rows(written, self.read(name)):
             return self.read(name)
         rows = written.count()
