@@ -1,8 +1,8 @@
 """Web archives packaged as ZIP files, written and read by ranges.
 
-A package is a ZIP file of stored (uncompressed) members: ``archive/data.warc``
-with the WARC records and ``indexes/index.cdxj`` with one line per record that
-tells its offset and length.  A reader parses the ZIP directory (also the
+A package is a ZIP file of stored members: ``archive/data.warc.gz`` with the
+WARC records, each a gzip member of its own, and ``indexes/index.cdxj`` with one
+line per record that tells its offset and length.  A reader parses the ZIP directory (also the
 ZIP64 one), finds both members in the file, reads the index, and then reads
 each record by its byte range; nothing is extracted.
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
 import io
 import json
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from nametrail.llm.storage import materialize
 from nametrail.session import new_work_dir
 
-WARC_MEMBER = "archive/data.warc"
+WARC_MEMBER = "archive/data.warc.gz"
 INDEX_MEMBER = "indexes/index.cdxj"
 PACKAGE_BYTES = 32 << 20
 RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -85,7 +86,8 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for page_id, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 start = records.tell()
-                records.write(_record(page_id, url or "", (html or "").encode(), refers_to))
+                record = _record(page_id, url or "", (html or "").encode(), refers_to)
+                records.write(gzip.compress(record, compresslevel=1))
                 index.append({"page_id": page_id, "url": url, "offset": start, "length": records.tell() - start})
                 if records.tell() >= PACKAGE_BYTES:
                     yield store(records, index)
@@ -172,7 +174,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     def rows(file: pa.NativeFile, archive: Member, lines: list[dict]) -> pa.RecordBatch:
         out = []
         for line in lines:
-            record = read_record(file.read_at(line["length"], archive.start + line["offset"]))
+            record = read_record(gzip.decompress(file.read_at(line["length"], archive.start + line["offset"])))
             revisit = record["WARC-Type"] == "revisit"
             digest = record["WARC-Payload-Digest"].removeprefix("sha1:")
             if not revisit and sha1_base32(record["payload"]) != digest:

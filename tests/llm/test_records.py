@@ -103,6 +103,14 @@ def test_archives_round_trip(spark, tmp_path):
         assert row.payload is None if row.record_type == "revisit" else bytes(row.payload) == texts[n]
 
 
+def test_archives_are_smaller_than_their_pages(spark, tmp_path):
+    pages = [(n, "http://a/", f"<p>Story {n}</p>" + "<li>All the news of the week</li>" * 2000) for n in range(9)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    packages = web_archive.write_packages(web_archive.with_first_copy(frame), str(tmp_path)).checkpoint()
+    assert sum(path.stat().st_size for path in tmp_path.glob("*.wacz")) < sum(len(html) for _, _, html in pages) / 10
+    assert {(row.page_id, bytes(row.payload).decode()) for row in web_archive.read_packages(packages).collect()} == {(n, html) for n, _, html in pages}
+
+
 def test_calls_are_linked_ordered_and_checked(spark):
     # Calls and results made up for the test.
     calls = [
