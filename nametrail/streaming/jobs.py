@@ -13,6 +13,9 @@ from nametrail.sources.tables import Sources, stream_path
 from nametrail.streaming import logs as streams
 
 
+BATCH_BYTES = 1 << 30
+
+
 def _run_twice(start) -> None:
     for _ in range(2):
         query = start()
@@ -33,14 +36,14 @@ def stream_extract_logs(spark, base_dir, max_files_per_trigger: int | None = 1):
     return warehouse.read("raw_logs").select(*streams.RAW_COLUMNS)
 
 
-def stream_current_addresses(spark, base_dir, max_files_per_trigger: int | None = 1):
+def stream_current_addresses(spark, base_dir, max_bytes_per_trigger: int = BATCH_BYTES):
     src = Sources(spark, base_dir)
     warehouse = Warehouse.fresh(spark, "stream-addresses")
     checkpoint = new_work_dir(spark, "stream-addresses-checkpoint")
     _run_twice(
         lambda: streams.start_current_addresses(
             spark, stream_path(base_dir, "chain_logs"), src.catalog, warehouse, checkpoint,
-            max_files_per_trigger=max_files_per_trigger,
+            max_bytes_per_trigger=max_bytes_per_trigger,
         )
     )
     streams.compact_addresses(warehouse)

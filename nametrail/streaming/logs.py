@@ -5,8 +5,8 @@ schema, and keep their progress in a checkpoint folder, so a stopped stream
 resumes where it left off.
 
 * :func:`start_extract` appends tracked logs to the raw layer.  Each
-  micro-batch is deduplicated and anti-joined against the target over the
-  batch's block range, so a re-delivered log or a batch replayed after a
+  micro-batch is deduplicated, and what overlaps the target's blocks is
+  anti-joined against it, so a re-delivered log or a batch replayed after a
   failure adds nothing.  The target table itself is the deduplication state;
   no unbounded state store is kept.
 * :func:`start_current_addresses` keeps the current ETH address per
@@ -16,6 +16,10 @@ resumes where it left off.
   :func:`current_addresses` reads the latest row of each key, and
   :func:`compact_addresses` folds the changes into one row per key, as often
   as readers need it and apart from the stream.
+
+Every micro-batch has a price of its own (progress, state, files), so batches
+are best bounded by their bytes: then their number follows the volume of the
+logs, not the number of files they arrive in.
 """
 
 from __future__ import annotations
@@ -34,10 +38,15 @@ ADDRESS_TABLE = "current_eth_addresses"
 ADDRESS_COLUMNS = ["address", "node", "addr", "last_updated_timestamp", "last_updated_block", "last_updated_tx"]
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """The log files of ``path`` in the order of their arrival; a batch is bounded by files or by bytes, not both."""
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 
@@ -67,9 +76,10 @@ def start_extract(
     checkpoint_path: str,
     table: str = "raw_logs",
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start appending tracked logs from the stream to ``table``; runs until caught up."""
-    stream = tracked_logs(read_log_stream(spark, source_path, max_files_per_trigger), catalog)
+    stream = tracked_logs(read_log_stream(spark, source_path, max_files_per_trigger, max_bytes_per_trigger), catalog)
     return (
         stream.writeStream.foreachBatch(_append_new(warehouse, table, catalog))
         .option("checkpointLocation", checkpoint_path)
@@ -117,9 +127,10 @@ def start_current_addresses(
     checkpoint_path: str,
     table: str = ADDRESS_TABLE,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start storing each change of a current ETH address per (resolver, node) from the stream."""
-    logs = tracked_logs(read_log_stream(spark, source_path, max_files_per_trigger), catalog, "resolver")
+    logs = tracked_logs(read_log_stream(spark, source_path, max_files_per_trigger, max_bytes_per_trigger), catalog, "resolver")
     topic0 = catalog.signature("resolver", "AddrChanged(bytes32,address)").topic0
     events = logs.where(F.get(F.col("topics"), 0) == topic0).select(
         F.col("address"),
