@@ -23,14 +23,14 @@ def _run_twice(start) -> None:
         query.stop()
 
 
-def stream_extract_logs(spark, base_dir, max_files_per_trigger: int | None = 1):
+def stream_extract_logs(spark, base_dir, max_bytes_per_trigger: int = BATCH_BYTES):
     src = Sources(spark, base_dir)
     warehouse = Warehouse.fresh(spark, "stream-extract")
     checkpoint = new_work_dir(spark, "stream-extract-checkpoint")
     _run_twice(
         lambda: streams.start_extract(
             spark, stream_path(base_dir, "chain_logs"), src.catalog, warehouse, checkpoint,
-            max_files_per_trigger=max_files_per_trigger,
+            max_bytes_per_trigger=max_bytes_per_trigger,
         )
     )
     return warehouse.read("raw_logs").select(*streams.RAW_COLUMNS)

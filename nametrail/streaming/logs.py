@@ -30,7 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nametrail.operators import decode
 from nametrail.sources.catalog import Catalog
-from nametrail.sources.extract import LOG_KEY, RAW_COLUMNS, RAW_PARTITIONS, distinct_logs, raw_layout, tracked_logs
+from nametrail.sources.extract import LOG_KEY, RAW_COLUMNS, RAW_PARTITIONS, raw_layout, tracked_logs
+from nametrail.sources.increments import RANGE_BLOCKS
 from nametrail.sources.storage import Warehouse
 from nametrail.sources.tables import LOG_SCHEMA
 
@@ -52,17 +53,19 @@ def read_log_stream(
 
 def _append_new(warehouse: Warehouse, table: str, catalog: Catalog):
     def write(batch: DataFrame, _epoch: int) -> None:
-        rows = distinct_logs(batch).select(*RAW_COLUMNS)
+        rows = batch.select(*RAW_COLUMNS)
         span = rows.agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).first()
         if span["lo"] is None:
             return
         if warehouse.exists(table):
-            known = (
-                warehouse.read(table)
-                .where(F.col("block_number").between(span["lo"], span["hi"]))
-                .select(*LOG_KEY)
-            )
-            rows = rows.join(known, LOG_KEY, "left_anti")
+            known = warehouse.read(table).where(F.col("block_number").between(span["lo"], span["hi"]))
+            top = known.agg(F.max("block_number")).first()[0]
+            if top is not None:
+                # Logs of later blocks, most of a batch that arrives in order, cannot be known yet,
+                # save those that moved on by some blocks when the chain replaced one.
+                later = F.col("block_number") > top + RANGE_BLOCKS
+                overlap = rows.where(~later).join(known.select(*LOG_KEY), LOG_KEY, "left_anti")
+                rows = rows.where(later).unionByName(overlap)
         warehouse.append(raw_layout(rows, catalog), table, partition_by=RAW_PARTITIONS)
 
     return write
