@@ -48,7 +48,10 @@ def extract_full(logs: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def publish_raw(warehouse: Warehouse, raw: DataFrame, catalog: Catalog) -> DataFrame:
-    """Replace the raw layer atomically; folders by family and event kind."""
+    """Replace the raw layer atomically; folders by family and event kind.
+
+    ``raw`` may hold repeated deliveries: each log is stored once.
+    """
     written = warehouse.publish(raw_layout(raw, catalog), RAW_TABLE, partition_by=RAW_PARTITIONS)
     return written.select(*RAW_COLUMNS)
 
@@ -72,10 +75,10 @@ def extract_incremental(
     if topic0s is not None:
         tracked = with_topic0(tracked, topic0s)
     ranges = changed_ranges(warehouse, tracked, table)
-    fresh = missing_logs(warehouse, tracked, table, ranges).select(*RAW_COLUMNS).checkpoint(eager=True)
-    warehouse.append(raw_layout(fresh, catalog), table, partition_by=RAW_PARTITIONS)
+    fresh = raw_layout(missing_logs(warehouse, tracked, table, ranges), catalog).checkpoint(eager=True)
+    warehouse.append(fresh, table, partition_by=RAW_PARTITIONS)
     record_progress(warehouse, table, ranges)
-    return fresh
+    return fresh.select(*RAW_COLUMNS)
 
 
 def load_registrar_events(warehouse: Warehouse, logs: DataFrame, catalog: Catalog) -> DataFrame:
@@ -86,7 +89,7 @@ def load_registrar_events(warehouse: Warehouse, logs: DataFrame, catalog: Catalo
     """
     wanted = with_topic0(tracked_logs(logs, catalog, "base_registrar"), decode.registrar_topics(catalog))
     ranges = changed_ranges(warehouse, wanted, REGISTRAR_TABLE)
-    fresh = missing_logs(warehouse, wanted, REGISTRAR_TABLE, ranges)
+    fresh = distinct_logs(missing_logs(warehouse, wanted, REGISTRAR_TABLE, ranges))
     # The stored table is part of the plan that finds the new rows, so they are fixed before it grows.
     warehouse.append(decode.registrar_events(fresh, catalog).checkpoint(eager=True), REGISTRAR_TABLE)
     record_progress(warehouse, REGISTRAR_TABLE, ranges)
@@ -229,7 +232,7 @@ def rebuild_all(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> dic
 def extract_tracked_logs(spark, base_dir):
     """Full load of the raw layer into a fresh warehouse; returns what was written."""
     src = Sources(spark, base_dir)
-    return publish_raw(Warehouse.fresh(spark), extract_full(src.logs, src.catalog), src.catalog)
+    return publish_raw(Warehouse.fresh(spark), tracked_logs(src.logs, src.catalog), src.catalog)
 
 
 def full_rebuild(spark, base_dir):

@@ -5,8 +5,9 @@ beside each incrementally loaded table stands a small progress table: how many
 source rows each range of ``RANGE_BLOCKS`` blocks had when it was last loaded.
 A run counts the source again (combined before the shuffle, so next to nothing
 crosses the network) and looks only at ranges whose count has changed.  Among
-them, ranges above the table's highest block are new as a whole; the others
-are compared log by log.
+them, ranges above the table's highest block are new as a whole.  Of the others
+one digest per range is compared first, and only those that differ are
+compared log by log.
 
 Progress is recorded after the rows are stored.  A run that fails in between
 is repeated in full and adds nothing twice.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from nametrail.session import checkpoint_root
 from nametrail.sources.catalog import LOG_FAMILIES
-from nametrail.sources.extract import LOG_KEY, distinct_logs
+from nametrail.sources.extract import LOG_KEY
 from nametrail.sources.storage import Warehouse
 
 RANGE_BLOCKS = 10_000
@@ -53,18 +54,48 @@ def changed_ranges(warehouse: Warehouse, logs: DataFrame, table: str) -> DataFra
     return counts.checkpoint(eager=True)
 
 
+def rows_in(rows: DataFrame, ranges: DataFrame, blocks: int = RANGE_BLOCKS) -> DataFrame:
+    """The rows whose blocks lie in ``ranges`` of ``blocks`` blocks.
+
+    The list of ranges is bounded by the length of the chain, so it goes to the
+    rows; Spark does not know its size and would shuffle them all.
+    """
+    ranged = rows.withColumn("block_range", F.floor(F.col("block_number") / blocks))
+    return ranged.join(F.broadcast(ranges.select("block_range")), "block_range", "left_semi").drop("block_range")
+
+
+def differing_ranges(one: DataFrame, other: DataFrame, identity: list[str], blocks: int = RANGE_BLOCKS) -> DataFrame:
+    """``block_range`` of every range in which the two tables hold different logs.
+
+    Copies of a log count once.  Two numbers per log are shuffled, not the logs.
+    """
+
+    def digests(logs: DataFrame, name: str) -> DataFrame:
+        block_range = F.floor(F.col("block_number") / blocks).alias("block_range")
+        hashes = logs.select(block_range, F.xxhash64(*identity).alias("log")).repartition("block_range").distinct()
+        return hashes.groupBy("block_range").agg(F.sum(F.col("log").cast("decimal(20,0)")).alias(name))
+
+    both = digests(one, "was").join(digests(other, "now"), "block_range", "full")
+    checkpoint_root(one.sparkSession)
+    return both.where(~F.col("was").eqNullSafe(F.col("now"))).select("block_range").checkpoint(eager=True)
+
+
 def missing_logs(warehouse: Warehouse, logs: DataFrame, table: str, ranges: DataFrame) -> DataFrame:
-    """Each log of ``ranges`` that ``table`` does not hold, once."""
-    wanted = ranges.select("block_range")
-    fresh = _with_range(logs).join(wanted, "block_range", "left_semi").drop("block_range")
+    """The logs of ``ranges`` that ``table`` does not hold; repeated deliveries are still present."""
+    high = None
     if warehouse.exists(table):
         stored = warehouse.read(table).select(*LOG_KEY, "block_number")
         high = stored.agg(F.max("block_number")).first()[0]
-        known = wanted.where(F.col("block_range") * RANGE_BLOCKS <= F.lit(high))
-        if not known.isEmpty():
-            held = _with_range(stored).join(known, "block_range", "left_semi").select(*LOG_KEY)
-            fresh = fresh.join(held, LOG_KEY, "left_anti")
-    return distinct_logs(fresh)
+    if high is None:
+        return rows_in(logs, ranges)
+    # The range after the highest block counts as known, too: a log may have moved on by a block.
+    is_known = (F.col("block_range") - 1) * RANGE_BLOCKS <= F.lit(high)
+    known = ranges.where(is_known)
+    if known.isEmpty():
+        return rows_in(logs, ranges)
+    differ = differing_ranges(rows_in(stored, known), rows_in(logs, known), LOG_KEY)
+    late = rows_in(logs, differ).join(rows_in(stored, differ), LOG_KEY, "left_anti")
+    return rows_in(logs, ranges.where(~is_known)).unionByName(late.select(*logs.columns))
 
 
 def record_progress(warehouse: Warehouse, table: str, ranges: DataFrame) -> None:
