@@ -4,10 +4,9 @@ A replaced block comes back with another hash, and its transactions may move
 to other blocks or vanish.  So here a log is the same only if its block,
 transaction and index all agree, and whatever the source no longer holds goes.
 
-Both tables are first compared by one digest per ``RANGE_BLOCKS`` blocks, which
-combines before the shuffle; only ranges whose digests differ are compared log
-by log.  Copies in the source make their range differ, which costs a
-comparison and changes nothing.
+Both tables are first compared by one digest per ``RANGE_BLOCKS`` blocks; only
+ranges whose digests differ are compared log by log.  Copies in the source
+don't change a digest.
 """
 
 from __future__ import annotations
@@ -17,10 +16,9 @@ from pyspark.sql import functions as F
 
 from nametrail.operators import decode, state
 from nametrail.plans.refresh import RAW_TABLE
-from nametrail.session import checkpoint_root
 from nametrail.sources.catalog import Catalog
 from nametrail.sources.extract import RAW_COLUMNS, RAW_PARTITIONS, raw_layout, tracked_logs
-from nametrail.sources.increments import restart_ranges
+from nametrail.sources.increments import differing_ranges, restart_ranges, rows_in
 from nametrail.sources.storage import Warehouse
 
 RANGE_BLOCKS = 100
@@ -29,27 +27,16 @@ ADDRESS_TABLE = "eth_addresses"
 REPAIRS_TABLE = f"{RAW_TABLE}_repairs"
 
 
-def _block_range():
-    return F.floor(F.col("block_number") / RANGE_BLOCKS).alias("block_range")
-
-
-def _digests(logs: DataFrame, name: str) -> DataFrame:
-    digest = F.sum(F.xxhash64(*LOG_IDENTITY).cast("decimal(20,0)"))
-    return logs.groupBy(_block_range()).agg(digest.alias(name))
-
-
 def log_differences(stored: DataFrame, source: DataFrame) -> DataFrame:
     """``action`` ('removed' or 'added') and the columns of every log that only one of the tables holds."""
-    differ = _digests(stored, "was").join(_digests(source, "now"), "block_range", "full").where(~F.col("was").eqNullSafe(F.col("now")))
-    checkpoint_root(stored.sparkSession)
-    ranges = differ.select("block_range").checkpoint(eager=True)
+    ranges = differing_ranges(stored, source, LOG_IDENTITY, RANGE_BLOCKS)
     span = ranges.agg(F.min("block_range").alias("low"), F.max("block_range").alias("high")).first()
     low, high = (span["low"] or 0) * RANGE_BLOCKS, ((span["high"] or 0) + 1) * RANGE_BLOCKS - 1
 
     def within(logs: DataFrame, name: str) -> DataFrame:
         # The plain bounds let Parquet skip files; most repairs concern recent blocks only.
-        rows = logs.where(F.col("block_number").between(low, high)).select(*RAW_COLUMNS, _block_range())
-        rows = rows.join(ranges, "block_range", "left_semi").dropDuplicates(LOG_IDENTITY)
+        rows = logs.where(F.col("block_number").between(low, high)).select(*RAW_COLUMNS)
+        rows = rows_in(rows, ranges, RANGE_BLOCKS).dropDuplicates(LOG_IDENTITY)
         return rows.select(*LOG_IDENTITY, F.struct(*RAW_COLUMNS).alias(name))
 
     both = within(stored, "was").join(within(source, "now"), LOG_IDENTITY, "full")
@@ -74,6 +61,16 @@ def corrected_addresses(addresses: DataFrame, changes: DataFrame, repaired: Data
     return untouched.unionByName(state.current_eth_addresses(events))
 
 
+def without(stored: DataFrame, removed: DataFrame) -> DataFrame:
+    """``stored`` without the removed logs; only rows from blocks between the first and last of them are shuffled."""
+    span = removed.agg(F.min("block_number").alias("low"), F.max("block_number").alias("high")).first()
+    if span["low"] is None:
+        return stored
+    inside = F.coalesce(F.col("block_number").between(span["low"], span["high"]), F.lit(False))
+    kept = stored.where(inside).join(removed.select(*LOG_IDENTITY), LOG_IDENTITY, "left_anti")
+    return stored.where(~inside).unionByName(kept)
+
+
 def repair_replaced_blocks(warehouse: Warehouse, logs: DataFrame, catalog: Catalog) -> DataFrame:
     """Make the stored raw logs equal to the source again; returns the logs removed and added.
 
@@ -89,9 +86,9 @@ def repair_replaced_blocks(warehouse: Warehouse, logs: DataFrame, catalog: Catal
     counts = {row["action"]: row["count"] for row in changes.groupBy("action").count().collect()}
     if not counts:
         return changes
-    removed = changes.where("action = 'removed'").select(*LOG_IDENTITY)
+    removed = changes.where("action = 'removed'")
     added = raw_layout(changes.where("action = 'added'"), catalog)
-    repaired = stored.join(removed, LOG_IDENTITY, "left_anti").select(*added.columns).unionByName(added)
+    repaired = without(stored.select(*added.columns), removed).unionByName(added)
     if warehouse.exists(ADDRESS_TABLE):
         warehouse.publish(corrected_addresses(warehouse.read(ADDRESS_TABLE), changes, repaired, catalog), ADDRESS_TABLE)
     restart_ranges(warehouse, source, RAW_TABLE, changes)
