@@ -75,9 +75,10 @@ def extract_incremental(
     if topic0s is not None:
         tracked = with_topic0(tracked, topic0s)
     ranges = changed_ranges(warehouse, tracked, table)
-    fresh = raw_layout(missing_logs(warehouse, tracked, table, ranges), catalog).checkpoint(eager=True)
+    fresh = raw_layout(missing_logs(warehouse, tracked, table, ranges), catalog)
     warehouse.append(fresh, table, partition_by=RAW_PARTITIONS)
     record_progress(warehouse, table, ranges)
+    # Spark listed the table's files before they grew, so these are still the rows that it lacked.
     return fresh.select(*RAW_COLUMNS)
 
 
