@@ -225,7 +225,7 @@ def rebuild_all(spark: SparkSession, base_dir: str, warehouse: Warehouse) -> dic
     """Raw layer and every production table from the raw inputs of ``base_dir``."""
     src = Sources(spark, base_dir)
     ranges = changed_ranges(warehouse, tracked_logs(src.logs, src.catalog), RAW_TABLE)
-    publish_raw(warehouse, extract_full(src.logs, src.catalog), src.catalog)
+    publish_raw(warehouse, tracked_logs(src.logs, src.catalog), src.catalog)
     record_progress(warehouse, RAW_TABLE, ranges)
     return publish_production(production_from_raw(spark, base_dir, warehouse), warehouse)
 
