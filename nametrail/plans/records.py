@@ -22,11 +22,15 @@ from nametrail.sources.tables import Sources
 
 
 class Decoded:
-    """Decoded event tables of one input folder, built on first use."""
+    """Decoded event tables of one input folder, built on first use.
+
+    ``repeats`` tells whether ``tracked`` may hold repeated deliveries.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = False):
         self.src = Sources(spark, base_dir)
         self.materialize = materialize
+        self.repeats = True
 
     @property
     def catalog(self):
@@ -38,7 +42,7 @@ class Decoded:
 
     def event(self, decoder) -> DataFrame:
         """A decoded event table, one row per log identity."""
-        return decoder(self.tracked, self.catalog)
+        return decoder(self.tracked, self.catalog, distinct=self.repeats)
 
     def latest_input(self, decoder) -> DataFrame:
         """A decoded event table that may keep repeated deliveries.

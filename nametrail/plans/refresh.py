@@ -214,10 +214,12 @@ def production_from_raw(spark: SparkSession, base_dir: str, warehouse: Warehouse
     """Production tables that decode from the published raw layer.
 
     The raw layer is partitioned by family, so each decoder's family filter
-    prunes the files it reads.
+    prunes the files it reads.  It holds each log once, so no decoder has to
+    drop repeated deliveries again.
     """
     production = Production(spark, base_dir)
     production.d.tracked = warehouse.read(RAW_TABLE).select(*RAW_COLUMNS, "event_kind")
+    production.d.repeats = False
     return production
 
 

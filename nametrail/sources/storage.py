@@ -10,7 +10,8 @@ last, so a reader that picks the newest manifest entry never sees a half
 written table, and a failed job leaves the previous version in place.
 Appends add files to the current version without touching existing files.
 Old versions are left for an external retention policy; nothing here
-deletes data.
+deletes data.  Files are compressed with Zstandard: most columns are hex, which
+Spark's default codec hardly shrinks.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import types as T
 
 from nametrail.session import new_work_dir
 
+COMPRESSION = "zstd"
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -108,7 +111,7 @@ class Warehouse:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-        writer = out.write.mode("errorifexists")
+        writer = out.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -134,7 +137,7 @@ class Warehouse:
         version = self.current_version(name)
         if version is None:
             return self.publish(df, name, partition_by=partition_by)
-        writer = df.write.mode("append")
+        writer = df.write.mode("append").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(name, version))

@@ -112,3 +112,12 @@ def test_publishing_again_keeps_every_version(spark, sf001, stored):
     before = {name: stored.current_version(name) for name in tables}
     serving.publish_all(Production(spark, sf001), stored)
     assert {name: stored.current_version(name) for name in tables} == before
+
+
+def test_stored_files_are_compressed_well(spark):
+    warehouse = Warehouse.fresh(spark)
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("hash"))
+    warehouse.publish(rows, "hashes")
+    warehouse.append(rows, "hashes")
+    # 64 hex digits carry 32 bytes.
+    assert sum(path.stat().st_size for path in _files(warehouse, "hashes")) < 40_000 * 45
